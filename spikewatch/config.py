@@ -54,10 +54,15 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:  # Spark Connect sessions have no SparkContext
             root = None
     if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir "
-            "(or call SparkContext.setCheckpointDir) before running this job"
-        )
+        # The warehouse folder is where the session keeps its tables, so it
+        # is shared storage too; job output goes to its own subfolder.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "no shared folder configured: set spark.checkpoint.dir "
+                "(or call SparkContext.setCheckpointDir) before running this job"
+            )
+        root = f"{warehouse.rstrip('/')}/spikewatch-work"
     return root.rstrip("/")
 
 

@@ -16,6 +16,15 @@ def _number(x: str) -> str:
 
 _TIME_TEXT = "(f[2] || ' ' || f[3])"
 
+
+def decoded(blob: str) -> str:
+    """A blob as UTF-8 text, each undecodable byte shown as U+FFFD."""
+    return (
+        f"coalesce(try(decode({blob})), "
+        f"regexp_replace(CAST({blob} AS VARCHAR), '\\\\x[0-9A-F]{{2}}', '\ufffd', 'g'))"
+    )
+
+
 _FIELDS = f"""
     f[1] AS ip, f[2] AS date, f[3] AS time,
     CASE WHEN regexp_full_match({_TIME_TEXT}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
@@ -41,8 +50,8 @@ history AS (
 LIVE = f"""
 live_parts AS (
     SELECT "partition", "offset", "timestamp", key,
-           coalesce(try(decode(value)), CAST(value AS VARCHAR)) AS line,
-           string_split(coalesce(try(decode(value)), CAST(value AS VARCHAR)), ',') AS f
+           {decoded("value")} AS line,
+           string_split({decoded("value")}, ',') AS f
     FROM log_messages
 ),
 live AS (
