@@ -12,7 +12,7 @@ from spikewatch.plans.sql_parts import HISTORY, LIVE, decoded, with_ctes
 from spikewatch.sources import tables
 from spikewatch.sources.logs import stream_messages
 from spikewatch.sources.store import read_if_exists
-from spikewatch.streaming.live import unique_records
+from spikewatch.streaming.live import first_delivery_sink, live_records
 from spikewatch.streaming.runner import run_available
 
 _H = with_ctes(HISTORY)
@@ -106,9 +106,11 @@ def dedup_live_messages(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root = fresh_path(spark, "dedup")
     records = stream_messages(spark, "parquet", path=tables.table_path(folder, "log_messages"))
-    run_available(unique_records(records, DEFAULTS.delay), f"{root}/out", f"{root}/checkpoint")
+    run_available(live_records(records), first_delivery_sink(f"{root}/out"), f"{root}/checkpoint")
     stored = read_if_exists(spark, f"{root}/out")
-    return stored if stored is not None else qa.first_deliveries(tables.log_messages(spark, folder)).limit(0)
+    if stored is None:
+        return spark.createDataFrame([], "partition INT, offset BIGINT, timestamp TIMESTAMP, value STRING")
+    return stored.select("partition", "offset", "timestamp", "value")
 
 
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +137,9 @@ def parse_log_messages(spark: SparkSession, folder: str) -> DataFrame:
     run_available(parse_messages(records), f"{root}/out", f"{root}/checkpoint")
     columns = [*RECORD_COLUMNS, *REQUEST_COLUMNS]
     stored = read_if_exists(spark, f"{root}/out")
-    return (stored if stored is not None else common.live(spark, folder).limit(0)).select(*columns)
+    if stored is None:
+        return spark.createDataFrame([], parse_messages(tables.log_messages(spark, folder)).schema).select(*columns)
+    return stored.select(*columns)
 
 
 PARSE_LOG_MESSAGES_SQL = with_ctes(LIVE) + f"""

@@ -17,6 +17,8 @@ from spikewatch.operators.alerts import detect_spikes, with_lateness
 from spikewatch.operators.parse import dated, parse_messages
 from spikewatch.operators.sketches import DISTINCT_RSD
 from spikewatch.operators.windows import window_counts
+from spikewatch.sources.store import read_if_exists
+from spikewatch.streaming.runner import BatchSink
 
 
 def alert_stream(records: DataFrame, baseline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,20 +74,49 @@ def client_sessions(records: DataFrame, delay: int = 30, gap: int = 600) -> Data
     )
 
 
-def unique_records(records: DataFrame, delay: int = 30) -> DataFrame:
-    """Live records with repeated deliveries dropped (same key and value bytes).
-
-    Copies of a record share its event time, so state for a record is kept
-    until the watermark passes its event time plus the delay.  Copies share
-    their key and therefore their broker partition, whose records a source
-    task reads in offset order, so the copy kept is the first delivered.
-    """
+def live_records(records: DataFrame) -> DataFrame:
+    """Request records (headers dropped) with their decoded line and event time."""
     lined = records.withColumn("_line", decoded("value")).where(~is_header(split_line("_line")))
     parts = split_line("_line")
-    parsed = lined.withColumn("event_time", event_time(field(parts, 1), field(parts, 2)))
-    return (
-        parsed.withWatermark("event_time", f"{delay} seconds")
-        .dropDuplicatesWithinWatermark(["key", "value"])
-        .select("partition", "offset", "timestamp", F.col("_line").alias("value"))
-    )
+    return lined.withColumn("event_time", event_time(field(parts, 1), field(parts, 2)))
+
+
+def first_delivery_sink(table: str) -> BatchSink:
+    """A ``foreachBatch`` sink that stores each distinct record once, at its first offset.
+
+    Within a micro-batch the copies of a record (same key and value bytes)
+    are reduced to the one with the smallest (partition, offset), whatever
+    order the source delivered them in.  Across batches a record is skipped
+    when it is stored already; copies share their event time, so only the
+    stored rows of the batch's event-time range (one or two day partitions)
+    are looked up.  Records without an event time are compared with the
+    stored records without one.  A replayed batch therefore adds nothing.
+    """
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        firsts = batch.groupBy("key", "value").agg(
+            F.min_by(
+                F.struct("partition", "offset", "timestamp", "event_time", "_line"), F.struct("partition", "offset")
+            ).alias("first")
+        ).select(
+            "key",
+            F.col("value").alias("raw"),
+            F.col("first.partition").alias("partition"),
+            F.col("first.offset").alias("offset"),
+            F.col("first.timestamp").alias("timestamp"),
+            F.col("first.event_time").alias("event_time"),
+            F.col("first._line").alias("value"),
+        ).withColumn("day", F.to_date("event_time"))
+        stored = read_if_exists(spark, table)
+        if stored is not None:
+            low, high = batch.agg(F.min("event_time"), F.max("event_time")).first()
+            in_range = F.col("event_time").isNull()
+            if low is not None:
+                in_range = in_range | (
+                    F.col("day").between(low.date(), high.date()) & F.col("event_time").between(low, high)
+                )
+            firsts = firsts.join(stored.where(in_range).select("key", "raw"), ["key", "raw"], "left_anti")
+        firsts.write.mode("append").partitionBy("day").parquet(table)
+
+    return sink
