@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spikewatch.operators.parse import dated, drop_headers, parse_logs
+from spikewatch.operators.parse import dated, parse_logs
 from spikewatch.operators.windows import window_counts, with_slot
 
 SLOT_KEY = ("start_time", "end_time", "cik")
@@ -28,7 +28,7 @@ def build_baseline(lines: DataFrame, window: int = 300) -> DataFrame:
     and lines without a usable event time are ignored.  Columns:
     start_time, end_time, cik, avg_cnt.
     """
-    requests = parse_logs(drop_headers(lines))
+    requests = parse_logs(lines, columns=("event_time", "cik"))
     return slot_baseline(window_counts(requests, window))
 
 

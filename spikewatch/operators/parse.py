@@ -41,37 +41,45 @@ def parse_logs(
     line_col: str = "value",
     keep: Sequence[str] = (),
     audit: bool = False,
+    columns: Sequence[str] = REQUEST_COLUMNS,
 ) -> DataFrame:
     """Typed requests of a DataFrame of log lines; header lines are dropped.
 
     The line is split once; fields 0-2, 5 and 6 stay text, the event time is
     parsed strictly in UTC, the company id is repaired and fields 7-13 become
-    lenient INTs.  Columns named in ``keep`` are passed through in front.
+    lenient INTs.  ``columns`` picks the parsed columns to compute (all by
+    default) and the columns named in ``keep`` are passed through in front.
     With ``audit=True`` three more columns describe the raw line:
     ``n_fields`` (number of comma-separated pieces), ``raw_cik`` (field 4 as
     written) and ``repaired`` (whether the id came from the accession).
+
+    The parsed row is emitted through a one-row generator.  Filters on parsed
+    columns, including the not-NULL filters that the optimizer infers from
+    later joins and window bounds, then run on the computed values instead of
+    being pushed into the scan as copies of the split and the time parse,
+    one copy per predicate.
     """
-    parts = lines.select(*keep, split_line(line_col).alias(_PARTS))
-    requests = parts.where(~is_header(_PARTS))
+    parts = lines.select(*keep, split_line(line_col).alias(_PARTS)).where(~is_header(_PARTS))
     p = F.col(_PARTS)
-    cols = [F.col(c) for c in keep]
-    cols += [
-        field(p, 0).alias("ip"),
-        field(p, 1).alias("date"),
-        field(p, 2).alias("time"),
-        event_time(field(p, 1), field(p, 2)).alias("event_time"),
-        repaired_cik(field(p, 4), field(p, 5)).alias("cik"),
-        field(p, 5).alias("accession"),
-        field(p, 6).alias("extention"),
-    ]
-    cols += [number(field(p, i)).alias(name) for name, i in NUMERIC_FIELDS.items()]
+    fields = {
+        "ip": field(p, 0),
+        "date": field(p, 1),
+        "time": field(p, 2),
+        "event_time": event_time(field(p, 1), field(p, 2)),
+        "cik": repaired_cik(field(p, 4), field(p, 5)),
+        "accession": field(p, 5),
+        "extention": field(p, 6),
+        **{name: number(field(p, i)) for name, i in NUMERIC_FIELDS.items()},
+    }
     if audit:
-        cols += [
-            F.size(p).alias("n_fields"),
-            field(p, 4).alias("raw_cik"),
-            cik_was_repaired(field(p, 4)).alias("repaired"),
-        ]
-    return requests.select(*cols)
+        fields.update(
+            n_fields=F.size(p),
+            raw_cik=field(p, 4),
+            repaired=cik_was_repaired(field(p, 4)),
+        )
+        columns = [*columns, "n_fields", "raw_cik", "repaired"]
+    row = F.struct(*[F.col(c) for c in keep], *[fields[c].alias(c) for c in columns])
+    return parts.select(F.inline(F.array(row)))
 
 
 def message_lines(messages: DataFrame) -> DataFrame:
@@ -79,14 +87,14 @@ def message_lines(messages: DataFrame) -> DataFrame:
     return messages.withColumn("line", decoded("value"))
 
 
-def parse_messages(messages: DataFrame, audit: bool = False) -> DataFrame:
+def parse_messages(messages: DataFrame, audit: bool = False, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
     """Typed live requests of broker records; header records are dropped.
 
     ``partition``, ``offset`` and ``timestamp`` are copied from the record and
     the rest is parsed from its decoded line exactly as :func:`parse_logs`
     does, so batch and stream agree on every field.  The key is ignored.
     """
-    return parse_logs(message_lines(messages), line_col="line", keep=RECORD_COLUMNS, audit=audit)
+    return parse_logs(message_lines(messages), line_col="line", keep=RECORD_COLUMNS, audit=audit, columns=columns)
 
 
 def dated(requests: DataFrame) -> DataFrame:

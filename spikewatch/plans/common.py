@@ -45,7 +45,9 @@ def baseline(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) ->
 
 def batch_alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Alerts over the whole live table, every window counted (a backfill)."""
-    return detect_spikes(live(spark, folder), baseline(spark, folder, settings), settings.window, settings.factor)
+    use_utc(spark)
+    requests = parse_messages(tables.log_messages(spark, folder), columns=("event_time", "cik"))
+    return detect_spikes(requests, baseline(spark, folder, settings), settings.window, settings.factor)
 
 
 def tickers(spark: SparkSession, folder: str) -> DataFrame:

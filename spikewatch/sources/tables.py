@@ -16,12 +16,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by a single task; the
+    parse that follows is CPU-bound, so such a scan is redistributed over
+    all cores first.  A scan of many files already has at least as many
+    partitions as cores and is left alone, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_log_table(spark, table_path(folder, "log_lines"))
+    return balanced(read_log_table(spark, table_path(folder, "log_lines")))
 
 
 def log_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_messages(spark, table_path(folder, "log_messages"))
+    return balanced(read_messages(spark, table_path(folder, "log_messages")))
 
 
 def cik_tickers(spark: SparkSession, folder: str) -> DataFrame:
