@@ -55,46 +55,39 @@ def sessions(requests: DataFrame, gap: int = 1800) -> DataFrame:
     A busy client can hold a large share of all requests, so requests are
     never ordered one by one per client.  Instead:
 
-    1. Requests are aggregated per client and ``gap``-second bucket.  No two
-       requests inside one bucket are more than ``gap`` apart, so a bucket
-       never splits a session: it reduces to its first time, last time and
-       count (a map-side combinable aggregate).
-    2. Buckets are ordered per client; a bucket opens a new session when its
-       first request comes more than ``gap`` seconds after the previous
-       bucket's last one.  A client has at most one bucket per ``gap``
-       seconds of history, so this ordering is bounded by the time span,
-       not by the traffic.
-    3. Distinct companies per session come from the distinct
-       (client, bucket, company) triples joined to the session of their
-       bucket, again an aggregation.
+    1. Requests are aggregated per client, ``gap``-second bucket and company
+       (a map-side combinable aggregate).  No two requests inside one bucket
+       are more than ``gap`` apart, so a bucket never splits a session.
+    2. Bucket summaries (first time, last time) are ordered per client; a
+       bucket opens a new session when its first request comes more than
+       ``gap`` seconds after the previous bucket's last one.  A client has at
+       most one bucket per ``gap`` seconds of history, so this ordering is
+       bounded by the time span, not by the traffic.
+    3. The per-company rows are joined to the session of their bucket and
+       summed per session; distinct companies are counted there.
     """
-    timed = requests.where(F.col("event_time").isNotNull() & F.col("ip").isNotNull()).select(
-        "ip", "event_time", "cik", F.floor(F.unix_seconds("event_time") / gap).alias("bucket")
-    )
-    buckets = timed.groupBy("ip", "bucket").agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n")
+    per_company = (
+        requests.where(F.col("event_time").isNotNull() & F.col("ip").isNotNull())
+        .groupBy("ip", F.floor(F.unix_seconds("event_time") / gap).alias("bucket"), "cik")
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n"))
     )
+    buckets = per_company.groupBy("ip", "bucket").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     by_ip = Window.partitionBy("ip").orderBy("bucket")
     gap_before = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(by_ip))
     opened = buckets.withColumn("opens", F.when(gap_before <= gap, F.lit(0)).otherwise(F.lit(1)))
-    numbered = opened.withColumn(
-        "session", F.sum("opens").over(by_ip.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    per_session = numbered.groupBy("ip", "session").agg(
-        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("requests")
+    numbered = opened.select(
+        "ip",
+        "bucket",
+        F.sum("opens").over(by_ip.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("session"),
     )
-    companies = (
-        timed.where(F.col("cik").isNotNull())
-        .select("ip", "bucket", "cik")
-        .distinct()
-        .join(numbered.select("ip", "bucket", "session"), ["ip", "bucket"])
+    return (
+        per_company.join(numbered, ["ip", "bucket"])
         .groupBy("ip", "session")
-        .agg(F.count_distinct("cik").alias("companies"))
-    )
-    return per_session.join(companies, ["ip", "session"], "left").select(
-        "ip",
-        "session_start",
-        "session_end",
-        F.col("requests").cast("long"),
-        F.coalesce("companies", F.lit(0)).cast("long").alias("companies"),
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum("n").cast("long").alias("requests"),
+            F.count_distinct("cik").alias("companies"),
+        )
+        .drop("session")
     )

@@ -129,7 +129,7 @@ WHERE stream_end <= (SELECT max(event_time) FROM live WHERE cik IS NOT NULL) - I
 
 def live_windows_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Every live window with a baseline, next to it, with the ratio."""
-    counts = al.live_counts(common.live(spark, folder), DEFAULTS.window)
+    counts = al.live_counts(common.live(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
     return al.live_vs_baseline(counts, common.baseline(spark, folder))
 
 
@@ -142,7 +142,7 @@ FROM live_slots l JOIN baseline b
 
 def alert_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts and alerting companies for threshold factors 2 to 10."""
-    counts = al.live_counts(common.live(spark, folder), DEFAULTS.window)
+    counts = al.live_counts(common.live(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
     return al.threshold_sweep(counts, common.baseline(spark, folder), range(2, 11))
 
 
@@ -180,7 +180,7 @@ FROM numbered GROUP BY cik, episode"""
 
 def baseline_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per live day: company windows, those with a baseline, and alerts."""
-    counts = al.live_counts(common.live(spark, folder), DEFAULTS.window)
+    counts = al.live_counts(common.live(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
     return al.coverage(counts, common.baseline(spark, folder), DEFAULTS.factor)
 
 
@@ -194,7 +194,7 @@ GROUP BY 1"""
 
 def new_ciks_in_live(spark: SparkSession, folder: str) -> DataFrame:
     """Companies requested live that the history never saw, so they cannot alert."""
-    return new_companies(common.live(spark, folder), common.history(spark, folder))
+    return new_companies(common.live(spark, folder, columns=("event_time", "cik")), common.history(spark, folder, columns=("cik",)))
 
 
 NEW_CIKS_IN_LIVE_SQL = with_ctes(HISTORY, LIVE) + """
@@ -211,7 +211,7 @@ def stream_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     found by both with different counts.
     """
     stream = detect_alerts_stream(spark, folder).select(*ALERT_KEY, F.col("stream_count").alias("s_count"))
-    live = common.live(spark, folder)
+    live = common.live(spark, folder, columns=("event_time", "cik"))
     batch = (
         common.batch_alerts(spark, folder)
         .where(F.col("stream_end") <= _closed_cut(live))
@@ -230,4 +230,4 @@ def stream_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_rows_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """Live requests the streaming alert job would discard as late, and by how much."""
-    return late_rows(common.live(spark, folder), DEFAULTS.trigger, DEFAULTS.delay, DEFAULTS.window)
+    return late_rows(common.live(spark, folder, columns=("event_time", "cik")), DEFAULTS.trigger, DEFAULTS.delay, DEFAULTS.window)

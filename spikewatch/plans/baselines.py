@@ -26,7 +26,7 @@ PARSE_LOG_LINES_SQL = with_ctes(HISTORY) + f"SELECT {', '.join(REQUEST_COLUMNS)}
 
 def history_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per company in every 5-minute history window."""
-    return window_counts(common.history(spark, folder), DEFAULTS.window)
+    return window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
 
 
 HISTORY_WINDOW_COUNTS_SQL = with_ctes(HISTORY, BASELINE) + 'SELECT "start", "end", cik, cnt FROM history_counts'
@@ -45,7 +45,7 @@ BUILD_BASELINE_SQL = with_ctes(HISTORY, BASELINE) + "SELECT start_time, end_time
 
 def weekday_weekend_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline kept apart for weekdays and weekends."""
-    counts = window_counts(common.history(spark, folder), DEFAULTS.window)
+    counts = window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
     return base.day_type_baseline(counts)
 
 
@@ -57,7 +57,7 @@ FROM history_counts GROUP BY ALL"""
 
 def zero_filled_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Mean requests per slot over all history days, quiet days counting zero."""
-    requests = dated(common.history(spark, folder))
+    requests = dated(common.history(spark, folder, columns=("event_time", "cik")))
     days = requests.select(F.count_distinct(F.to_date("event_time"))).scalar()
     return base.zero_filled_baseline(window_counts(requests, DEFAULTS.window), days)
 
@@ -70,7 +70,7 @@ FROM history_counts GROUP BY ALL"""
 
 def slot_count_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, median, deviation and maximum of each slot's window counts."""
-    return base.slot_spread(window_counts(common.history(spark, folder), DEFAULTS.window))
+    return base.slot_spread(window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window))
 
 
 SLOT_COUNT_SPREAD_SQL = with_ctes(HISTORY, BASELINE) + f"""
@@ -82,7 +82,8 @@ FROM history_counts GROUP BY ALL"""
 
 def historical_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """History windows above four times the history baseline of their slot."""
-    return base.history_spikes(window_counts(common.history(spark, folder), DEFAULTS.window), DEFAULTS.factor)
+    counts = window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
+    return base.history_spikes(counts, DEFAULTS.factor)
 
 
 HISTORICAL_SPIKES_SQL = with_ctes(HISTORY, BASELINE) + f"""
@@ -94,14 +95,14 @@ WHERE c.cnt > b.avg_cnt * 4"""
 
 def ewma_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Exponentially weighted mean of each slot's daily counts, newest days weighing most."""
-    requests = dated(common.history(spark, folder))
+    requests = dated(common.history(spark, folder, columns=("event_time", "cik")))
     last_day = requests.select(F.max(F.to_date("event_time"))).scalar()
     return base.ewma_baseline(window_counts(requests, DEFAULTS.window), last_day)
 
 
 def sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per company in 15-minute windows sliding by 5 minutes."""
-    return sliding_counts(common.history(spark, folder), length=900, step=300)
+    return sliding_counts(common.history(spark, folder, columns=("event_time", "cik")), length=900, step=300)
 
 
 SLIDING_WINDOW_COUNTS_SQL = with_ctes(HISTORY) + f"""
@@ -120,7 +121,7 @@ def incremental_baseline(spark: SparkSession, folder: str) -> DataFrame:
     skipped.  Each merge publishes a new state version, so readers never
     see a half-written state.
     """
-    requests = dated(common.history(spark, folder))
+    requests = dated(common.history(spark, folder, columns=("event_time", "cik")))
     root = fresh_path(spark, "incremental-baseline")
     # Daily window counts land once in a day-partitioned table, as daily
     # batches would; each merge then reads only its own partition.

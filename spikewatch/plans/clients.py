@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spikewatch.config import use_utc
 from spikewatch.operators import clients as cl
+from spikewatch.operators.parse import parse_logs
 from spikewatch.plans import common
 from spikewatch.plans.sql_parts import HISTORY, LIVE, window_start, with_ctes
+from spikewatch.sources import tables
 
 _H = with_ctes(HISTORY)
 
 
 def robot_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Per client: requests and how often the crawler, referrer, agent and index flags are set."""
-    return cl.robot_signals(common.history(spark, folder))
+    columns = ("ip", "event_time", "crawler", "norefer", "noagent", "idx")
+    return cl.robot_signals(common.history(spark, folder, columns=columns))
 
 
 ROBOT_SIGNALS_SQL = _H + """
@@ -25,7 +29,7 @@ FROM history WHERE ip IS NOT NULL GROUP BY ip"""
 
 def ip_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 clients that touch the most companies."""
-    return cl.fanout(common.history(spark, folder), 100)
+    return cl.fanout(common.history(spark, folder, columns=("ip", "cik")), 100)
 
 
 IP_FANOUT_SQL = _H + """
@@ -39,7 +43,7 @@ SELECT * FROM (
 
 def bulk_downloaders(spark: SparkSession, folder: str) -> DataFrame:
     """Clients with more than 100 requests in one 5-minute window, history or live."""
-    return cl.bulk_downloads(common.both_phases(spark, folder), 300, 100)
+    return cl.bulk_downloads(common.both_phases(spark, folder, ("ip", "event_time", "cik")), 300, 100)
 
 
 BULK_DOWNLOADERS_SQL = with_ctes(HISTORY, LIVE) + f"""
@@ -54,7 +58,9 @@ GROUP BY ALL HAVING count(*) > 100"""
 
 def ip_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """History client sessions split by more than 30 minutes of silence."""
-    return cl.sessions(common.history(spark, folder), 1800)
+    use_utc(spark)
+    requests = parse_logs(tables.log_lines(spark, folder), columns=("ip", "event_time", "cik"))
+    return cl.sessions(requests, 1800)
 
 
 IP_SESSIONS_SQL = _H + """

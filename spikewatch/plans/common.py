@@ -7,12 +7,14 @@ DataFrame.  Nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.config import DEFAULTS, Settings, use_utc
 from spikewatch.operators.alerts import detect_spikes
 from spikewatch.operators.baseline import build_baseline
-from spikewatch.operators.parse import parse_logs, parse_messages
+from spikewatch.operators.parse import REQUEST_COLUMNS, parse_logs, parse_messages
 from spikewatch.operators.traffic import tagged
 from spikewatch.sources import tables
 
@@ -20,21 +22,25 @@ from spikewatch.sources import tables
 SHARED_COLUMNS = ["ip", "event_time", "cik", "accession", "code", "size", "crawler"]
 
 
-def history(spark: SparkSession, folder: str, audit: bool = False) -> DataFrame:
-    """Parsed requests of the history log lines."""
+def history(
+    spark: SparkSession, folder: str, audit: bool = False, columns: Sequence[str] = REQUEST_COLUMNS
+) -> DataFrame:
+    """Parsed requests of the history log lines (only ``columns`` are parsed)."""
     use_utc(spark)
-    return parse_logs(tables.log_lines(spark, folder), audit=audit)
+    return parse_logs(tables.log_lines(spark, folder), audit=audit, columns=columns)
 
 
-def live(spark: SparkSession, folder: str, audit: bool = False) -> DataFrame:
-    """Parsed requests of the live broker records."""
+def live(spark: SparkSession, folder: str, audit: bool = False, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
+    """Parsed requests of the live broker records (only ``columns`` are parsed)."""
     use_utc(spark)
-    return parse_messages(tables.log_messages(spark, folder), audit=audit)
+    return parse_messages(tables.log_messages(spark, folder), audit=audit, columns=columns)
 
 
-def both_phases(spark: SparkSession, folder: str) -> DataFrame:
+def both_phases(spark: SparkSession, folder: str, columns: Sequence[str] = SHARED_COLUMNS) -> DataFrame:
     """History and live requests together, with a ``phase`` column."""
-    return tagged(history(spark, folder), live(spark, folder), SHARED_COLUMNS)
+    return tagged(
+        history(spark, folder, columns=columns), live(spark, folder, columns=columns), list(columns)
+    )
 
 
 def baseline(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

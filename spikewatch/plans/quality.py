@@ -20,7 +20,7 @@ _H = with_ctes(HISTORY)
 
 def cik_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per company id: requests and how many got their id from the accession."""
-    return qa.repair_audit(common.history(spark, folder, audit=True))
+    return qa.repair_audit(common.history(spark, folder, audit=True, columns=("cik",)))
 
 
 CIK_REPAIR_AUDIT_SQL = _H + """
@@ -29,7 +29,7 @@ SELECT cik, count(*) AS requests, count(*) FILTER (WHERE repaired) AS repaired F
 
 def agent_filed_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests for documents that a filing agent filed on a company's behalf."""
-    return qa.agent_filed(common.history(spark, folder))
+    return qa.agent_filed(common.history(spark, folder, columns=("cik", "accession")))
 
 
 AGENT_FILED_REQUESTS_SQL = _H + """

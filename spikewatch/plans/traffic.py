@@ -16,7 +16,7 @@ _H = with_ctes(HISTORY)
 
 def daily_requests_per_cik(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, bytes, crawler and OK requests per company and history day."""
-    return tr.daily_requests(common.history(spark, folder))
+    return tr.daily_requests(common.history(spark, folder, columns=("event_time", "cik", "size", "crawler", "code")))
 
 
 DAILY_REQUESTS_PER_CIK_SQL = _H + """
@@ -27,7 +27,7 @@ FROM history WHERE event_time IS NOT NULL GROUP BY ALL"""
 
 def top_ciks_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most requested companies of each history day."""
-    return tr.top_companies_per_day(common.history(spark, folder), 10)
+    return tr.top_companies_per_day(common.history(spark, folder, columns=("event_time", "cik")), 10)
 
 
 TOP_CIKS_PER_DAY_SQL = _H + """
@@ -41,7 +41,7 @@ SELECT day, rank, cik, requests FROM (
 
 def hourly_traffic_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Requests by hour of day and day type, with the mean per day."""
-    return tr.hourly_profile(common.history(spark, folder))
+    return tr.hourly_profile(common.history(spark, folder, columns=("event_time",)))
 
 
 HOURLY_TRAFFIC_PROFILE_SQL = _H + """
@@ -56,7 +56,7 @@ FROM typed t JOIN days d USING (day_type) GROUP BY t.day_type, t.hour"""
 
 def distinct_ips_per_cik_day(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct client addresses per company and history day."""
-    return tr.distinct_clients_per_day(common.history(spark, folder))
+    return tr.distinct_clients_per_day(common.history(spark, folder, columns=("ip", "event_time", "cik")))
 
 
 DISTINCT_IPS_PER_CIK_DAY_SQL = _H + """
@@ -66,7 +66,7 @@ FROM history WHERE event_time IS NOT NULL AND cik IS NOT NULL AND ip IS NOT NULL
 
 def status_code_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per history day and response code, with the code's share."""
-    return tr.status_mix(common.history(spark, folder))
+    return tr.status_mix(common.history(spark, folder, columns=("event_time", "code")))
 
 
 STATUS_CODE_MIX_SQL = _H + """
@@ -77,7 +77,7 @@ SELECT day, code, requests, requests / sum(requests) OVER (PARTITION BY day) AS
 
 def document_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most requested filings of each history day."""
-    return tr.document_popularity(common.history(spark, folder), 20)
+    return tr.document_popularity(common.history(spark, folder, columns=("ip", "event_time", "accession")), 20)
 
 
 DOCUMENT_POPULARITY_SQL = _H + """
@@ -91,7 +91,7 @@ SELECT day, rank, accession, requests, ips FROM (
 
 def extension_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per file-extension field over the history."""
-    return tr.extension_mix(common.history(spark, folder))
+    return tr.extension_mix(common.history(spark, folder, columns=("extention",)))
 
 
 EXTENSION_MIX_SQL = _H + """
@@ -101,7 +101,7 @@ FROM history GROUP BY extention"""
 
 def company_activity_span(spark: SparkSession, folder: str) -> DataFrame:
     """First and last request, active days and requests per phase of each company."""
-    return tr.activity_span(common.both_phases(spark, folder))
+    return tr.activity_span(common.both_phases(spark, folder, columns=("event_time", "cik")))
 
 
 _BOTH = with_ctes(HISTORY, LIVE) + """
@@ -120,7 +120,7 @@ FROM both_ WHERE event_time IS NOT NULL AND cik IS NOT NULL GROUP BY cik"""
 
 def approx_top_ciks(spark: SparkSession, folder: str) -> DataFrame:
     """Companies that take at least 1% of all history requests."""
-    return sk.heavy_hitters(common.history(spark, folder), 0.01)
+    return sk.heavy_hitters(common.history(spark, folder, columns=("cik",)), 0.01)
 
 
 APPROX_TOP_CIKS_SQL = _H + """
@@ -131,17 +131,17 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM history)"""
 
 def approx_window_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of each company's window counts."""
-    return sk.count_quantiles(window_counts(common.history(spark, folder), DEFAULTS.window))
+    return sk.count_quantiles(window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window))
 
 
 def lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate arrival-lag percentiles per broker partition."""
-    return sk.lag_quantiles(common.live(spark, folder))
+    return sk.lag_quantiles(common.live(spark, folder, columns=("event_time",)))
 
 
 def approx_distinct_ips_per_cik_day(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct clients per company and day, history and live together."""
-    return sk.approx_clients_per_day(common.both_phases(spark, folder))
+    return sk.approx_clients_per_day(common.both_phases(spark, folder, ("ip", "event_time", "cik")))
 
 
 def sample_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,13 +23,13 @@ from spikewatch.streaming.runner import BatchSink
 
 def alert_stream(records: DataFrame, baseline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Alerts of closed live windows: watermark, windowed count, baseline join, threshold."""
-    requests = parse_messages(records)
+    requests = parse_messages(records, columns=("event_time", "cik"))
     return detect_spikes(requests, baseline, settings.window, settings.factor, delay=settings.delay)
 
 
 def closed_window_counts(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per-company counts of each live window, emitted once the window closes."""
-    requests = with_lateness(parse_messages(records), settings.delay)
+    requests = with_lateness(parse_messages(records, columns=("event_time", "cik")), settings.delay)
     return window_counts(requests, settings.window)
 
 
@@ -40,7 +40,9 @@ def requests_per_minute(records: DataFrame, delay: int = 30, seconds: int = 60)
     aggregations are chained: counts per (minute, company), then per minute.
     Each emits a window when the watermark passes its end.
     """
-    requests = dated(parse_messages(records)).withWatermark("event_time", f"{delay} seconds")
+    requests = dated(parse_messages(records, columns=("event_time", "cik"))).withWatermark(
+        "event_time", f"{delay} seconds"
+    )
     per_company = requests.groupBy(F.window("event_time", f"{seconds} seconds").alias("w"), "cik").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -52,8 +54,10 @@ def requests_per_minute(records: DataFrame, delay: int = 30, seconds: int = 60)
 
 def distinct_clients(records: DataFrame, delay: int = 30, seconds: int = 300) -> DataFrame:
     """Approximate distinct client addresses and exact requests per live window."""
-    requests = dated(parse_messages(records)).where(F.col("ip").isNotNull()).withWatermark(
-        "event_time", f"{delay} seconds"
+    requests = (
+        dated(parse_messages(records, columns=("ip", "event_time")))
+        .where(F.col("ip").isNotNull())
+        .withWatermark("event_time", f"{delay} seconds")
     )
     agg = requests.groupBy(F.window("event_time", f"{seconds} seconds").alias("w")).agg(
         F.approx_count_distinct("ip", DISTINCT_RSD).alias("ips_estimate"), F.count(F.lit(1)).alias("requests")
@@ -63,8 +67,10 @@ def distinct_clients(records: DataFrame, delay: int = 30, seconds: int = 300) ->
 
 def client_sessions(records: DataFrame, delay: int = 30, gap: int = 600) -> DataFrame:
     """Live client sessions closed by ``gap`` seconds of silence (session windows)."""
-    requests = dated(parse_messages(records)).where(F.col("ip").isNotNull()).withWatermark(
-        "event_time", f"{delay} seconds"
+    requests = (
+        dated(parse_messages(records, columns=("ip", "event_time")))
+        .where(F.col("ip").isNotNull())
+        .withWatermark("event_time", f"{delay} seconds")
     )
     agg = requests.groupBy("ip", F.session_window("event_time", f"{gap} seconds").alias("s")).agg(
         F.count(F.lit(1)).alias("requests")
