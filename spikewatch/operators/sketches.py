@@ -21,9 +21,14 @@ def heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFrame:
     and company) and are exact; the share is relative to all requests,
     NULL ids included.
     """
-    total = requests.select(F.count(F.lit(1))).scalar()
-    counts = requests.where(F.col("cik").isNotNull()).groupBy("cik").agg(F.count(F.lit(1)).alias("requests_estimate"))
-    return counts.withColumn("share", F.col("requests_estimate") / total).where(F.col("share") >= F.lit(share))
+    counts = requests.groupBy("cik").agg(F.count(F.lit(1)).alias("requests_estimate"))
+    # The total is summed from the grouped counts, whose shuffle the subquery reuses.
+    total = counts.select(F.sum("requests_estimate")).scalar()
+    return (
+        counts.where(F.col("cik").isNotNull())
+        .withColumn("share", F.col("requests_estimate") / total)
+        .where(F.col("share") >= F.lit(share))
+    )
 
 
 def count_quantiles(counts: DataFrame) -> DataFrame:

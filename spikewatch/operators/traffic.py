@@ -103,12 +103,10 @@ def document_popularity(requests: DataFrame, k: int = 20) -> DataFrame:
 
 def extension_mix(requests: DataFrame) -> DataFrame:
     """Requests per file-extension field, with the share of all requests."""
-    total = requests.select(F.count(F.lit(1))).scalar()
-    return (
-        requests.groupBy("extention")
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .withColumn("share", F.col("requests") / total)
-    )
+    counts = requests.groupBy("extention").agg(F.count(F.lit(1)).alias("requests"))
+    # The total is summed from the grouped counts, whose shuffle the subquery reuses.
+    total = counts.select(F.sum("requests")).scalar()
+    return counts.withColumn("share", F.col("requests") / total)
 
 
 def tagged(history: DataFrame, live: DataFrame, columns: list[str]) -> DataFrame:

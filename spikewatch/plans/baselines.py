@@ -57,9 +57,10 @@ FROM history_counts GROUP BY ALL"""
 
 def zero_filled_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Mean requests per slot over all history days, quiet days counting zero."""
-    requests = dated(common.history(spark, folder, columns=("event_time", "cik")))
-    days = requests.select(F.count_distinct(F.to_date("event_time"))).scalar()
-    return base.zero_filled_baseline(window_counts(requests, DEFAULTS.window), days)
+    counts = window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
+    # Windows never cross midnight, so the history dates are the dates of the window starts.
+    days = counts.select(F.count_distinct(F.to_date("start"))).scalar()
+    return base.zero_filled_baseline(counts, days)
 
 
 ZERO_FILLED_BASELINE_SQL = with_ctes(HISTORY, BASELINE) + f"""
@@ -70,7 +71,8 @@ FROM history_counts GROUP BY ALL"""
 
 def slot_count_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, median, deviation and maximum of each slot's window counts."""
-    return base.slot_spread(window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window))
+    counts = window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
+    return base.slot_spread(counts)
 
 
 SLOT_COUNT_SPREAD_SQL = with_ctes(HISTORY, BASELINE) + f"""
@@ -95,9 +97,9 @@ WHERE c.cnt > b.avg_cnt * 4"""
 
 def ewma_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Exponentially weighted mean of each slot's daily counts, newest days weighing most."""
-    requests = dated(common.history(spark, folder, columns=("event_time", "cik")))
-    last_day = requests.select(F.max(F.to_date("event_time"))).scalar()
-    return base.ewma_baseline(window_counts(requests, DEFAULTS.window), last_day)
+    counts = window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
+    last_day = counts.select(F.max(F.to_date("start"))).scalar()
+    return base.ewma_baseline(counts, last_day)
 
 
 def sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,8 @@ def merge_by_key(table: str, keys: Sequence[str], partition_by: Sequence[str] =
     """A ``foreachBatch`` sink that appends only rows whose key is not yet stored.
 
     ``foreachBatch`` delivers a micro-batch at least once: after a failure
-    the same batch is replayed.  Each batch is anti-joined against the keys
+    the same batch is replayed.  Within one batch the key must be unique, as
+    it is for the output of a windowed aggregation.  Each batch is anti-joined against the keys
     already in the table before it is appended, so a replayed or retried
     batch adds no rows and changes none.  The stored table holds one row
     per alert (a small table), so the key lookup stays cheap.
@@ -64,7 +65,7 @@ def merge_by_key(table: str, keys: Sequence[str], partition_by: Sequence[str] =
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored = read_if_exists(spark, table)
-        new = batch.dropDuplicates(key_list)
+        new = batch
         if stored is not None:
             new = new.join(stored.select(*key_list), key_list, "left_anti")
         writer = new.write.mode("append")
