@@ -8,6 +8,7 @@ lines with their file name), ``log_messages`` (live broker records) and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spikewatch.sources.logs import read_log_table, read_messages
 
@@ -26,7 +27,9 @@ def balanced(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hashing the row content spreads it evenly and gives the same split
+        # on a retry, without the local sort a round-robin split needs.
+        return df.repartition(cores, F.xxhash64(*df.columns))
     return df
 
 
