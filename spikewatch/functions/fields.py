@@ -45,9 +45,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_line(line: Column | str) -> Column:
-    """The line split on every comma, keeping empty trailing fields."""
-    return F.split(_col(line), ",", -1)
+def split_line(line: Column | str, limit: int = -1) -> Column:
+    """The line split on every comma, keeping empty trailing fields.
+
+    With a positive ``limit`` only the first ``limit - 1`` fields are cut
+    off and the last piece holds the rest of the line.
+    """
+    return F.split(_col(line), ",", limit)
 
 
 def field(parts: Column | str, i: int) -> Column:

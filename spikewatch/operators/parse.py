@@ -30,6 +30,12 @@ RECORD_COLUMNS = ("partition", "offset", "timestamp")
 
 _PARTS = "_parts"
 
+# Highest field position each parsed column reads.
+_LAST_FIELD = {
+    "ip": 0, "date": 1, "time": 2, "event_time": 2, "cik": 5, "accession": 5, "extention": 6,
+    **NUMERIC_FIELDS,
+}
+
 
 def drop_headers(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Drop every header line, wherever it occurs in a file or stream."""
@@ -59,7 +65,9 @@ def parse_logs(
     being pushed into the scan as copies of the split and the time parse,
     one copy per predicate.
     """
-    parts = lines.select(*keep, split_line(line_col).alias(_PARTS)).where(~is_header(_PARTS))
+    # Split only as far as the last field used: the remainder stays one piece.
+    limit = -1 if audit else max(_LAST_FIELD[c] for c in columns) + 2 if columns else 2
+    parts = lines.select(*keep, split_line(line_col, limit).alias(_PARTS)).where(~is_header(_PARTS))
     p = F.col(_PARTS)
     fields = {
         "ip": field(p, 0),
