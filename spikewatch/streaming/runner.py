@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spikewatch.sources.store import read_if_exists
@@ -74,3 +75,31 @@ def merge_by_key(table: str, keys: Sequence[str], partition_by: Sequence[str] =
         writer.parquet(table)
 
     return sink
+
+
+def jdbc_merge_by_key(url: str, table: str, keys: Sequence[str], **options: str) -> BatchSink:
+    """A ``foreachBatch`` sink that appends new keys to a relational table over JDBC.
+
+    Like :func:`merge_by_key`, a replayed batch adds nothing: the keys of
+    the batch's windows already in the table are read back (the query is
+    restricted to the batch's ``stream_start`` range, so the database only
+    returns that slice) and anti-joined before the append.
+    """
+    key_list = list(keys)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        low, high = batch.agg(F.min("stream_start"), F.max("stream_start")).first()
+        if low is None:
+            return
+        reader = spark.read.format("jdbc").options(url=url, dbtable=table, **options)
+        try:
+            stored = reader.load().where(F.col("stream_start").between(low, high)).select(*key_list)
+            new = batch.join(stored, key_list, "left_anti")
+        except Exception as err:  # the table does not exist before the first append
+            if "exist" not in str(err).lower() and "not found" not in str(err).lower():
+                raise
+            new = batch
+        new.write.format("jdbc").options(url=url, dbtable=table, **options).mode("append").save()
+
+    return sink

@@ -75,3 +75,30 @@ def test_far_future_time_closes_every_window(spark, delay):
     run_available(stream, os.path.join(root, "out"), os.path.join(root, "cp"))
     got = {r.start.strftime("%H:%M:%S"): r.cnt for r in spark.read.parquet(os.path.join(root, "out")).collect()}
     assert got == {"10:00:00": 2}
+
+
+def test_text_log_stream_counts_like_the_batch(spark):
+    from spikewatch.operators.parse import parse_logs
+    from spikewatch.operators.windows import window_counts
+    from spikewatch.sources.logs import stream_logs
+
+    root = tempfile.mkdtemp(prefix="text-stream-")
+    inbox = os.path.join(root, "in")
+    os.makedirs(inbox)
+    # Made-up log file with a header, a repeated line and a broken time.
+    lines = [
+        "ip,date,time,zone,cik,accession,extention,code,size,idx,norefer,noagent,find,crawler",
+        "10.0.0.1,2024-01-01,10:00:05,0.0,1000001.0,0001000001-24-000001,a.htm,200.0,1.0,0.0,0.0,0.0,1.0,0.0",
+        "10.0.0.1,2024-01-01,10:00:05,0.0,1000001.0,0001000001-24-000001,a.htm,200.0,1.0,0.0,0.0,0.0,1.0,0.0",
+        "10.0.0.2,2024-01-01,10:07:00,0.0,1000002.0,0001000002-24-000001,a.htm,200.0,1.0,0.0,0.0,0.0,1.0,0.0",
+        "10.0.0.3,2024-01-01,bad,0.0,1000002.0,0001000002-24-000001,a.htm,200.0,1.0,0.0,0.0,0.0,1.0,0.0",
+    ]
+    with open(os.path.join(inbox, "a.csv"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    stream = window_counts(parse_logs(stream_logs(spark, inbox)))
+    query = stream.writeStream.outputMode("complete").format("memory").queryName("text_counts").trigger(
+        availableNow=True
+    ).option("checkpointLocation", os.path.join(root, "cp")).start()
+    query.awaitTermination()
+    got = sorted((r.cik, r.cnt) for r in spark.sql("SELECT * FROM text_counts").collect())
+    assert got == [(1000001, 2), (1000002, 1)]
