@@ -23,7 +23,7 @@ from spikewatch.plans.sql_parts import ALERTS, BASELINE, HISTORY, LIVE, LIVE_COU
 from spikewatch.sources import tables
 from spikewatch.sources.logs import stream_messages
 from spikewatch.sources.store import read_baseline, read_if_exists, write_baseline
-from spikewatch.streaming.lateness import late_rows
+from spikewatch.streaming.lateness import emission_times, late_rows
 from spikewatch.streaming.live import alert_stream, closed_window_counts
 from spikewatch.streaming.runner import merge_by_key, run_available
 
@@ -231,3 +231,42 @@ def stream_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def late_rows_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """Live requests the streaming alert job would discard as late, and by how much."""
     return late_rows(common.live(spark, folder, columns=("event_time", "cik")), DEFAULTS.trigger, DEFAULTS.delay, DEFAULTS.window)
+
+
+def alert_emission_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after its window ends each alert reaches the alert table.
+
+    The backfill alerts are matched with the moment the live job's watermark
+    first passes their window end (replayed from the broker arrival times,
+    one micro-batch per trigger interval).  Alerts of windows the watermark
+    never passes have no emission time.
+    """
+    live = common.live(spark, folder, columns=("event_time", "cik"))
+    emitted = emission_times(live, DEFAULTS.trigger, DEFAULTS.delay, DEFAULTS.window)
+    alerts = common.batch_alerts(spark, folder)
+    return alerts.join(emitted, alerts["stream_end"] == emitted["window_end"], "left").select(
+        "stream_start",
+        "stream_end",
+        "stream_cik",
+        "stream_count",
+        "emitted_at",
+        (F.unix_seconds("emitted_at") - F.unix_seconds("stream_end")).alias("delay_seconds"),
+    )
+
+
+ALERT_EMISSION_DELAY_SQL = with_ctes(HISTORY, BASELINE, LIVE, LIVE_COUNTS, ALERTS) + """
+, per_batch AS (
+    SELECT epoch_us("timestamp") // 1000000 AS b, max(event_time) AS m
+    FROM live WHERE event_time IS NOT NULL AND cik IS NOT NULL GROUP BY 1
+), marks AS (
+    SELECT b, max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - INTERVAL 30 SECOND AS wm
+    FROM per_batch
+), closed AS (
+    SELECT a.stream_start, a.stream_end, a.stream_cik, a.stream_count,
+           (SELECT min(b) FROM marks WHERE wm >= a.stream_end) AS b
+    FROM alerts a
+)
+SELECT stream_start, stream_end, stream_cik, stream_count,
+       make_timestamp((b + 1) * 1000000) AS emitted_at,
+       CAST(b + 1 - epoch(stream_end) AS BIGINT) AS delay_seconds
+FROM closed"""
