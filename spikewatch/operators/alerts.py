@@ -56,6 +56,20 @@ def match_baseline(counts: DataFrame, baseline: DataFrame, how: str = "inner") -
     return counts.join(baseline.select(*SLOT_KEY, "avg_cnt"), list(SLOT_KEY), how)
 
 
+def check_window(baseline: DataFrame, window: int) -> None:
+    """Fail fast when a stored baseline was learnt with another window length.
+
+    Slot labels of different window lengths never match, so a mismatch
+    would silently produce no alerts.  One baseline row is enough to tell.
+    """
+    row = baseline.select("start_time", "end_time").limit(1).collect()
+    if not row:
+        return
+    start, end = (sum(int(p) * m for p, m in zip(t.split(":"), (3600, 60, 1))) for t in row[0])
+    if (end - start) % 86400 != window % 86400:
+        raise ValueError(f"the baseline has {(end - start) % 86400}-second slots, the job counts {window}-second windows")
+
+
 def with_threshold(matched: DataFrame, factor: float = 4) -> DataFrame:
     """The alert columns, with ``big_cnt = avg_cnt * factor``."""
     return matched.select(

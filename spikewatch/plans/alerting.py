@@ -84,6 +84,7 @@ def run_alert_stream(spark: SparkSession, folder: str, root: str, replays: int =
     use_utc(spark)
     write_baseline(learn_baseline(tables.log_lines(spark, folder), DEFAULTS.window), f"{root}/baseline")
     baseline = read_baseline(spark, f"{root}/baseline")
+    al.check_window(baseline, DEFAULTS.window)
     sink = merge_by_key(f"{root}/alerts", ALERT_KEY)
     for attempt in range(replays + 1):
         run_available(alert_stream(_live_records(spark, folder), baseline), sink, f"{root}/checkpoint-{attempt}")

@@ -103,3 +103,12 @@ def test_higher_factor_never_adds_alerts(frames):
 def test_exactly_at_threshold_is_no_alert(frames):
     _, alerts, _, _ = frames
     assert alerts.where(F.col("cik") == 2).count() == 0
+
+
+def test_baseline_of_another_window_is_rejected(frames):
+    from spikewatch.operators.alerts import check_window
+
+    baseline = frames[0]
+    check_window(baseline, 300)
+    with pytest.raises(ValueError):
+        check_window(baseline, 600)
