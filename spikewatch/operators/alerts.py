@@ -67,7 +67,8 @@ def check_window(baseline: DataFrame, window: int) -> None:
         return
     start, end = (sum(int(p) * m for p, m in zip(t.split(":"), (3600, 60, 1))) for t in row[0])
     if (end - start) % 86400 != window % 86400:
-        raise ValueError(f"the baseline has {(end - start) % 86400}-second slots, the job counts {window}-second windows")
+        slot = (end - start) % 86400
+        raise ValueError(f"the baseline has {slot}-second slots, the job counts {window}-second windows")
 
 
 def with_threshold(matched: DataFrame, factor: float = 4) -> DataFrame:
@@ -139,7 +140,11 @@ def threshold_sweep(counts: DataFrame, baseline: DataFrame, factors: Sequence[in
     )
     return (
         grid.join(per_factor, "factor", "left")
-        .select("factor", F.coalesce("alerts", F.lit(0)).alias("alerts"), F.coalesce("companies", F.lit(0)).alias("companies"))
+        .select(
+            "factor",
+            F.coalesce("alerts", F.lit(0)).alias("alerts"),
+            F.coalesce("companies", F.lit(0)).alias("companies"),
+        )
     )
 
 

@@ -164,9 +164,20 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     requests = messages.where(~is_header(split_line(decoded("value"))))
     return (
         requests.groupBy("partition", "key", "value")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+        )
         .where(F.col("copies") >= 2)
-        .select("partition", decoded("key").alias("key"), decoded("value").alias("value"), "copies", "first_offset", "last_offset")
+        .select(
+            "partition",
+            decoded("key").alias("key"),
+            decoded("value").alias("value"),
+            "copies",
+            "first_offset",
+            "last_offset",
+        )
     )
 
 

@@ -195,7 +195,8 @@ GROUP BY 1"""
 
 def new_ciks_in_live(spark: SparkSession, folder: str) -> DataFrame:
     """Companies requested live that the history never saw, so they cannot alert."""
-    return new_companies(common.live(spark, folder, columns=("event_time", "cik")), common.history(spark, folder, columns=("cik",)))
+    live = common.live(spark, folder, columns=("event_time", "cik"))
+    return new_companies(live, common.history(spark, folder, columns=("cik",)))
 
 
 NEW_CIKS_IN_LIVE_SQL = with_ctes(HISTORY, LIVE) + """
@@ -231,7 +232,8 @@ def stream_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_rows_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """Live requests the streaming alert job would discard as late, and by how much."""
-    return late_rows(common.live(spark, folder, columns=("event_time", "cik")), DEFAULTS.trigger, DEFAULTS.delay, DEFAULTS.window)
+    live = common.live(spark, folder, columns=("event_time", "cik"))
+    return late_rows(live, DEFAULTS.trigger, DEFAULTS.delay, DEFAULTS.window)
 
 
 def alert_emission_delay(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,8 @@ marked AS (
                    THEN 0 ELSE 1 END AS opens
     FROM timed
 ), numbered AS (
-    SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY event_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
+    SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY event_time
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
     FROM marked
 )
 SELECT ip, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,

@@ -138,7 +138,8 @@ CLEAN_TICKERS_SQL = "SELECT cik, ticker, min(trim(name)) AS name FROM cik_ticker
 
 def listed_company_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Daily history and live requests of listed companies, with ticker and name."""
-    return listed_daily_traffic(common.both_phases(spark, folder, columns=("event_time", "cik")), common.tickers(spark, folder))
+    both = common.both_phases(spark, folder, columns=("event_time", "cik"))
+    return listed_daily_traffic(both, common.tickers(spark, folder))
 
 
 LISTED_COMPANY_DAILY_TRAFFIC_SQL = with_ctes(HISTORY, LIVE) + """

@@ -43,9 +43,8 @@ def stream_requests_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_distinct_ips_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct clients per closed 5-minute live window."""
-    return _run(spark, folder, "distinct-clients", lambda r: distinct_clients(r, DEFAULTS.delay, DEFAULTS.window)).select(
-        "start", "end", "ips_estimate", "requests"
-    )
+    out = _run(spark, folder, "distinct-clients", lambda r: distinct_clients(r, DEFAULTS.delay, DEFAULTS.window))
+    return out.select("start", "end", "ips_estimate", "requests")
 
 
 def stream_ip_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +109,8 @@ marked AS (
                    THEN 0 ELSE 1 END AS opens
     FROM timed
 ), numbered AS (
-    SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY event_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
+    SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY event_time
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
     FROM marked
 )
 SELECT * FROM (

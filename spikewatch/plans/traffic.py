@@ -131,7 +131,8 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM history)"""
 
 def approx_window_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of each company's window counts."""
-    return sk.count_quantiles(window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window))
+    counts = window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
+    return sk.count_quantiles(counts)
 
 
 def lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,11 @@ HEADER = "ip,date,time,zone,cik,accession,extention,code,size,idx,norefer,noagen
 def line(cik, day, hh, mm, n):
     field = "n/a" if cik is None else f"{cik}.0"
     acc = f"{0 if cik is None else cik:010d}-24-000001"
-    return [f"10.0.0.{i % 250},2024-01-{day:02d},{hh:02d}:{mm:02d}:{(i * 7) % 60:02d},0.0,{field},{acc},a.htm,200.0,1.0,0.0,0.0,0.0,1.0,0.0"
-            for i in range(n)]
+    rest = "a.htm,200.0,1.0,0.0,0.0,0.0,1.0,0.0"
+    return [
+        f"10.0.0.{i % 250},2024-01-{day:02d},{hh:02d}:{mm:02d}:{(i * 7) % 60:02d},0.0,{field},{acc},{rest}"
+        for i in range(n)
+    ]
 
 
 # (cik, window start hh:mm, history Jan 1, history Jan 2, live Jan 3, live Jan 4)
@@ -93,7 +96,8 @@ def test_chart_series(frames):
 
 def test_higher_factor_never_adds_alerts(frames):
     baseline, _, _, requests = frames
-    sweep = {r.factor: (r.alerts, r.companies) for r in threshold_sweep(live_counts(requests), baseline, range(2, 11)).collect()}
+    rows = threshold_sweep(live_counts(requests), baseline, range(2, 11)).collect()
+    sweep = {r.factor: (r.alerts, r.companies) for r in rows}
     assert sorted(sweep) == list(range(2, 11))
     counts = [sweep[f] for f in range(2, 11)]
     assert all(a >= b for a, b in zip([c[0] for c in counts], [c[0] for c in counts[1:]]))

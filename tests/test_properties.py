@@ -15,7 +15,11 @@ from spikewatch.operators.windows import window_counts
 BASE = dt.datetime(2024, 1, 1)
 
 # Generated lines: a company id (sometimes garbage), a time offset (sometimes a broken time).
-row = st.tuples(st.sampled_from(["1000001.0", "1000002.0", "n/a", "99999999999.0"]), st.integers(0, 3 * 86400), st.booleans())
+row = st.tuples(
+    st.sampled_from(["1000001.0", "1000002.0", "n/a", "99999999999.0"]),
+    st.integers(0, 3 * 86400),
+    st.booleans(),
+)
 
 
 def lines(rows):
