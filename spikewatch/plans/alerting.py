@@ -175,7 +175,7 @@ ALERT_EPISODES_SQL = with_ctes(HISTORY, BASELINE, LIVE, LIVE_COUNTS, ALERTS) + "
     FROM marked
 )
 SELECT cik, min(stream_start) AS episode_start, max(stream_end) AS episode_end, count(*) AS windows,
-       sum(stream_count) AS requests, max(stream_count) AS peak_count
+       CAST(sum(stream_count) AS BIGINT) AS requests, max(stream_count) AS peak_count
 FROM numbered GROUP BY cik, episode"""
 
 

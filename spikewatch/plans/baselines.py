@@ -64,7 +64,7 @@ def zero_filled_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ZERO_FILLED_BASELINE_SQL = with_ctes(HISTORY, BASELINE) + f"""
-SELECT {slot('"start"')} AS start_time, {slot('"end"')} AS end_time, cik, sum(cnt) AS total,
+SELECT {slot('"start"')} AS start_time, {slot('"end"')} AS end_time, cik, CAST(sum(cnt) AS BIGINT) AS total,
        sum(cnt) / (SELECT count(DISTINCT CAST(event_time AS DATE)) FROM history WHERE event_time IS NOT NULL) AS avg_cnt
 FROM history_counts GROUP BY ALL"""
 
@@ -142,7 +142,7 @@ def incremental_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 INCREMENTAL_BASELINE_SQL = with_ctes(HISTORY, BASELINE) + f"""
-SELECT {slot('"start"')} AS start_time, {slot('"end"')} AS end_time, cik, sum(cnt) AS total,
+SELECT {slot('"start"')} AS start_time, {slot('"end"')} AS end_time, cik, CAST(sum(cnt) AS BIGINT) AS total,
        count(*) AS windows, sum(cnt) / count(*) AS avg_cnt
 FROM history_counts GROUP BY ALL"""
 

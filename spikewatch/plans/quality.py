@@ -121,7 +121,7 @@ def partition_load(spark: SparkSession, folder: str) -> DataFrame:
 
 PARTITION_LOAD_SQL = """
 SELECT "partition", CAST(date_trunc('hour', "timestamp") AS TIMESTAMP) AS hour, count(*) AS records,
-       sum(octet_length(value)) AS bytes, count(DISTINCT key) AS keys
+       CAST(sum(octet_length(value)) AS BIGINT) AS bytes, count(DISTINCT key) AS keys
 FROM log_messages GROUP BY ALL"""
 
 

@@ -20,7 +20,7 @@ def daily_requests_per_cik(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DAILY_REQUESTS_PER_CIK_SQL = _H + """
-SELECT CAST(event_time AS DATE) AS day, cik, count(*) AS requests, sum(size) AS bytes,
+SELECT CAST(event_time AS DATE) AS day, cik, count(*) AS requests, CAST(sum(size) AS BIGINT) AS bytes,
        count(*) FILTER (WHERE crawler = 1) AS crawler_requests, count(*) FILTER (WHERE code = 200) AS ok_requests
 FROM history WHERE event_time IS NOT NULL GROUP BY ALL"""
 
