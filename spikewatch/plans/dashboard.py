@@ -57,7 +57,7 @@ def alert_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_leaderboard_by_slot(spark: SparkSession, folder: str) -> DataFrame:
-    """The board with "latest" read as the greatest slot label, as first built."""
+    """The board with "latest" read as the greatest slot label, which mixes days."""
     return _board(spark, folder, "slot")
 
 
