@@ -18,8 +18,9 @@ def latest(alerts: DataFrame, latest_by: str = "window") -> DataFrame:
     """Alerts of the most recent alert window; empty in, empty out.
 
     ``latest_by="window"`` keeps the alerts whose ``stream_end`` is the
-    greatest.  ``latest_by="slot"`` compares the ``end_time`` text, so alerts of different days in the
-    highest slot are mixed and the slot ending ``00:00:00`` never wins.
+    greatest.  ``latest_by="slot"`` compares the ``end_time`` text, so
+    alerts of different days in the highest slot are mixed and the slot
+    ending ``00:00:00`` never wins.
     The maximum is a scalar subquery: one global aggregate, no join.
     """
     column = _LATEST_COLUMN[latest_by]
