@@ -117,12 +117,15 @@ def first_delivery_sink(table: str) -> BatchSink:
         stored = read_if_exists(spark, table)
         if stored is not None:
             low, high = batch.agg(F.min("event_time"), F.max("event_time")).first()
-            in_range = F.col("event_time").isNull()
+            # The first filter names only the partition column, so it prunes
+            # the stored table to the batch's days (and the undated records).
+            days = F.col("day").isNull()
+            times = F.col("event_time").isNull()
             if low is not None:
-                in_range = in_range | (
-                    F.col("day").between(low.date(), high.date()) & F.col("event_time").between(low, high)
-                )
-            firsts = firsts.join(stored.where(in_range).select("key", "raw"), ["key", "raw"], "left_anti")
+                days = days | F.col("day").between(low.date(), high.date())
+                times = times | F.col("event_time").between(low, high)
+            candidates = stored.where(days).where(times).select("key", "raw")
+            firsts = firsts.join(candidates, ["key", "raw"], "left_anti")
         firsts.write.mode("append").partitionBy("day").parquet(table)
 
     return sink

@@ -102,3 +102,19 @@ def test_text_log_stream_counts_like_the_batch(spark):
     query.awaitTermination()
     got = sorted((r.cik, r.cnt) for r in spark.sql("SELECT * FROM text_counts").collect())
     assert got == [(1000001, 2), (1000002, 1)]
+
+
+def test_first_delivery_sink_keeps_the_smallest_offset_across_batches(spark):
+    from spikewatch.streaming.live import first_delivery_sink, live_records
+
+    table = os.path.join(tempfile.mkdtemp(prefix="dedup-"), "unique")
+    sink = first_delivery_sink(table)
+    late_copy = record(7, "10:00:10")
+    first_batch = [record(5, "10:00:10"), record(3, "10:00:10"), record(4, "10:02:00")]
+    undated = (b"10.0.0.9", b"10.0.0.9,2024-01-01,bad,0.0,1.0,x,a.htm,200.0,1.0,0.0,0.0,0.0,1.0,0.0",
+               "filing-access-logs", 0, 9, dt.datetime(2024, 1, 1, 10, 3), 0)
+    sink(live_records(spark.createDataFrame(first_batch + [undated], MESSAGE_SCHEMA)), 0)
+    sink(live_records(spark.createDataFrame([late_copy, undated], MESSAGE_SCHEMA)), 1)
+    sink(live_records(spark.createDataFrame(first_batch, MESSAGE_SCHEMA)), 0)
+    got = sorted(r.offset for r in spark.read.parquet(table).collect())
+    assert got == [3, 4, 9]
