@@ -68,8 +68,10 @@ def _live_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    stored = read_if_exists(spark, path, schema)
-    return stored if stored is not None else spark.createDataFrame([], schema)
+    stored = read_if_exists(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def run_alert_stream(spark: SparkSession, folder: str, root: str, replays: int = 0) -> DataFrame:
@@ -85,7 +87,7 @@ def run_alert_stream(spark: SparkSession, folder: str, root: str, replays: int =
     write_baseline(learn_baseline(tables.log_lines(spark, folder), DEFAULTS.window), f"{root}/baseline")
     baseline = read_baseline(spark, f"{root}/baseline")
     al.check_window(baseline, DEFAULTS.window)
-    sink = merge_by_key(f"{root}/alerts", ALERT_KEY)
+    sink = merge_by_key(f"{root}/alerts", ALERT_KEY, time_col="stream_start")
     for attempt in range(replays + 1):
         run_available(alert_stream(_live_records(spark, folder), baseline), sink, f"{root}/checkpoint-{attempt}")
     return _read_table(spark, f"{root}/alerts", ALERT_SCHEMA)

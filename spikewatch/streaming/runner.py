@@ -51,28 +51,45 @@ def run_available(stream: DataFrame, sink: str | BatchSink, checkpoint: str, out
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def merge_by_key(table: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> BatchSink:
+def merge_by_key(table: str, keys: Sequence[str], time_col: str | None = None) -> BatchSink:
     """A ``foreachBatch`` sink that appends only rows whose key is not yet stored.
 
     ``foreachBatch`` delivers a micro-batch at least once: after a failure
     the same batch is replayed.  Within one batch the key must be unique, as
-    it is for the output of a windowed aggregation.  Each batch is anti-joined against the keys
-    already in the table before it is appended, so a replayed or retried
-    batch adds no rows and changes none.  The stored table holds one row
-    per alert (a small table), so the key lookup stays cheap.
+    it is for the output of a windowed aggregation.  Each batch is
+    anti-joined against the keys already in the table before it is
+    appended, so a replayed or retried batch adds no rows and changes none.
+
+    With ``time_col`` (a timestamp that is part of the key) the table is
+    partitioned by its UTC day and a batch only looks up the stored keys of
+    its own time range, so the lookup does not grow with the table's age.
+    The batch is kept in memory while it is looked at twice.
     """
     key_list = list(keys)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stored = read_if_exists(spark, table)
-        new = batch
-        if stored is not None:
-            new = new.join(stored.select(*key_list), key_list, "left_anti")
-        writer = new.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(table)
+        batch = batch.persist()
+        try:
+            stored = read_if_exists(spark, table)
+            new = batch
+            if time_col is not None:
+                low, high = batch.agg(F.min(time_col), F.max(time_col)).first()
+                if low is None:
+                    return
+                new = new.withColumn("day", F.to_date(time_col))
+                if stored is not None:
+                    stored = stored.where(F.col("day").between(low.date(), high.date())).where(
+                        F.col(time_col).between(low, high)
+                    )
+            if stored is not None:
+                new = new.join(stored.select(*key_list), key_list, "left_anti")
+            writer = new.write.mode("append")
+            if time_col is not None:
+                writer = writer.partitionBy("day")
+            writer.parquet(table)
+        finally:
+            batch.unpersist()
 
     return sink
 

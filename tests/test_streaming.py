@@ -52,9 +52,10 @@ def test_watermark_timeline_with_restarts(spark):
         seen = now
 
 
-def test_replayed_batch_adds_no_rows(spark):
+@pytest.mark.parametrize("time_col", [None, "stream_start"])
+def test_replayed_batch_adds_no_rows(spark, time_col):
     table = os.path.join(tempfile.mkdtemp(prefix="alerts-"), "alerts")
-    sink = merge_by_key(table, ["stream_start", "stream_cik"])
+    sink = merge_by_key(table, ["stream_start", "stream_cik"], time_col=time_col)
     batch = spark.createDataFrame(
         [(dt.datetime(2024, 1, 3, 10, 0), 1, 9), (dt.datetime(2024, 1, 3, 10, 5), 1, 7)],
         "stream_start TIMESTAMP, stream_cik INT, stream_count BIGINT",
@@ -62,7 +63,8 @@ def test_replayed_batch_adds_no_rows(spark):
     sink(batch, 0)
     sink(batch, 0)
     sink(batch, 1)
-    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == sorted(tuple(r) for r in batch.collect())
+    stored = spark.read.parquet(table).select(*batch.columns)
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in batch.collect())
 
 
 @pytest.mark.parametrize("delay", [30])
