@@ -60,17 +60,25 @@ def ranked_windows(table: str, k: int = 5) -> BatchSink:
     A window's counts are emitted together, in the micro-batch that closes
     it, so ranking inside the batch ranks the whole window.  The append is
     keyed by window start: a replayed batch whose windows are stored already
-    is skipped.
+    is skipped; only the stored windows of the batch's time range are read.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_per_group(batch, "start", [F.col("cnt").desc(), F.col("cik").asc()], k).select(
-            "start", F.col("rank").cast("int"), "cik", "cnt"
-        )
-        stored = read_if_exists(batch.sparkSession, table)
-        if stored is not None:
-            ranked = ranked.join(stored.select("start").distinct(), "start", "left_anti")
-        ranked.write.mode("append").parquet(table)
+        batch = batch.persist()
+        try:
+            low, high = batch.agg(F.min("start"), F.max("start")).first()
+            if low is None:
+                return
+            ranked = top_per_group(batch, "start", [F.col("cnt").desc(), F.col("cik").asc()], k).select(
+                "start", F.col("rank").cast("int"), "cik", "cnt"
+            )
+            stored = read_if_exists(batch.sparkSession, table)
+            if stored is not None:
+                done = stored.where(F.col("start").between(low, high)).select("start").distinct()
+                ranked = ranked.join(done, "start", "left_anti")
+            ranked.write.mode("append").parquet(table)
+        finally:
+            batch.unpersist()
 
     return sink
 

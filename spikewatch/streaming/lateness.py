@@ -9,6 +9,12 @@ from pyspark.sql.window import Window
 from spikewatch.operators.parse import attributed
 
 
+def _trigger_batches(requests: DataFrame, trigger: int) -> DataFrame:
+    """Attributed requests tagged with the micro-batch (trigger interval of arrival) that reads them."""
+    batch = F.floor(F.unix_micros("timestamp") / F.lit(trigger * 1_000_000))
+    return attributed(requests).withColumn("batch", batch)
+
+
 def late_rows(requests: DataFrame, trigger: int = 1, delay: int = 30, window: int = 300) -> DataFrame:
     """Live requests that the streaming alert job discards as late.
 
@@ -27,8 +33,7 @@ def late_rows(requests: DataFrame, trigger: int = 1, delay: int = 30, window: in
     watermark, lag_seconds (arrival minus event time) and
     behind_seconds (how far the event time trails the watermark).
     """
-    micros = trigger * 1_000_000
-    rows = attributed(requests).withColumn("batch", F.floor(F.unix_micros("timestamp") / F.lit(micros)))
+    rows = _trigger_batches(requests, trigger)
     per_batch = rows.groupBy("batch").agg(F.max("event_time").alias("batch_max"))
     before = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
@@ -66,8 +71,7 @@ def emission_times(requests: DataFrame, trigger: int = 1, delay: int = 30, windo
 
     Columns: window_end, emitted_at.
     """
-    batch = F.floor(F.unix_micros("timestamp") / F.lit(trigger * 1_000_000))
-    rows = attributed(requests).withColumn("batch", batch)
+    rows = _trigger_batches(requests, trigger)
     per_batch = rows.groupBy("batch").agg(
         F.max("event_time").alias("batch_max"), F.min("event_time").alias("batch_min")
     )
