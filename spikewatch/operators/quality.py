@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.fields import (
+    cik_was_repaired,
     decoded,
     event_time,
     field,
@@ -50,42 +51,44 @@ def agent_filed(requests: DataFrame) -> DataFrame:
 def file_validation(lines: DataFrame) -> DataFrame:
     """Per log file: line counts, headers, damaged lines, bad times and ids, repeats.
 
-    Every measure depends only on the line text and its file, so lines are
-    first reduced to distinct (file, line) pairs with their multiplicity
-    (exact repeats collapse in the map-side combine).  Each distinct line is
-    parsed once, and the per-file measures are sums over those pairs.
+    One pass over the lines: each line is parsed where it is read, reduced
+    to its flags and a 96-bit fingerprint of its text (two independent
+    hashes), and grouped per (file, fingerprint).  Exact repeats collapse in
+    the map-side combine, and the shuffle carries fingerprints and flags
+    instead of the line text.  Per file, the number of groups is the number
+    of distinct lines; two different lines share a fingerprint with odds of
+    about n^2 / 2^97 for n distinct lines in a file.
     """
-    distinct_lines = lines.groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    parts = split_line("value")
-    flagged = distinct_lines.withColumn("header", is_header(parts))
-    parsed = parse_logs(flagged.where(~F.col("header")), keep=("file_name", "value", "n"), audit=True)
+    p = F.col("_parts")
     path_day = F.to_date(F.regexp_extract("file_name", PATH_DATE_PATTERN, 1))
-    requests = parsed.groupBy("file_name").agg(
-        F.sum("n").alias("requests"),
-        F.count(F.lit(1)).alias("distinct_requests"),
-        F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("empty"),
-        F.sum(F.when(F.col("n_fields") < 14, F.col("n")).otherwise(0)).alias("short"),
-        F.sum(F.when(F.col("event_time").isNull(), F.col("n")).otherwise(0)).alias("bad_time"),
-        F.sum(F.when(F.col("cik").isNull(), F.col("n")).otherwise(0)).alias("null_cik"),
-        F.sum(F.when(F.col("repaired"), F.col("n")).otherwise(0)).alias("repaired"),
-        F.sum(
-            F.when(F.col("event_time").isNotNull() & (F.to_date("event_time") != path_day), F.col("n")).otherwise(0)
-        ).alias("other_day"),
-    )
-    per_file = flagged.groupBy("file_name").agg(
-        F.sum("n").alias("lines"), F.sum(F.when(F.col("header"), F.col("n")).otherwise(0)).alias("headers")
-    )
-    zero = F.lit(0).cast("long")
-    return per_file.join(requests, "file_name", "left").select(
+    when = event_time(field(p, 1), field(p, 2))
+    marked = lines.select("file_name", "value", split_line("value").alias("_parts")).select(
+        "file_name",
+        F.xxhash64("value").alias("h1"),
+        F.hash("value").alias("h2"),
+        is_header(p).cast("int").alias("header"),
+        (F.col("value") == "").cast("int").alias("empty"),
+        (F.size(p) < 14).cast("int").alias("short"),
+        when.isNull().cast("int").alias("bad_time"),
+        repaired_cik(field(p, 4), field(p, 5)).isNull().cast("int").alias("null_cik"),
+        cik_was_repaired(field(p, 4)).cast("int").alias("repaired"),
+        F.coalesce(F.to_date(when) != path_day, F.lit(False)).cast("int").alias("other_day"),
+    )
+    flags = ("header", "empty", "short", "bad_time", "null_cik", "repaired", "other_day")
+    distinct_lines = marked.groupBy("file_name", "h1", "h2").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in flags]
+    )
+    request = F.lit(1) - F.col("header")
+    per_file = distinct_lines.groupBy("file_name").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.col("n") * F.col("header")).alias("headers"),
+        *[F.sum(F.col("n") * request * F.col(c)).alias(c) for c in flags[1:]],
+        (F.sum(F.col("n") * request) - F.sum(request)).alias("repeated"),
+    )
+    return per_file.select(
         "file_name",
-        F.col("lines").cast("long"),
-        F.col("headers").cast("long"),
-        *[
-            F.coalesce(F.col(c).cast("long"), zero).alias(c)
-            for c in ("empty", "short", "bad_time", "null_cik", "repaired")
-        ],
-        F.coalesce((F.col("requests") - F.col("distinct_requests")).cast("long"), zero).alias("repeated"),
-        F.coalesce(F.col("other_day").cast("long"), zero).alias("other_day"),
+        *[F.col(c).cast("long").alias(c) for c in ("lines", "headers", "empty", "short", "bad_time")],
+        *[F.col(c).cast("long").alias(c) for c in ("null_cik", "repaired", "repeated", "other_day")],
     )
 
 
