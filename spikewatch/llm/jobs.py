@@ -62,7 +62,7 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Cut strings of 100 bytes that occur earlier in the corpus; returns sizes and a checksum of the rest."""
-    documents = table(spark, folder, "documents").select("doc_id", "text")
+    documents = table(spark, folder, "documents").select("doc_id", "text").where("doc_id IS NOT NULL")
     cut = documents.join(substrings.repeated_spans(documents), "doc_id", "left")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return cut.select(

@@ -8,9 +8,11 @@ that a repeated string covers is removed.
    bytes, the one with the smallest hash is a landmark.  Equal windows have
    equal landmarks, so only text around landmarks that occur twice can hold
    a repeat.  Texts stay where they are; hashes and places are shuffled.
-2. Blocks.  The text around each repeated landmark, just long enough for
-   every window that contains it, goes to the task of that landmark.  Of
-   equal blocks in one batch only the earliest is sent.
+2. Blocks.  A block is the text around a landmark, just long enough for
+   every window that contains it.  Landmarks come with a hash of their
+   block, so that equal blocks merge: the earliest stands for all, and the
+   others are repeats from end to end.  Only where a landmark is left with
+   several different blocks is their text sent to the task of that landmark.
 3. Suffix sorting.  Each task sorts the suffixes of its blocks one bucket at
    a time.  Suffixes that agree in their first bytes are told apart by the
    precomputed ranks of a difference-cover sample, so the memory for a
@@ -157,12 +159,12 @@ FACTORS = np.random.default_rng(8).integers(1, 1 << 63, 8, np.uint64) | np.uint6
 
 
 def landmarks(data: np.ndarray, length: int = LENGTH, size: int = LANDMARK) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the strings of ``size`` bytes with the smallest hash of some window of ``length`` bytes.
+    """Hashes of all strings of ``size`` bytes, and the places of those with the smallest one of a window of ``length`` bytes.
 
     ``size`` is three times a power of two.
     """
     if len(data) < length:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     half = BYTE_HASH[data]
     step, k = 1, 0
     while 3 * step < size:
@@ -174,12 +176,20 @@ def landmarks(data: np.ndarray, length: int = LENGTH, size: int = LANDMARK) -> t
     span = length - size + 1
     least = _slide(whole, span, np.minimum)
     edge = np.zeros(span - 1, np.uint64)
-    chosen = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), span, np.maximum) == whole)
-    return chosen, whole[chosen].view(np.int64)
+    return whole, np.flatnonzero(_slide(np.concatenate([edge, least, edge]), span, np.maximum) == whole)
+
+
+def _block_hashes(hashes: np.ndarray, place: np.ndarray, start: np.ndarray, stop: np.ndarray, size: int, reach: int) -> np.ndarray:
+    """A hash of the bytes from start to stop around each landmark, from the hashes of the short strings in them."""
+    found = (place - start).astype(np.uint64) * FACTORS[3] + (stop - place).astype(np.uint64)
+    for step in range(-reach, reach + size, size):
+        found = found * FACTORS[4] + hashes[np.clip(place + step, start, stop - size)]
+        found ^= found >> np.uint64(32)
+    return found
 
 
 def _landmark_rows(batch: pa.RecordBatch, length: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(key, place, hash) of the landmarks of all texts of a batch."""
+    """(key, place, hash, hash of the block) of the landmarks of all texts of a batch."""
     keys, texts = batch.column(0).to_numpy(), [x.as_py() or b"" for x in batch.column(1)]
     at = 0
     while at < len(texts):
@@ -188,45 +198,58 @@ def _landmark_rows(batch: pa.RecordBatch, length: int, size: int) -> Iterator[tu
             group.append(texts[at])
             total += len(texts[at])
             at += 1
-        ends = np.cumsum([len(x) for x in group])
-        place, value = landmarks(np.frombuffer(b"".join(group), np.uint8), length, size)
-        doc = np.searchsorted(ends, place, side="right")
-        inside = place + size <= ends[doc]
-        doc, place, value = doc[inside], place[inside], value[inside]
         sizes = np.array([len(x) for x in group])
-        yield keys[first + doc], place - (ends - sizes)[doc], value
+        ends = np.cumsum(sizes)
+        hashes, place = landmarks(np.frombuffer(b"".join(group), np.uint8), length, size)
+        doc = np.searchsorted(ends, place, side="right")
+        inside = (place + size <= ends[doc]) & (sizes[doc] >= length)
+        doc, place = doc[inside], place[inside]
+        head = (ends - sizes)[doc]
+        start, stop = np.maximum(head, place - length + size), np.minimum(ends[doc], place + length)
+        block = _block_hashes(hashes, place, start, stop, size, length - size)
+        yield keys[first + doc], place - head, hashes[place].view(np.int64), block.view(np.int64)
 
 
 def _repeated_landmarks(docs: DataFrame, length: int, size: int) -> DataFrame:
-    """``key`` and ``places`` of the landmarks that occur more than once."""
+    """``key``, ``same`` and ``other`` of documents with landmarks that occur more than once.
+
+    ``same`` are the places of landmarks whose whole block occurs earlier,
+    ``other`` those whose block must be compared with different ones.
+    """
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         parts = list(_landmark_rows(batch, length, size))
         if not parts:
             return None
-        key, place, value = (np.concatenate(c) for c in zip(*parts, strict=True))
-        order = np.argsort(value, kind="stable")
-        key, place, value = key[order], place[order], value[order]
-        new = _changes([value]) if len(value) else np.empty(0, bool)
-        # Repeats within the batch are known already: all but the first are dealt out at random, so that a
-        # landmark of very many documents makes one row for each batch.
-        spread = np.where(new, value, value ^ (key * 0x9E3779B97F4A7C1 + place * 0xC2B2AE3D27D4EB5).view(np.int64))
-        known = ~new
-        known[:-1] |= ~new[1:]
+        key, place, value, block = (np.concatenate(c) for c in zip(*parts, strict=True))
+        order = np.lexsort([place, key, block, value])
+        key, place, value, block = key[order], place[order], value[order], block[order]
+        # All but the earliest of equal blocks in the batch are known already.  They are dealt out at random, so
+        # that a block of very many documents makes one row for each batch.
+        known = ~_changes([value, block])
+        value = np.where(known, value ^ (key * 0x9E3779B97F4A7C1 + place * 0xC2B2AE3D27D4EB5), value)
         return pa.RecordBatch.from_arrays(
-            [pa.array(spread), pa.array(key), pa.array(np.where(known, -1 - place, place).astype(np.int32))],
-            names=["value", "key", "place"],
+            [pa.array(value), pa.array(block), pa.array(key), pa.array(np.where(known, -1 - place, place).astype(np.int32))],
+            names=["value", "block", "key", "place"],
         )
 
-    rows = map_batches(docs, find, "value long, key long, place int")
-    again = F.count("*").over(Window.partitionBy("value")) > 1
-    rows = rows.withColumn("again", again | (F.col("place") < 0)).where("again")
+    rows = map_batches(docs, find, "value long, block long, key long, place int")
+    earlier = F.row_number().over(Window.partitionBy("value", "block").orderBy("key", "place")) > 1
+    # The same order as above, so that one sort serves both.
+    group = Window.partitionBy("value").orderBy("block", "key", "place")
+    group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumn("same", earlier | (F.col("place") < 0))
+    rows = rows.withColumn("other", ~F.col("same") & (F.first("block").over(group) != F.last("block").over(group)))
     place = F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place"))
-    return rows.groupBy("key").agg(F.collect_list(place).alias("places"))
+    return (
+        rows.where("same OR other")
+        .groupBy("key")
+        .agg(F.collect_list(F.when(F.col("same"), place)).alias("same"), F.collect_list(F.when(F.col("other"), place)).alias("other"))
+    )
 
 
 def _blocks(docs: DataFrame, length: int, size: int) -> DataFrame:
-    """The text around each repeated landmark, and spans that are known to be repeats already.
+    """The blocks to compare, and spans that are known to be repeats already.
 
     A row has ``value`` (the landmark's hash), ``key`` and ``start`` (the
     block's place in the corpus), ``stop`` and ``block``; where ``block``
@@ -234,35 +257,19 @@ def _blocks(docs: DataFrame, length: int, size: int) -> DataFrame:
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys = batch.column(0).to_numpy()
-        seen: set[tuple[int, bytes]] = set()
-        values, owners, starts, stops, blocks = [], [], [], [], []
-        for row in np.argsort(keys, kind="stable").tolist():
-            text, doc = batch.column(1)[row].as_py(), int(keys[row])
-            covered = 0
-            for place in sorted(batch.column(2)[row].as_py()):
+        rows = []
+        for key, text, same, other in zip(batch.column(0).to_pylist(), *batch.columns[1:], strict=True):
+            text = text.as_py()
+            ends = [(max(0, p - length + size), min(len(text), p + length)) for p in same.as_py()]
+            rows += [(xxhash.xxh64_intdigest(b"%d" % key) - (1 << 63), key, start, stop, None) for start, stop in merged(ends)]
+            for place in other.as_py():
                 start, stop = max(0, place - length + size), min(len(text), place + length)
-                if stop - start < length:
-                    continue
-                block = text[start:stop]
-                mark = (place - start, block)
-                if mark not in seen:
-                    seen.add(mark)
-                    values.append(xxhash.xxh64_intdigest(text[place : place + size]) - (1 << 63))
-                elif owners and owners[-1] == doc and blocks[-1] is None and stops[-1] >= start:
-                    stops[-1] = stop
-                    continue
-                else:
-                    block = None
-                    values.append(xxhash.xxh64_intdigest(b"%d %d" % (doc, start)) - (1 << 63))
-                owners.append(doc)
-                starts.append(start)
-                stops.append(stop)
-                blocks.append(block)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(values, pa.int64()), pa.array(owners, pa.int64()), pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(blocks, pa.binary())],
-            names=["value", "key", "start", "stop", "block"],
-        )
+                value = xxhash.xxh64_intdigest(text[place : place + size]) - (1 << 63)
+                rows.append((value, key, start, stop, text[start:stop]))
+        types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        columns = zip(*rows, strict=True) if rows else [[]] * 5
+        names = ["value", "key", "start", "stop", "block"]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
     return map_batches(docs, cut, "value long, key long, start int, stop int, block binary")
 
@@ -338,8 +345,11 @@ def repeated_spans(df: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
     size = LANDMARK
     while size > 3 and 3 * size > length:
         size //= 2
-    docs = df.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text")).where("key IS NOT NULL")
-    blocks = _blocks(docs.join(_repeated_landmarks(docs, length, size), "key"), length, size)
+    # Both columns are passed on as they are, so that Spark can shuffle the texts once for this and a later join.
+    docs = df.select(key, text).where(F.col(key).isNotNull())
+    columns = [F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text")]
+    repeated = _repeated_landmarks(docs.select(columns), length, size).withColumnRenamed("key", key)
+    blocks = _blocks(docs.join(repeated, key).select(*columns, "same", "other"), length, size)
     blocks = blocks.repartition("value").sortWithinPartitions("value")
     found = blocks.mapInArrow(lambda b: _block_spans(b, length), "key long, start int, stop int")
     found = found.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
