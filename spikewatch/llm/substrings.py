@@ -4,15 +4,14 @@ A string of ``length`` bytes is repeated if it also starts earlier: in a
 document with a smaller id, or further up in the same one.  Every byte
 that a repeated string covers is removed.
 
-1. Landmarks.  Of the short byte strings inside each window of ``length``
-   bytes, the one with the smallest hash is a landmark.  Equal windows have
-   equal landmarks, so only text around landmarks that occur twice can hold
-   a repeat.  Texts stay where they are; hashes and places are shuffled.
-2. Blocks.  A block is the text around a landmark, just long enough for
-   every window that contains it.  Landmarks come with a hash of their
-   block, so that equal blocks merge: the earliest stands for all, and the
-   others are repeats from end to end.  Only where a landmark is left with
-   several different blocks is their text sent to the task of that landmark.
+1. Landmarks.  The landmark of a window of ``length`` bytes is the smallest
+   hash of the short strings in it.  Equal windows have equal landmarks.
+   Neighbouring windows with one landmark form a block of text.
+2. Blocks.  Hashes of landmarks and blocks are shuffled, not the text.  A
+   block whose landmark occurs nowhere else has no repeats.  Equal blocks
+   merge: the earliest stands for all, and the others are repeats from end
+   to end.  Only where a landmark is left with several different blocks is
+   their text sent to the task of that landmark.
 3. Suffix sorting.  Each task sorts the suffixes of its blocks one bucket at
    a time.  Suffixes that agree in their first bytes are told apart by the
    precomputed ranks of a difference-cover sample, so the memory for a
@@ -22,7 +21,6 @@ that a repeated string covers is removed.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -159,9 +157,10 @@ FACTORS = np.random.default_rng(8).integers(1, 1 << 63, 8, np.uint64) | np.uint6
 
 
 def landmarks(data: np.ndarray, length: int = LENGTH, size: int = LANDMARK) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all strings of ``size`` bytes, and the places of those with the smallest one of a window of ``length`` bytes.
+    """For each window of ``length`` bytes the smallest hash of the strings of ``size`` bytes in it.
 
-    ``size`` is three times a power of two.
+    Also the places where such a hash occurs again within reach of one
+    window.  ``size`` is three times a power of two.
     """
     if len(data) < length:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -176,22 +175,15 @@ def landmarks(data: np.ndarray, length: int = LENGTH, size: int = LANDMARK) -> t
     span = length - size + 1
     least = _slide(whole, span, np.minimum)
     edge = np.zeros(span - 1, np.uint64)
-    return whole, np.flatnonzero(_slide(np.concatenate([edge, least, edge]), span, np.maximum) == whole)
+    found = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), span, np.maximum) == whole)
+    again = (whole[found[1:]] == whole[found[:-1]]) & (np.diff(found) <= span)
+    return least, found[1:][again]
 
 
-def _block_hashes(hashes: np.ndarray, place: np.ndarray, start: np.ndarray, stop: np.ndarray, size: int, reach: int) -> np.ndarray:
-    """A hash of the bytes from start to stop around each landmark, from the hashes of the short strings in them."""
-    found = (place - start).astype(np.uint64) * FACTORS[3] + (stop - place).astype(np.uint64)
-    for step in range(-reach, reach + size, size):
-        found = found * FACTORS[4] + hashes[np.clip(place + step, start, stop - size)]
-        found ^= found >> np.uint64(32)
-    return found
-
-
-def _landmark_rows(batch: pa.RecordBatch, length: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(key, place, hash, hash of the block) of the landmarks of all texts of a batch."""
+def _block_rows(batch: pa.RecordBatch, length: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(key, span, landmark, hash) of the blocks of all texts of a batch."""
     keys, texts = batch.column(0).to_numpy(), [x.as_py() or b"" for x in batch.column(1)]
-    at = 0
+    digest, at = xxhash.xxh3_64_intdigest, 0
     while at < len(texts):
         group, total, first = [], 0, at
         while at < len(texts) and total < 1 << 17:
@@ -199,73 +191,80 @@ def _landmark_rows(batch: pa.RecordBatch, length: int, size: int) -> Iterator[tu
             total += len(texts[at])
             at += 1
         sizes = np.array([len(x) for x in group])
-        ends = np.cumsum(sizes)
-        hashes, place = landmarks(np.frombuffer(b"".join(group), np.uint8), length, size)
-        doc = np.searchsorted(ends, place, side="right")
-        inside = (place + size <= ends[doc]) & (sizes[doc] >= length)
-        doc, place = doc[inside], place[inside]
+        ends, data = np.cumsum(sizes), b"".join(group)
+        marks, again = landmarks(np.frombuffer(data, np.uint8), length, size)
+        doc = np.repeat(np.arange(len(group)), sizes)[: len(marks)]
+        inside = np.arange(len(marks)) + length <= ends[doc]
+        start = np.flatnonzero(inside & _changes([marks, doc])) if len(marks) else np.empty(0, np.int64)
+        if not len(start):
+            continue
+        # A block goes on to the next one, or to the last window of its text.
+        doc = doc[start]
+        stop = np.minimum(np.append(start[1:], len(data)) + length - 1, ends[doc])
+        blocks = [digest(data[a:b]) for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
+        # A landmark that occurs twice in a block may belong to windows that are equal.
+        periodic = np.searchsorted(again, stop) > np.searchsorted(again, start)
         head = (ends - sizes)[doc]
-        start, stop = np.maximum(head, place - length + size), np.minimum(ends[doc], place + length)
-        block = _block_hashes(hashes, place, start, stop, size, length - size)
-        yield keys[first + doc], place - head, hashes[place].view(np.int64), block.view(np.int64)
+        span = ((start - head) << 31 | (stop - head)) << 1 | periodic
+        yield keys[first + doc], span, marks[start].view(np.int64), np.array(blocks, np.uint64).view(np.int64)
 
 
-def _repeated_landmarks(docs: DataFrame, length: int, size: int) -> DataFrame:
+def _repeated_blocks(docs: DataFrame, length: int, size: int) -> DataFrame:
     """``key``, ``same`` and ``other`` of documents with landmarks that occur more than once.
 
-    ``same`` are the places of landmarks whose whole block occurs earlier,
-    ``other`` those whose block must be compared with different ones.
+    ``same`` are the spans of blocks that occur earlier as a whole, ``other``
+    the landmarks and spans of those to be compared with different ones or
+    with themselves.  A span is one integer: 31 bits each for start and stop,
+    and the last bit for blocks with a repeated landmark.
     """
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        parts = list(_landmark_rows(batch, length, size))
+        parts = list(_block_rows(batch, length, size))
         if not parts:
             return None
-        key, place, value, block = (np.concatenate(c) for c in zip(*parts, strict=True))
-        order = np.lexsort([place, key, block, value])
-        key, place, value, block = key[order], place[order], value[order], block[order]
+        key, span, value, block = (np.concatenate(c) for c in zip(*parts, strict=True))
+        order = np.lexsort([span, key, block, value])
+        key, span, value, block = key[order], span[order], value[order], block[order]
         # All but the earliest of equal blocks in the batch are known already.  They are dealt out at random, so
         # that a block of very many documents makes one row for each batch.
         known = ~_changes([value, block])
-        value = np.where(known, value ^ (key * 0x9E3779B97F4A7C1 + place * 0xC2B2AE3D27D4EB5), value)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(value), pa.array(block), pa.array(key), pa.array(np.where(known, -1 - place, place).astype(np.int32))],
-            names=["value", "block", "key", "place"],
-        )
-
-    rows = map_batches(docs, find, "value long, block long, key long, place int")
-    earlier = F.row_number().over(Window.partitionBy("value", "block").orderBy("key", "place")) > 1
+        value = np.where(known, value ^ (key * 0x9E3779B97F4A7C1 + span * 0xC2B2AE3D27D4EB5), value)
+        columns = [pa.array(value), pa.array(block), pa.array(key), pa.array(np.where(known, -1 - span, span))]
+        return pa.RecordBatch.from_arrays(columns, names=["value", "block", "key", "span"])
+
+    rows = map_batches(docs, find, "value long, block long, key long, span long")
+    earlier = F.row_number().over(Window.partitionBy("value", "block").orderBy("key", "span")) > 1
     # The same order as above, so that one sort serves both.
-    group = Window.partitionBy("value").orderBy("block", "key", "place")
+    group = Window.partitionBy("value").orderBy("block", "key", "span")
     group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.withColumn("same", earlier | (F.col("place") < 0))
-    rows = rows.withColumn("other", ~F.col("same") & (F.first("block").over(group) != F.last("block").over(group)))
-    place = F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place"))
-    return (
-        rows.where("same OR other")
-        .groupBy("key")
-        .agg(F.collect_list(F.when(F.col("same"), place)).alias("same"), F.collect_list(F.when(F.col("other"), place)).alias("other"))
-    )
+    rows = rows.withColumn("same", earlier | (F.col("span") < 0))
+    differ = F.first("block").over(group) != F.last("block").over(group)
+    rows = rows.withColumn("other", ~F.col("same") & (differ | (F.col("span") % 2 == 1)))
+    span = F.when(F.col("span") < 0, -1 - F.col("span")).otherwise(F.col("span"))
+    same, other = F.when(F.col("same"), span), F.when(F.col("other"), F.struct("value", "span"))
+    return rows.where("same OR other").groupBy("key").agg(F.collect_list(same).alias("same"), F.collect_list(other).alias("other"))
+
+
+def _bounds(span: int) -> tuple[int, int]:
+    return span >> 32, span >> 1 & 0x7FFFFFFF
 
 
-def _blocks(docs: DataFrame, length: int, size: int) -> DataFrame:
+def _blocks(docs: DataFrame) -> DataFrame:
     """The blocks to compare, and spans that are known to be repeats already.
 
-    A row has ``value`` (the landmark's hash), ``key`` and ``start`` (the
-    block's place in the corpus), ``stop`` and ``block``; where ``block``
-    is null, the bytes from start to stop are a repeat.
+    A row has ``value`` (the landmark), ``key`` and ``start`` (the block's
+    place in the corpus), ``stop`` and ``block``; where ``block`` is null,
+    the bytes from start to stop are a repeat.
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for key, text, same, other in zip(batch.column(0).to_pylist(), *batch.columns[1:], strict=True):
-            text = text.as_py()
-            ends = [(max(0, p - length + size), min(len(text), p + length)) for p in same.as_py()]
-            rows += [(xxhash.xxh64_intdigest(b"%d" % key) - (1 << 63), key, start, stop, None) for start, stop in merged(ends)]
-            for place in other.as_py():
-                start, stop = max(0, place - length + size), min(len(text), place + length)
-                value = xxhash.xxh64_intdigest(text[place : place + size]) - (1 << 63)
-                rows.append((value, key, start, stop, text[start:stop]))
+        for key, text, same, other in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            known = merged([_bounds(x) for x in same])
+            rows += [(xxhash.xxh64_intdigest(b"%d" % key) - (1 << 63), key, start, stop, None) for start, stop in known]
+            for mark in other:
+                start, stop = _bounds(mark["span"])
+                rows.append((mark["value"], key, start, stop, text[start:stop]))
         types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
         columns = zip(*rows, strict=True) if rows else [[]] * 5
         names = ["value", "key", "start", "stop", "block"]
@@ -280,18 +279,17 @@ def _block_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     size = 0
 
     def spans(rows: list[tuple[int, int, int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
-        counts = Counter(r[0] for r in rows)
-        rows = sorted((r for r in rows if counts[r[0]] > 1), key=lambda r: r[1:3])
-        first: dict[bytes, int] = {}
+        rows = sorted(rows, key=lambda r: r[1:3])
+        first: set[bytes] = set()
         distinct, doc, last = [], -1, None
         for _, key, start, stop, block in rows:
             doc, last = doc + (key != last), key
             if block in first:
                 yield key, start, stop
             else:
-                first[block] = 1
+                first.add(block)
                 distinct.append((key, start, block, doc << 32 | start))
-        if len(distinct) < 2:
+        if not distinct:
             return
         found = repeated_starts([r[2] for r in distinct], [r[3] for r in distinct], length)
         for (key, start, _, _), hit in zip(distinct, found, strict=True):
@@ -348,8 +346,8 @@ def repeated_spans(df: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
     # Both columns are passed on as they are, so that Spark can shuffle the texts once for this and a later join.
     docs = df.select(key, text).where(F.col(key).isNotNull())
     columns = [F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text")]
-    repeated = _repeated_landmarks(docs.select(columns), length, size).withColumnRenamed("key", key)
-    blocks = _blocks(docs.join(repeated, key).select(*columns, "same", "other"), length, size)
+    repeated = _repeated_blocks(docs.select(columns), length, size).withColumnRenamed("key", key)
+    blocks = _blocks(docs.join(repeated, key).select(*columns, "same", "other"))
     blocks = blocks.repartition("value").sortWithinPartitions("value")
     found = blocks.mapInArrow(lambda b: _block_spans(b, length), "key long, start int, stop int")
     found = found.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
