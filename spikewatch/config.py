@@ -43,26 +43,17 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` (or the directory set with
-    ``SparkContext.setCheckpointDir``), which on a cluster must name shared
-    storage that every executor and the driver can reach.
+    This is ``spark.checkpoint.dir``, or the directory set with
+    ``SparkContext.setCheckpointDir``.  On a cluster it must name storage
+    that every executor and the driver can reach; there is no other default
+    there, because each executor would write to its own disk.  A local
+    session without one uses a subfolder of its warehouse.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            root = None
-    if not root:
-        # The warehouse folder is where the session keeps its tables, so it
-        # is shared storage too; job output goes to its own subfolder.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "no shared folder configured: set spark.checkpoint.dir "
-                "(or call SparkContext.setCheckpointDir) before running this job"
-            )
-        root = f"{warehouse.rstrip('/')}/spikewatch-work"
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/spikewatch-work"
     return root.rstrip("/")
 
 

@@ -29,7 +29,7 @@ NUMERIC_FIELDS = {
 
 # A number is an optional sign and digits, optionally followed by a point and
 # more digits; the integral part is kept.
-NUMBER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+NUMBER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 # Date and time must be zero-padded; the parser then rejects impossible dates.
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"

@@ -52,20 +52,16 @@ def file_validation(lines: DataFrame) -> DataFrame:
     """Per log file: line counts, headers, damaged lines, bad times and ids, repeats.
 
     One pass over the lines: each line is parsed where it is read, reduced
-    to its flags and a 96-bit fingerprint of its text (two independent
-    hashes), and grouped per (file, fingerprint).  Exact repeats collapse in
-    the map-side combine, and the shuffle carries fingerprints and flags
-    instead of the line text.  Per file, the number of groups is the number
-    of distinct lines; two different lines share a fingerprint with odds of
-    about n^2 / 2^97 for n distinct lines in a file.
+    to its flags, and grouped per file by its text.  Exact repeats collapse
+    in the map-side combine.  Per file, the number of groups is the number
+    of distinct lines.
     """
     p = F.col("_parts")
     path_day = F.to_date(F.regexp_extract("file_name", PATH_DATE_PATTERN, 1))
     when = event_time(field(p, 1), field(p, 2))
     marked = lines.select("file_name", "value", split_line("value").alias("_parts")).select(
         "file_name",
-        F.xxhash64("value").alias("h1"),
-        F.hash("value").alias("h2"),
+        "value",
         is_header(p).cast("int").alias("header"),
         (F.col("value") == "").cast("int").alias("empty"),
         (F.size(p) < 14).cast("int").alias("short"),
@@ -75,7 +71,7 @@ def file_validation(lines: DataFrame) -> DataFrame:
         F.coalesce(F.to_date(when) != path_day, F.lit(False)).cast("int").alias("other_day"),
     )
     flags = ("header", "empty", "short", "bad_time", "null_cik", "repaired", "other_day")
-    distinct_lines = marked.groupBy("file_name", "h1", "h2").agg(
+    distinct_lines = marked.groupBy("file_name", "value").agg(
         F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in flags]
     )
     request = F.lit(1) - F.col("header")

@@ -63,10 +63,11 @@ def approx_clients_per_day(both: DataFrame) -> DataFrame:
     )
 
 
-def bernoulli_sample(requests: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``.
+def bernoulli_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Each stored row kept with probability ``fraction``.
 
-    The draw is seeded per partition, so the same input layout and seed give
-    the same sample.
+    The draw is a hash of the seed, the file name and the row's number in
+    the file, so a seed gives the same sample on any number of cores.
     """
-    return requests.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return lines.where(F.pmod(draw, F.lit(1 << 40)) < int(fraction * (1 << 40)))

@@ -101,6 +101,15 @@ def document_popularity(requests: DataFrame, k: int = 20) -> DataFrame:
     return top_per_group(counts, "day", order, k).select("day", "rank", "accession", "requests", "ips")
 
 
+def missing_documents(requests: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` filings (accessions) most often requested but not found, ranked."""
+    missed = requests.where((F.col("code") == 404) & (F.col("accession") != ""))
+    counts = missed.groupBy("accession").agg(F.count("*").alias("not_found"), F.count_distinct("cik").alias("companies"))
+    order = [F.col("not_found").desc(), F.col("accession").asc()]
+    top = counts.orderBy(*order).limit(k)  # at most k rows are numbered
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "accession", "not_found", "companies")
+
+
 def extension_mix(requests: DataFrame) -> DataFrame:
     """Requests per file-extension field, with the share of all requests."""
     counts = requests.groupBy("extention").agg(F.count(F.lit(1)).alias("requests"))

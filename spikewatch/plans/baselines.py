@@ -138,7 +138,9 @@ def incremental_baseline(spark: SparkSession, folder: str) -> DataFrame:
         state.merge(counts.where(F.col("day") == F.lit(day)))
     if days:
         state.merge(counts.where(F.col("day") == F.lit(days[0])))
-    return state.baseline()
+    published = f"{root}/published"
+    write_baseline(state.baseline(), published)
+    return spark.read.parquet(published)
 
 
 INCREMENTAL_BASELINE_SQL = with_ctes(HISTORY, BASELINE) + f"""

@@ -22,15 +22,15 @@ from spikewatch.streaming.live import client_sessions, closed_window_counts, dis
 from spikewatch.streaming.runner import BatchSink, run_available
 
 
-def _run(spark: SparkSession, folder: str, name: str, build, sink=None) -> DataFrame:
+def _run(spark: SparkSession, folder: str, name: str, build, sink=None, schema: str | None = None) -> DataFrame:
     use_utc(spark)
     root = fresh_path(spark, name)
     records = stream_messages(spark, "parquet", path=tables.table_path(folder, "log_messages"))
     stream = build(records)
     run_available(stream, sink(f"{root}/out") if sink else f"{root}/out", f"{root}/checkpoint")
     stored = read_if_exists(spark, f"{root}/out")
-    if stored is None:
-        raise RuntimeError(f"the {name} stream wrote no output")
+    if stored is None:  # no window has closed yet
+        return spark.createDataFrame([], schema or stream.schema)
     return stored
 
 
@@ -49,9 +49,18 @@ def stream_distinct_ips_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ip_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Live client sessions closed by ten minutes of silence."""
-    return _run(spark, folder, "client-sessions", lambda r: client_sessions(r, DEFAULTS.delay, 600)).select(
-        "ip", "session_start", "session_end", "requests"
-    )
+    # Sessions of one client merge within each task before the shuffle.
+    name = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        sessions = _run(spark, folder, "client-sessions", lambda r: client_sessions(r, DEFAULTS.delay, 600))
+    finally:
+        spark.conf.set(name, before)
+    return sessions.select("ip", "session_start", "session_end", "requests")
+
+
+RANKED_SCHEMA = "start timestamp, rank int, cik int, cnt long"
 
 
 def ranked_windows(table: str, k: int = 5) -> BatchSink:
@@ -85,7 +94,7 @@ def ranked_windows(table: str, k: int = 5) -> BatchSink:
 
 def stream_top_ciks_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """The five most requested companies of each closed live window, from the stream."""
-    return _run(spark, folder, "top-companies", closed_window_counts, sink=ranked_windows).select(
+    return _run(spark, folder, "top-companies", closed_window_counts, ranked_windows, RANKED_SCHEMA).select(
         "start", "rank", "cik", "cnt"
     )
 

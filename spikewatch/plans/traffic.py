@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spikewatch.config import DEFAULTS
+from spikewatch.config import DEFAULTS, use_utc
 from spikewatch.operators import sketches as sk
 from spikewatch.operators import traffic as tr
+from spikewatch.operators.parse import parse_logs
 from spikewatch.operators.windows import window_counts
 from spikewatch.plans import common
 from spikewatch.plans.sql_parts import HISTORY, LIVE, with_ctes
+from spikewatch.sources import tables
 
 _H = with_ctes(HISTORY)
 
@@ -89,6 +91,18 @@ SELECT day, rank, accession, requests, ips FROM (
 ) WHERE rank <= 20"""
 
 
+def missing_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred filings with the most not-found responses in the history."""
+    return tr.missing_documents(common.history(spark, folder, columns=("cik", "accession", "code")), 100)
+
+
+MISSING_DOCUMENTS_SQL = _H + """
+SELECT CAST(row_number() OVER (ORDER BY not_found DESC, accession) AS INTEGER) AS rank, accession, not_found, companies
+FROM (SELECT accession, count(*) AS not_found, count(DISTINCT cik) AS companies
+      FROM history WHERE code = 404 AND accession <> '' GROUP BY ALL)
+QUALIFY rank <= 100"""
+
+
 def extension_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per file-extension field over the history."""
     return tr.extension_mix(common.history(spark, folder, columns=("extention",)))
@@ -148,4 +162,6 @@ def approx_distinct_ips_per_cik_day(spark: SparkSession, folder: str) -> DataFra
 def sample_requests(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible 1% Bernoulli sample of the parsed history requests."""
     columns = ["ip", "event_time", "cik", "accession", "code", "size"]
-    return sk.bernoulli_sample(common.history(spark, folder), 0.01, seed=42).select(*columns)
+    lines = sk.bernoulli_sample(tables.log_lines(spark, folder), 0.01, seed=42)
+    use_utc(spark)
+    return parse_logs(lines, columns=columns)

@@ -88,18 +88,19 @@ def stream_logs(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.load(path)
 
 
-def to_messages(lines: DataFrame) -> DataFrame:
+def to_messages(lines: DataFrame, position: str = "_metadata.row_index") -> DataFrame:
     """One keyed message per line: key is field 0, value the unchanged line.
 
-    Header and empty lines are sent too.  ``file_name`` and the line's
-    position in its file are kept so that a publisher can preserve the file
-    order within each key.
+    Header and empty lines are sent too.  The line's place is kept so that a
+    publisher can preserve the file order within each key: the path of the
+    stored file and ``position`` in it (for text files
+    ``_metadata.file_block_start``, as their rows have no number).
     """
     return lines.select(
         first_field("value").alias("key"),
         "value",
         "file_name",
-        F.col("_metadata.file_block_start").alias("_block"),
+        F.struct("_metadata.file_path", position).alias("_place"),
         F.monotonically_increasing_id().alias("_row"),
     )
 
@@ -113,7 +114,7 @@ def publish(messages: DataFrame, fmt: str = "kafka", **options: str) -> None:
     """
     ordered = (
         messages.repartition("file_name", "key")
-        .sortWithinPartitions("file_name", "key", "_block", "_row")
+        .sortWithinPartitions("file_name", "key", "_place", "_row")
         .select(F.col("key").cast("string"), F.col("value").cast("string"))
     )
     writer = ordered.write.format(fmt).options(**options)

@@ -19,9 +19,9 @@ def late_rows(requests: DataFrame, trigger: int = 1, delay: int = 30, window: in
     """Live requests that the streaming alert job discards as late.
 
     The live job reads records in arrival order, one micro-batch per
-    ``trigger`` seconds of broker time.  A batch is filtered with the
-    watermark left by the batches before it: the greatest event time seen
-    so far minus ``delay``.  A row is dropped when its window has already
+    ``trigger`` seconds of broker time.  Spark filters the late rows of a
+    batch with the watermark that the batch before it ran with: the greatest
+    event time up to two batches ago, minus ``delay``.  A row is dropped when its window has already
     ended by that watermark (the window's state was emitted and evicted).
 
     Rows are first reduced to one maximum per trigger interval; the running
@@ -35,7 +35,7 @@ def late_rows(requests: DataFrame, trigger: int = 1, delay: int = 30, window: in
     """
     rows = _trigger_batches(requests, trigger)
     per_batch = rows.groupBy("batch").agg(F.max("event_time").alias("batch_max"))
-    before = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -2)
     marks = per_batch.select(
         "batch", (F.max("batch_max").over(before) - F.expr(f"INTERVAL {delay} SECONDS")).alias("watermark")
     ).where(F.col("watermark").isNotNull())
@@ -56,41 +56,3 @@ def late_rows(requests: DataFrame, trigger: int = 1, delay: int = 30, window: in
             ((F.unix_micros("watermark") - F.unix_micros("event_time")) / F.lit(1e6)).alias("behind_seconds"),
         )
     )
-
-
-def emission_times(requests: DataFrame, trigger: int = 1, delay: int = 30, window: int = 300) -> DataFrame:
-    """When the streaming alert job emits each window: one row per closed window end.
-
-    With the records read in arrival order, one micro-batch per ``trigger``
-    seconds, the watermark after batch ``b`` is the greatest event time up
-    to ``b`` minus ``delay``; the windows whose end it passes for the first
-    time are emitted right after that batch, at ``(b + 1) * trigger``.  The
-    window ends a batch closes are enumerated from the previous watermark to
-    its own, so the output has one row per window end of the live period,
-    bounded by its length, not by the number of records.
-
-    Columns: window_end, emitted_at.
-    """
-    rows = _trigger_batches(requests, trigger)
-    per_batch = rows.groupBy("batch").agg(
-        F.max("event_time").alias("batch_max"), F.min("event_time").alias("batch_min")
-    )
-    upto = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    every = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marks = per_batch.select(
-        "batch",
-        (F.unix_seconds(F.max("batch_max").over(upto)) - delay).alias("mark"),
-        F.unix_seconds(F.min("batch_min").over(every)).alias("first_event"),
-    )
-    order = Window.orderBy("batch")
-    # Window ends not above the previous watermark were closed earlier; before
-    # the first batch, no window can end before the earliest event's window.
-    previous = F.coalesce(F.lag("mark").over(order), F.floor(F.col("first_event") / window) * window)
-    low = (F.floor(previous / window) + 1) * window
-    high = F.floor(F.col("mark") / window) * window
-    closing = marks.select("batch", low.alias("low"), high.alias("high")).where(F.col("high") >= F.col("low"))
-    ends = closing.select("batch", F.explode(F.sequence("low", "high", F.lit(window).cast("long"))).alias("end"))
-    return ends.select(
-        F.timestamp_seconds("end").alias("window_end"),
-        F.timestamp_seconds((F.col("batch") + 1) * trigger).alias("emitted_at"),
-    )

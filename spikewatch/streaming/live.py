@@ -66,17 +66,21 @@ def distinct_clients(records: DataFrame, delay: int = 30, seconds: int = 300) ->
 
 
 def client_sessions(records: DataFrame, delay: int = 30, gap: int = 600) -> DataFrame:
-    """Live client sessions closed by ``gap`` seconds of silence (session windows)."""
+    """Live client sessions closed by ``gap`` seconds of silence (session windows).
+
+    Spark joins sessions that touch, so the windows are a millisecond
+    shorter: requests exactly ``gap`` seconds apart are in two sessions.
+    """
     requests = (
         dated(parse_messages(records, columns=("ip", "event_time")))
         .where(F.col("ip").isNotNull())
         .withWatermark("event_time", f"{delay} seconds")
     )
-    agg = requests.groupBy("ip", F.session_window("event_time", f"{gap} seconds").alias("s")).agg(
+    agg = requests.groupBy("ip", F.session_window("event_time", f"{1000 * gap - 1} milliseconds").alias("s")).agg(
         F.count(F.lit(1)).alias("requests")
     )
     return agg.select(
-        "ip", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "requests"
+        "ip", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 1 MILLISECOND")).alias("session_end"), "requests"
     )
 
 
@@ -116,15 +120,12 @@ def first_delivery_sink(table: str) -> BatchSink:
         ).withColumn("day", F.to_date("event_time"))
         stored = read_if_exists(spark, table)
         if stored is not None:
-            low, high = batch.agg(F.min("event_time"), F.max("event_time")).first()
-            # The first filter names only the partition column, so it prunes
-            # the stored table to the batch's days (and the undated records).
-            days = F.col("day").isNull()
-            times = F.col("event_time").isNull()
-            if low is not None:
-                days = days | F.col("day").between(low.date(), high.date())
-                times = times | F.col("event_time").between(low, high)
-            candidates = stored.where(days).where(times).select("key", "raw")
+            # Only the batch's own days are looked up, which prunes the stored table.
+            days = [row.day for row in firsts.select(F.col("day").cast("string").alias("day")).distinct().collect()]
+            same_day = F.col("day").isin([F.lit(d).cast("date") for d in days if d is not None])
+            if None in days:
+                same_day = same_day | F.col("day").isNull()
+            candidates = stored.where(same_day).select("key", "raw")
             firsts = firsts.join(candidates, ["key", "raw"], "left_anti")
         firsts.write.mode("append").partitionBy("day").parquet(table)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,6 +51,21 @@ def run_available(stream: DataFrame, sink: str | BatchSink, checkpoint: str, out
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def time_range(batch: DataFrame, time_col: str) -> tuple[int | None, int | None]:
+    """First and last time of a batch in microseconds, which don't depend on any time zone."""
+    return tuple(batch.agg(F.unix_micros(F.min(time_col)), F.unix_micros(F.max(time_col))).first())
+
+
+def within(time_col: str, low: int, high: int) -> Column:
+    """Rows of a table partitioned by ``day`` whose time is between two times in microseconds.
+
+    Spark turns the bounds into days itself, so they are those the table
+    was written with.
+    """
+    first, last = F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))
+    return F.col("day").between(F.to_date(first), F.to_date(last)) & F.col(time_col).between(first, last)
+
+
 def merge_by_key(table: str, keys: Sequence[str], time_col: str | None = None) -> BatchSink:
     """A ``foreachBatch`` sink that appends only rows whose key is not yet stored.
 
@@ -74,14 +89,12 @@ def merge_by_key(table: str, keys: Sequence[str], time_col: str | None = None) -
             stored = read_if_exists(spark, table)
             new = batch
             if time_col is not None:
-                low, high = batch.agg(F.min(time_col), F.max(time_col)).first()
+                low, high = time_range(batch, time_col)
                 if low is None:
                     return
                 new = new.withColumn("day", F.to_date(time_col))
                 if stored is not None:
-                    stored = stored.where(F.col("day").between(low.date(), high.date())).where(
-                        F.col(time_col).between(low, high)
-                    )
+                    stored = stored.where(within(time_col, low, high))
             if stored is not None:
                 new = new.join(stored.select(*key_list), key_list, "left_anti")
             writer = new.write.mode("append")
@@ -106,17 +119,15 @@ def jdbc_merge_by_key(url: str, table: str, keys: Sequence[str], **options: str)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        low, high = batch.agg(F.min("stream_start"), F.max("stream_start")).first()
+        low, high = time_range(batch, "stream_start")
         if low is None:
             return
-        reader = spark.read.format("jdbc").options(url=url, dbtable=table, **options)
-        try:
-            stored = reader.load().where(F.col("stream_start").between(low, high)).select(*key_list)
-            new = batch.join(stored, key_list, "left_anti")
-        except Exception as err:  # the table does not exist before the first append
-            if "exist" not in str(err).lower() and "not found" not in str(err).lower():
-                raise
-            new = batch
+        # An append of no rows creates the table before the first batch.
+        batch.limit(0).write.format("jdbc").options(url=url, dbtable=table, **options).mode("append").save()
+        stored = spark.read.format("jdbc").options(url=url, dbtable=table, **options).load()
+        first, last = F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))
+        stored = stored.where(F.col("stream_start").between(first, last)).select(*key_list)
+        new = batch.join(stored, key_list, "left_anti")
         new.write.format("jdbc").options(url=url, dbtable=table, **options).mode("append").save()
 
     return sink

@@ -140,14 +140,15 @@ def test_late_rows_match_a_replay_of_the_micro_batches(spark, sf001):
     batches = defaultdict(list)
     for part, off, ts, et in rows:
         batches[ts // 1_000_000].append((part, off, et))
-    newest, late = None, set()
+    before, newest, late = None, None, set()
     for b in sorted(batches):
-        mark = None if newest is None else newest - 30_000_000
+        # A batch is filtered with the watermark that the batch before it ran with.
+        mark = None if before is None else before - 30_000_000
         for part, off, et in batches[b]:
             end = (et // 300_000_000 + 1) * 300_000_000
             if mark is not None and end <= mark:
                 late.add((part, off))
         top = max(et for _, _, et in batches[b])
-        newest = top if newest is None else max(newest, top)
+        before, newest = newest, top if newest is None else max(newest, top)
     got = {(r.partition, r.offset) for r in alerting.late_rows_dropped(spark, sf001).collect()}
     assert got == late

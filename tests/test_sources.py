@@ -6,7 +6,10 @@ import os
 import tempfile
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from spikewatch.operators.baseline import build_baseline
@@ -57,8 +60,24 @@ def test_baseline_round_trip_and_no_overwrite(spark, log_dir):
 
 def test_publish_keeps_every_line_and_its_key(spark, log_dir):
     target = os.path.join(tempfile.mkdtemp(prefix="topic-"), "topic")
-    publish(to_messages(spark.read.text(f"{log_dir}/*/*.csv").selectExpr("value", "_metadata.file_path AS file_name")),
-            "parquet", path=target)
+    publish(to_messages(spark.read.text(f"{log_dir}/*/*.csv").selectExpr("value", "_metadata.file_path AS file_name"),
+                        "_metadata.file_block_start"), "parquet", path=target)
     got = Counter((r.key, r.value) for r in spark.read.parquet(target).collect())
     want = Counter((v.split(",")[0], v) for lines in FILES.values() for v in lines)
     assert got == want
+
+
+def test_publish_keeps_the_line_order_over_several_part_files(spark):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    sizes = [300, 5, 2000]
+    lines = [f"{'a' if i % 3 else 'b'},{i}" for i in range(sum(sizes))]  # made-up lines, numbered
+    at = 0
+    for part, size in enumerate(sizes):
+        table = pa.table({"value": lines[at : at + size], "file_name": ["logs/x.csv"] * size})
+        pq.write_table(table, f"{folder}/part-{part:05d}.parquet", row_group_size=100)
+        at += size
+    publish(to_messages(spark.read.parquet(folder)), "parquet", path=f"{folder}-topic")
+    got = spark.read.parquet(f"{folder}-topic").select("key", F.monotonically_increasing_id().alias("n"), "value").collect()
+    for key in ("a", "b"):
+        numbers = [int(r.value.split(",")[1]) for r in sorted(got, key=lambda r: r.n) if r.key == key]
+        assert numbers == sorted(numbers) and numbers
