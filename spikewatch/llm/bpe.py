@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spikewatch.llm.common import Memo, chunks, map_batches
+from spikewatch.llm.common import Memo, PlainWords, chunks, map_batches
 
 class MergeTable:
     """Vocabulary, merge ranks and text rules of one tokenizer file.
@@ -59,7 +59,7 @@ class MergeTable:
         self.drops_blanks = self.splitter is not None and not self.splitter.pre_tokenize_str(" ")
         by_id = {i: s for s, i in [*self.vocab.items(), *self.special.items()]}
         self.strings = pa.array([by_id.get(i, "") for i in range(max(by_id, default=-1) + 1)], pa.string())
-        self._learn_plain_words()
+        self.plain = PlainWords(self._pieces)
         self.pieces = Memo(lambda piece: array("i", self.merge(piece)).tobytes())
         self.chunks = Memo(self._encode_chunk)
 
@@ -100,31 +100,9 @@ class MergeTable:
             text = self.normalizer.normalize_str(text)
         return [text] if self.splitter is None else [p for p, _ in self.splitter.pre_tokenize_str(text)]
 
-    def _learn_plain_words(self) -> None:
-        """What the rules make of Latin letters and of one mark after a word.
-
-        Most chunks are such words; their pieces follow without running
-        the rules again.
-        """
-        self.letters: dict[int, str] = {}
-        for char in filter(str.isalpha, map(chr, range(0x250))):
-            made = self._pieces(char * 2)
-            half = made[0][: len(made[0]) // 2] if len(made) == 1 else ""
-            if half and half * 2 == made[0]:
-                self.letters[ord(char)] = half
-        self.marks = {"": []}
-        for mark in ".,;:!?)":
-            made = self._pieces("a" + mark)
-            if len(made) == 2 and made[0] == "a":
-                self.marks[mark] = made[1:]
-        self.plain = re.compile("[" + "".join(map(chr, self.letters)) + "]+" if self.letters else r"(?!)")
-
     def _encode_chunk(self, text: str) -> bytes:
-        word = self.plain.match(text)
-        if word and text[word.end() :] in self.marks:
-            pieces = [word[0].translate(self.letters), *self.marks[text[word.end() :]]]
-        else:
-            pieces = self._pieces(text)
+        word, mark = self.plain.split(text)
+        pieces = self._pieces(text) if word is None else [word, *self.plain.marks[mark]]
         return b"".join(map(self.pieces.__getitem__, pieces))
 
     def _encode_plain(self, text: str) -> bytes:

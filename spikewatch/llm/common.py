@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -81,3 +82,33 @@ class Memo(dict):
 def chunks(text: str) -> list[str]:
     """The text between blanks and line feeds, empty strings included."""
     return text.replace("\n", " ").split(" ")
+
+
+class PlainWords:
+    """Latin words with at most one mark after them, as the text rules of a tokenizer leave them.
+
+    ``pieces`` cuts a text into pieces by those rules.  They are tried on
+    every letter and mark once; most chunks of a text are such words, and
+    their pieces follow without running the rules again.
+    """
+
+    def __init__(self, pieces: Callable[[str], list[str]]) -> None:
+        self.letters: dict[int, str] = {}
+        for char in filter(str.isalpha, map(chr, range(0x250))):
+            made = pieces(char * 2)
+            half = made[0][: len(made[0]) // 2] if len(made) == 1 else ""
+            if half and half * 2 == made[0]:
+                self.letters[ord(char)] = half
+        self.marks: dict[str, list[str]] = {"": []}
+        for mark in ".,;:!?)":
+            made = pieces("a" + mark)
+            if len(made) == 2 and made[0] == "a":
+                self.marks[mark] = made[1:]
+        self.pattern = re.compile("[" + "".join(map(chr, self.letters)) + "]+" if self.letters else r"(?!)")
+
+    def split(self, chunk: str) -> tuple[str | None, str]:
+        """The piece of the word and its mark; None for any other chunk."""
+        word = self.pattern.match(chunk)
+        if word and (mark := chunk[word.end() :]) in self.marks:
+            return word[0].translate(self.letters), mark
+        return None, ""

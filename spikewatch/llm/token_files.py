@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spikewatch.llm.common import open_store, shared_file_folder, stored
+from spikewatch.llm.common import PlainWords, chunks, open_store, shared_file_folder, stored
 
 MAGIC = b"PFOR1\n"
 BLOCK = 4096
@@ -127,7 +127,8 @@ class LibraryEncoder:
 
     Where the tokenizer drops white space, its tokens never span a blank;
     each distinct chunk between blanks is then encoded once and kept in a
-    bounded cache.
+    bounded cache.  If its tokens also tell where a word ends, new words are
+    encoded together as one text, which is faster than one by one.
     """
 
     def __init__(self, path: str) -> None:
@@ -138,25 +139,49 @@ class LibraryEncoder:
         special = [t.content for t in self.rules.get_added_tokens_decoder().values()]
         self.by_chunk = splitter is not None and not splitter.pre_tokenize_str(" ") and not any(" " in t for t in special)
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        suffix = json.loads(self.rules.to_str())["model"].get("end_of_word_suffix")
+        self.plain = PlainWords(self._pieces if self.by_chunk and suffix else lambda text: [])
+        vocab = self.rules.get_vocab()
+        self.word_end = np.zeros(max(vocab.values(), default=0) + 1, bool)
+        self.word_end[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
+        self.marks = dict(zip(self.plain.marks, self._encode(list(self.plain.marks)), strict=True))
+
+    def _pieces(self, text: str) -> list[str]:
+        normal = self.rules.normalizer
+        text = normal.normalize_str(text) if normal is not None else text
+        return [piece for piece, _ in self.rules.pre_tokenizer.pre_tokenize_str(text)]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         made = self.rules.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in made]
 
+    def _learn(self, chunks_: list[str]) -> None:
+        """Encode chunks that are not known yet."""
+        parts = {c: self.plain.split(c) for c in chunks_}
+        new = {word: c for c, (word, _) in parts.items() if word is not None and word not in self.words}
+        if new:
+            texts = [c[: len(c) - len(parts[c][1])] for c in new.values()]
+            (ids,) = self._encode([" ".join(texts)])
+            ends = 4 * (np.flatnonzero(self.word_end[np.frombuffer(ids, "<u4")]) + 1)
+            starts = [0, *ends[:-1].tolist()]
+            self.words.update(zip(new, (ids[a:b] for a, b in zip(starts, ends.tolist(), strict=True)), strict=True))
+        odd = [c for c, (word, _) in parts.items() if word is None]
+        self.known.update(zip(odd, self._encode(odd), strict=True))
+        self.known.update((c, self.words[word] + self.marks[mark]) for c, (word, mark) in parts.items() if word is not None)
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         texts = [x or "" for x in texts]
         if not self.by_chunk:
             return [np.frombuffer(x, "<u4") for x in self._encode(texts)]
-        out = []
-        for text in texts:
-            chunks = text.replace("\n", " ").split(" ")
-            new = list(set(chunks).difference(self.known))
-            if len(self.known) + len(new) > CACHE_ENTRIES:
-                self.known.clear()
-                new = list(set(chunks))
-            self.known.update(zip(new, self._encode(new), strict=True))
-            out.append(np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "<u4"))
-        return out
+        cut = list(map(chunks, texts))
+        new = set().union(*cut).difference(self.known)
+        if max(len(self.known), len(self.words)) + len(new) > CACHE_ENTRIES:
+            self.known.clear()
+            self.words.clear()
+            new = set().union(*cut)
+        self._learn(list(new))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, c)), "<u4") for c in cut]
 
 
 @lru_cache(maxsize=2)
