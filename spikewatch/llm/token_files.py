@@ -251,6 +251,6 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                     names=["key", "start", "n_tokens", "ids_crc32"],
                 )
 
-    # Dealt by path, so that each task reads its own files.
-    paths = manifest.select("path", "start").repartition("path")
+    # A task for each file; without the number Spark would put these few rows into one task.
+    paths = manifest.select("path", "start").repartition(max(1, manifest.count()), "path")
     return paths.mapInArrow(read, "key long, start long, n_tokens long, ids_crc32 long")

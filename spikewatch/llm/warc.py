@@ -176,5 +176,6 @@ def read_archives(manifest: DataFrame, payloads: bool = True) -> DataFrame:
                     yield made(part)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    found = manifest.select("path").repartition("path").mapInArrow(read, schema)
+    # A task for each archive; without the number Spark would put these few rows into one task.
+    found = manifest.select("path").repartition(max(1, manifest.count()), "path").mapInArrow(read, schema)
     return found if payloads else found.drop("payload")
