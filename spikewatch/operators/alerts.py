@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spikewatch.operators.baseline import SLOT_KEY
+from spikewatch.operators.baseline import SLOT_KEY, day_type
 from spikewatch.operators.parse import attributed
 from spikewatch.operators.windows import window_counts, with_slot
 
@@ -96,16 +96,8 @@ def detect_spikes(
     baseline: DataFrame,
     window: int = 300,
     factor: float = 4,
-    delay: int | None = None,
 ) -> DataFrame:
-    """Alerts of a DataFrame of live requests against a baseline.
-
-    Batch or stream: with ``delay`` set, an event-time watermark is applied
-    first, so a streaming run emits each window once, when it closes.
-    Without it (a backfill) every window is counted whatever its lateness.
-    """
-    if delay is not None:
-        requests = with_lateness(requests, delay)
+    """Alerts of a table of live requests against a baseline; every window counts, whatever its lateness."""
     return spikes(with_threshold(match_baseline(live_counts(requests, window), baseline), factor))
 
 
@@ -148,6 +140,74 @@ def threshold_sweep(counts: DataFrame, baseline: DataFrame, factors: Sequence[in
     )
 
 
+def client_counts(requests: DataFrame, window: int = 300) -> DataFrame:
+    """Live requests per window, company, client and filing, and how many of them carry the crawler flag."""
+    start = F.window("event_time", f"{window} seconds").alias("w")
+    counts = attributed(requests).groupBy(start, "cik", "ip", "accession").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("crawler") == 1).alias("crawlers")
+    )
+    return counts.select(F.col("w.start").alias("stream_start"), F.col("w.end").alias("stream_end"), "cik", "ip", "accession", "n", "crawlers")
+
+
+def alert_sources(alerts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Who is behind each alert, from the :func:`client_counts` of the same requests.
+
+    Clients and filings are counted in one aggregation, as two kinds of
+    values of the same rows.  An alert is ``broad`` if it would stand
+    without its busiest client.  Of equals, the smallest text is on top.
+    """
+    alert = alerts.select("stream_start", "cik", "stream_count", "big_cnt")
+    behind = clients.drop("stream_end").join(alert, ["stream_start", "cik"])
+    kinds = F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("name")) for c in ("ip", "accession")])
+    counts = behind.select(*alert.columns, F.inline(kinds), "n", "crawlers")
+    counts = counts.groupBy(*alert.columns, "kind", "name").agg(F.sum("n").alias("n"), F.sum("crawlers").alias("crawlers"))
+    is_client, top = F.col("kind") == "ip", F.struct(-F.col("n"), "name")
+    per_alert = counts.groupBy(*alert.columns).agg(
+        F.count(F.when(is_client, F.col("name"))).alias("clients"),
+        F.min(F.when(is_client, top)).alias("client"),
+        F.sum(F.when(is_client, F.col("crawlers"))).alias("crawler_count"),
+        F.min(F.when(~is_client & F.col("name").isNotNull(), top)).alias("filing"),
+    )
+    top_count = -F.col("client.col1")
+    return per_alert.select(
+        *alert.columns,
+        "clients",
+        F.col("client.name").alias("top_ip"),
+        top_count.alias("top_count"),
+        (top_count / F.col("stream_count")).alias("top_share"),
+        "crawler_count",
+        F.col("filing.name").alias("top_accession"),
+        (F.col("stream_count") - top_count > F.col("big_cnt")).alias("broad"),
+    )
+
+
+def compare_baselines(counts: DataFrame, usual: DataFrame, by_day_type: DataFrame, factor: float = 4) -> DataFrame:
+    """How well each baseline foretells the live windows, and how many alerts it would raise.
+
+    ``usual`` has a column for each baseline of a slot (``mean``,
+    ``zero_filled``, ``ewma``), ``by_day_type`` the one kept apart for
+    weekdays and weekends.  The error only covers windows
+    for which all baselines have a value.  There is always one row for each
+    baseline: the counts come from one aggregate over all windows.
+    """
+    matched = counts.withColumn("day_type", day_type("stream_start")).join(usual, list(SLOT_KEY), "left")
+    matched = matched.join(by_day_type, ["day_type", *SLOT_KEY], "left")
+    columns = {"mean": "mean", "day_type": "by_day_type", "zero_filled": "zero_filled", "ewma": "ewma"}
+    complete = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in columns.values()))
+    count = F.col("stream_count")
+    totals = matched.agg(*[
+        F.struct(
+            F.lit(name).alias("baseline"),
+            F.count(c).alias("windows"),
+            F.avg(F.when(complete, F.abs(count - F.col(c)))).alias("mean_abs_error"),
+            # The margin keeps rounding in the means from deciding on an alert.
+            F.count_if(count - F.lit(float(factor)) * F.col(c) > 1e-6).alias("alerts"),
+        ).alias(c)
+        for name, c in columns.items()
+    ])
+    return totals.select(F.inline(F.array(*columns.values())))
+
+
 def episodes(alerts: DataFrame) -> DataFrame:
     """Merge touching alert windows of a company into spike episodes.
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spikewatch.sources.store import stored
+
 
 def robot_signals(requests: DataFrame) -> DataFrame:
     """Per client address: request count and how often each robot flag is set."""
@@ -56,7 +58,7 @@ def sessions(requests: DataFrame, gap: int = 1800) -> DataFrame:
     never ordered one by one per client.  Instead:
 
     1. Requests are aggregated per client, ``gap``-second bucket and company
-       (a map-side combinable aggregate).  No two requests inside one bucket
+       (a map-side combinable aggregate) into a table on shared storage.  No two requests inside one bucket
        are more than ``gap`` apart, so a bucket never splits a session.
     2. Bucket summaries (first time, last time) are ordered per client; a
        bucket opens a new session when its first request comes more than
@@ -71,6 +73,7 @@ def sessions(requests: DataFrame, gap: int = 1800) -> DataFrame:
         .groupBy("ip", F.floor(F.unix_seconds("event_time") / gap).alias("bucket"), "cik")
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n"))
     )
+    per_company = stored(per_company, "client-buckets")
     buckets = per_company.groupBy("ip", "bucket").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     by_ip = Window.partitionBy("ip").orderBy("bucket")
     gap_before = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(by_ip))

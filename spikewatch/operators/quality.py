@@ -96,19 +96,20 @@ def quarantine_reason() -> F.Column:
     )
 
 
-def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Usable requests, and the lines that cannot be timed or attributed.
+def with_quarantine(lines: DataFrame) -> DataFrame:
+    """Parsed requests with the ``side`` they belong to: ``clean`` or ``quarantine``.
 
-    Returns ``(clean, quarantine)``: clean requests have both an event time
-    and a company id; quarantined rows keep ``file_name`` and ``value`` with
-    a ``reason``.  Header lines go to neither side.
+    Lines that cannot be timed or attributed go to the quarantine and have a
+    ``reason``; only they keep ``file_name`` and ``value``.  Header lines
+    are left out.
     """
-    parsed = parse_logs(lines, keep=("file_name", "value"))
-    clean = parsed.where(F.col("event_time").isNotNull() & F.col("cik").isNotNull()).drop("file_name", "value")
-    quarantine = parsed.select("file_name", "value", quarantine_reason().alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
-    return clean, quarantine
+    parsed = parse_logs(lines, keep=("file_name", "value")).withColumn("reason", quarantine_reason())
+    bad = F.col("reason").isNotNull()
+    return parsed.withColumns({
+        "side": F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean")),
+        "file_name": F.when(bad, F.col("file_name")),
+        "value": F.when(bad, F.col("value")),
+    })
 
 
 def message_validation(requests_and_headers: DataFrame, delay: int = 30) -> DataFrame:

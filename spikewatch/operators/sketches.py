@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.sources.store import stored
+
 # Relative rank error of the quantile sketches is 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
@@ -12,6 +14,9 @@ QUANTILE_ACCURACY = 10000
 # estimate is within 5% for practically every group.
 DISTINCT_RSD = 0.01
 
+# The same precision for a sketch that starts small and grows with its group, as log2 of its largest size.
+DISTINCT_LOG_SIZE = 13
+
 
 def heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFrame:
     """Companies that take at least ``share`` of all requests.
@@ -22,7 +27,7 @@ def heavy_hitters(requests: DataFrame, share: float = 0.01) -> DataFrame:
     NULL ids included.
     """
     counts = requests.groupBy("cik").agg(F.count(F.lit(1)).alias("requests_estimate"))
-    # The total is summed from the grouped counts, whose shuffle the subquery reuses.
+    counts = stored(counts, "company-counts")
     total = counts.select(F.sum("requests_estimate")).scalar()
     return (
         counts.where(F.col("cik").isNotNull())
@@ -55,11 +60,15 @@ def lag_quantiles(requests: DataFrame) -> DataFrame:
 
 
 def approx_clients_per_day(both: DataFrame) -> DataFrame:
-    """Approximate distinct clients per company and UTC day (HyperLogLog++)."""
+    """Approximate distinct clients per company and UTC day.
+
+    Most companies have few clients a day, so the sketches start as short
+    lists and only grow with their group.
+    """
     return (
         both.where(F.col("event_time").isNotNull() & F.col("cik").isNotNull() & F.col("ip").isNotNull())
         .groupBy(F.to_date("event_time").alias("day"), "cik")
-        .agg(F.approx_count_distinct("ip", DISTINCT_RSD).alias("ips_estimate"), F.count(F.lit(1)).alias("requests"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ip", DISTINCT_LOG_SIZE)).alias("ips_estimate"), F.count(F.lit(1)).alias("requests"))
     )
 
 

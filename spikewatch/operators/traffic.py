@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spikewatch.operators.baseline import day_type
+from spikewatch.operators.parse import attributed
+from spikewatch.sources.store import stored
 
 
 def top_per_group(df: DataFrame, group: str, order: list[F.Column], k: int) -> DataFrame:
@@ -50,18 +52,18 @@ def hourly_profile(requests: DataFrame) -> DataFrame:
     """Requests by day type and hour, with the mean per day of that type.
 
     Requests are first counted per date and hour (a table of at most 24 rows
-    per date); the profile and the number of dates per day type are derived
-    from that small table.
+    per date).  The first hour of each date stands for the date, so the
+    dates of a day type are a sum over the profile.
     """
     per_hour = (
         requests.where(F.col("event_time").isNotNull())
         .groupBy(F.to_date("event_time").alias("day"), F.hour("event_time").alias("hour"))
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("day_type", day_type("day"))
+        .withColumn("opens_day", F.row_number().over(Window.partitionBy("day").orderBy("hour")) == 1)
     )
-    days = per_hour.groupBy("day_type").agg(F.count_distinct("day").alias("days"))
-    profile = per_hour.groupBy("day_type", "hour").agg(F.sum("n").alias("requests"))
-    return profile.join(days, "day_type").select(
+    profile = per_hour.groupBy("day_type", "hour").agg(F.sum("n").alias("requests"), F.count_if("opens_day").alias("opened"))
+    return profile.withColumn("days", F.sum("opened").over(Window.partitionBy("day_type"))).select(
         "day_type",
         F.col("hour").cast("int"),
         F.col("requests").cast("long"),
@@ -113,7 +115,7 @@ def missing_documents(requests: DataFrame, k: int = 100) -> DataFrame:
 def extension_mix(requests: DataFrame) -> DataFrame:
     """Requests per file-extension field, with the share of all requests."""
     counts = requests.groupBy("extention").agg(F.count(F.lit(1)).alias("requests"))
-    # The total is summed from the grouped counts, whose shuffle the subquery reuses.
+    counts = stored(counts, "extension-counts")
     total = counts.select(F.sum("requests")).scalar()
     return counts.withColumn("share", F.col("requests") / total)
 
@@ -151,6 +153,34 @@ def listed_daily_traffic(both: DataFrame, tickers: DataFrame) -> DataFrame:
     return daily.join(listed, "cik").select("day", "cik", "ticker", "name", "requests")
 
 
+def co_read(requests: DataFrame, k: int = 10, most: int = 50) -> DataFrame:
+    """The ``k`` companies that most readers of a company looked up on the same day.
+
+    A reader is a client on one UTC day.  Readers of more than ``most``
+    companies are taken for robots and left out, which also bounds the pairs
+    that a reader adds.  A pair is counted once, smaller id first, and the
+    pair of a company with itself counts its readers.
+    """
+    readers = (
+        attributed(requests)
+        .groupBy(F.to_date("event_time").alias("day"), "ip")
+        .agg(F.sort_array(F.collect_set("cik")).alias("ciks"))
+        .where(F.size("ciks") <= most)
+    )
+    one = readers.select("ciks", F.posexplode("ciks").alias("at", "cik"))
+    pairs = one.select("cik", F.explode(F.slice("ciks", F.col("at") + 1, most)).alias("peer_cik"))
+    counts = pairs.groupBy("cik", "peer_cik").agg(F.count(F.lit(1)).alias("common"))
+    there, back = F.struct("cik", "peer_cik"), F.struct(F.col("peer_cik").alias("cik"), F.col("cik").alias("peer_cik"))
+    own = F.col("peer_cik") == F.col("cik")
+    both = counts.select(F.inline(F.when(own, F.array(there)).otherwise(F.array(there, back))), "common")
+    # The company itself comes first and brings the number of its readers.
+    ranked = top_per_group(both, "cik", [own.desc(), F.col("common").desc(), F.col("peer_cik").asc()], k + 1)
+    n_readers = F.first("common").over(Window.partitionBy("cik").orderBy("rank"))
+    return ranked.withColumn("share", F.col("common") / n_readers).where("rank > 1").select(
+        "cik", (F.col("rank") - 1).alias("rank"), "peer_cik", "common", "share"
+    )
+
+
 def new_companies(live: DataFrame, history: DataFrame) -> DataFrame:
     """Companies requested live that never appear in the history."""
     seen = history.where(F.col("cik").isNotNull()).select("cik").distinct()

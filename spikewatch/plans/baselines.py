@@ -57,7 +57,7 @@ FROM history_counts GROUP BY ALL"""
 
 def zero_filled_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Mean requests per slot over all history days, quiet days counting zero."""
-    counts = window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
+    counts = common.history_counts(spark, folder)
     # Windows never cross midnight, so the history dates are the dates of the window starts.
     days = counts.select(F.count_distinct(F.to_date("start"))).scalar()
     return base.zero_filled_baseline(counts, days)
@@ -97,7 +97,7 @@ WHERE c.cnt > b.avg_cnt * 4"""
 
 def ewma_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Exponentially weighted mean of each slot's daily counts, newest days weighing most."""
-    counts = window_counts(common.history(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
+    counts = common.history_counts(spark, folder)
     last_day = counts.select(F.max(F.to_date("start"))).scalar()
     return base.ewma_baseline(counts, last_day)
 

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.config import DEFAULTS, Settings, use_utc
 from spikewatch.operators.alerts import detect_spikes
+from spikewatch.operators.alerts import live_counts as count_live
 from spikewatch.operators.baseline import build_baseline
 from spikewatch.operators.parse import REQUEST_COLUMNS, parse_logs, parse_messages
 from spikewatch.operators.traffic import tagged
+from spikewatch.operators.windows import window_counts
 from spikewatch.sources import tables
+from spikewatch.sources.store import stored
 
 # Columns both phases share, for jobs that read history and live traffic together.
 SHARED_COLUMNS = ["ip", "event_time", "cik", "accession", "code", "size", "crawler"]
@@ -56,5 +59,21 @@ def batch_alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     return detect_spikes(requests, baseline(spark, folder, settings), settings.window, settings.factor)
 
 
+def live_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per company and live window, with the slot of each window."""
+    return count_live(live(spark, folder, columns=("event_time", "cik")), DEFAULTS.window)
+
+
+def stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts of :func:`batch_alerts` as a table, for jobs that read them more than once."""
+    return stored(batch_alerts(spark, folder), "alerts")
+
+
+def history_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Window counts of the history as a table, for jobs that read them more than once."""
+    requests = history(spark, folder, columns=("event_time", "cik"))
+    return stored(window_counts(requests, DEFAULTS.window), "history-counts")
+
+
 def tickers(spark: SparkSession, folder: str) -> DataFrame:
     return tables.cik_tickers(spark, folder)

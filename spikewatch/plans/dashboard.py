@@ -40,7 +40,7 @@ SELECT * FROM (
 
 def latest_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts of the most recent alert window."""
-    return rp.latest(common.batch_alerts(spark, folder), "window")
+    return rp.latest(common.stored_alerts(spark, folder), "window")
 
 
 LATEST_ALERTS_SQL = _ALERT_CTES + f"""
@@ -48,7 +48,7 @@ SELECT {_ALERT_LIST} FROM alerts WHERE stream_end = (SELECT max(stream_end) FROM
 
 
 def _board(spark: SparkSession, folder: str, latest_by: str) -> DataFrame:
-    return rp.leaderboard(common.batch_alerts(spark, folder), common.tickers(spark, folder), DEFAULTS.k, latest_by)
+    return rp.leaderboard(common.stored_alerts(spark, folder), common.tickers(spark, folder), DEFAULTS.k, latest_by)
 
 
 def alert_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

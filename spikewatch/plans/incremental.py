@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
@@ -10,6 +12,7 @@ from spikewatch.operators.baseline import SLOT_KEY
 from spikewatch.operators.windows import with_slot
 from spikewatch.sources.store import read_if_exists
 
+SUMS_SCHEMA = "start_time string, end_time string, cik int, total long, windows long"
 LEDGER_SCHEMA = StructType([StructField("day", DateType()), StructField("version", IntegerType())])
 
 
@@ -27,19 +30,13 @@ class BaselineState:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _ledger(self) -> DataFrame | None:
-        return read_if_exists(self.spark, f"{self.root}/days", LEDGER_SCHEMA)
-
-    def version(self) -> int:
-        ledger = self._ledger()
-        if ledger is None:
-            return 0
-        top = ledger.agg(F.max("version")).first()[0]
-        return int(top or 0)
+    def _ledger(self) -> dict[date, int]:
+        """Merged days, each with the version that first included it."""
+        ledger = read_if_exists(self.spark, f"{self.root}/days", LEDGER_SCHEMA)
+        return {} if ledger is None else dict(ledger.collect())
 
-    def state(self) -> DataFrame | None:
-        v = self.version()
-        return None if v == 0 else self.spark.read.parquet(f"{self.root}/state/v{v}")
+    def _sums(self, version: int) -> DataFrame:
+        return self.spark.read.schema(SUMS_SCHEMA).parquet(f"{self.root}/state/v{version}")
 
     def merge(self, day_counts: DataFrame) -> bool:
         """Merge window counts (with a ``day`` column) of days not merged yet.
@@ -48,31 +45,29 @@ class BaselineState:
         case nothing is written.
         """
         ledger = self._ledger()
-        new = day_counts if ledger is None else day_counts.join(ledger.select("day"), "day", "left_anti")
-        days = [r.day for r in new.select("day").distinct().collect()]
+        days = [r.day for r in day_counts.select("day").distinct().collect() if r.day not in ledger]
         if not days:
             return False
-        sums = with_slot(new).groupBy(*SLOT_KEY).agg(
+        version = max(ledger.values(), default=0)
+        sums = with_slot(day_counts.where(F.col("day").isin(days))).groupBy(*SLOT_KEY).agg(
             F.sum("cnt").alias("total"), F.count(F.lit(1)).alias("windows")
         )
-        current = self.state()
-        if current is not None:
-            sums = current.unionByName(sums).groupBy(*SLOT_KEY).agg(
+        if version:
+            sums = self._sums(version).unionByName(sums).groupBy(*SLOT_KEY).agg(
                 F.sum("total").alias("total"), F.sum("windows").alias("windows")
             )
-        version = self.version() + 1
+        version += 1
         sums.write.mode("overwrite").parquet(f"{self.root}/state/v{version}")
-        self.spark.createDataFrame([(d, version) for d in days], LEDGER_SCHEMA).write.mode("append").parquet(
-            f"{self.root}/days"
-        )
+        merged = self.spark.createDataFrame([(d, version) for d in days], LEDGER_SCHEMA)
+        merged.coalesce(1).write.mode("append").parquet(f"{self.root}/days")
         return True
 
     def baseline(self) -> DataFrame:
         """The current baseline: totals, window counts and their mean."""
-        current = self.state()
-        if current is None:
+        version = max(self._ledger().values(), default=0)
+        if not version:
             raise RuntimeError("no day has been merged yet")
-        return current.select(
+        return self._sums(version).select(
             *SLOT_KEY,
             F.col("total").cast("long"),
             F.col("windows").cast("long"),

@@ -73,16 +73,16 @@ FROM lines l LEFT JOIN req r USING (file_name)"""
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean requests and the quarantine of unusable lines; return the quarantine.
 
-    Clean requests go to ``clean`` and rejected lines, with their reason, to
-    ``quarantine`` under a new folder.  Each side is written by its own scan
-    of the input, so nothing has to be cached between them.
+    The input is parsed and written once, to a table partitioned by ``side``:
+    ``clean`` requests, and ``quarantine`` for rejected lines with their
+    reason.
     """
     use_utc(spark)
-    root = fresh_path(spark, "quarantine")
-    clean, quarantine = qa.split_quarantine(tables.log_lines(spark, folder))
-    clean.write.parquet(f"{root}/clean")
-    quarantine.write.parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    path = fresh_path(spark, "requests")
+    requests = qa.with_quarantine(tables.log_lines(spark, folder))
+    requests.write.partitionBy("side").parquet(path)
+    found = spark.read.schema(requests.schema).parquet(path)
+    return found.where("side = 'quarantine'").select("file_name", "value", "reason")
 
 
 QUARANTINE_BAD_LINES_SQL = _H + """

@@ -19,7 +19,7 @@ from spikewatch.sources import tables
 from spikewatch.sources.logs import stream_messages
 from spikewatch.sources.store import read_if_exists
 from spikewatch.streaming.live import client_sessions, closed_window_counts, distinct_clients, requests_per_minute
-from spikewatch.streaming.runner import BatchSink, run_available
+from spikewatch.streaming.runner import BatchSink, run_available, time_range
 
 
 def _run(spark: SparkSession, folder: str, name: str, build, sink=None, schema: str | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def ranked_windows(table: str, k: int = 5) -> BatchSink:
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            low, high = batch.agg(F.min("start"), F.max("start")).first()
+            low, high = time_range(batch, "start")
             if low is None:
                 return
             ranked = top_per_group(batch, "start", [F.col("cnt").desc(), F.col("cik").asc()], k).select(
@@ -83,7 +83,7 @@ def ranked_windows(table: str, k: int = 5) -> BatchSink:
             )
             stored = read_if_exists(batch.sparkSession, table)
             if stored is not None:
-                done = stored.where(F.col("start").between(low, high)).select("start").distinct()
+                done = stored.where(F.unix_micros("start").between(low, high)).select("start").distinct()
                 ranked = ranked.join(done, "start", "left_anti")
             ranked.write.mode("append").parquet(table)
         finally:

@@ -165,3 +165,22 @@ def sample_requests(spark: SparkSession, folder: str) -> DataFrame:
     lines = sk.bernoulli_sample(tables.log_lines(spark, folder), 0.01, seed=42)
     use_utc(spark)
     return parse_logs(lines, columns=columns)
+
+
+def co_read_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's ten closest peers: those that the same clients look up on the same day."""
+    return tr.co_read(common.history(spark, folder, columns=("ip", "event_time", "cik")))
+
+
+CO_READ_COMPANIES_SQL = with_ctes(HISTORY) + """
+, seen AS (
+    SELECT DISTINCT CAST(event_time AS DATE) AS day, ip, cik FROM history WHERE event_time IS NOT NULL AND cik IS NOT NULL
+), readers AS (
+    SELECT * FROM seen SEMI JOIN (SELECT day, ip FROM seen GROUP BY ALL HAVING count(*) <= 50) USING (day, ip)
+), pairs AS (
+    SELECT a.cik, b.cik AS peer_cik, count(*) AS common
+    FROM readers a JOIN readers b ON a.day = b.day AND a.ip = b.ip AND a.cik <> b.cik GROUP BY ALL
+)
+SELECT cik, CAST(row_number() OVER (PARTITION BY cik ORDER BY common DESC, peer_cik) AS INTEGER) AS rank, peer_cik, common,
+       common / (SELECT count(*) FROM readers r WHERE r.cik = pairs.cik) AS share
+FROM pairs QUALIFY rank <= 10"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from spikewatch.config import fresh_path
+
 BASELINE_SCHEMA = StructType(
     [
         StructField("start_time", StringType()),
@@ -16,13 +18,28 @@ BASELINE_SCHEMA = StructType(
 )
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Later steps then read the table instead of computing it again, also
+    after an executor is lost.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_baseline(baseline: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the baseline as unpartitioned Parquet; by default fail if it exists.
+    """Write the baseline as Parquet sorted by slot; by default fail if it exists.
+
+    The live job looks up a few slots at a time, and the order lets it skip
+    the rest of the table.
 
     A baseline is rebuilt whole and published to a new location, so a
     running stream keeps reading the version it started with.
     """
-    baseline.write.mode(mode).parquet(path)
+    baseline.sort("start_time", "cik").write.mode(mode).parquet(path)
 
 
 def read_baseline(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.config import DEFAULTS, Settings
 from spikewatch.functions.fields import decoded, event_time, field, is_header, split_line
-from spikewatch.operators.alerts import detect_spikes, with_lateness
+from spikewatch.operators.alerts import live_counts, match_baseline, spikes, with_lateness, with_threshold
 from spikewatch.operators.parse import dated, parse_messages
 from spikewatch.operators.sketches import DISTINCT_RSD
 from spikewatch.operators.windows import window_counts
@@ -21,10 +21,31 @@ from spikewatch.sources.store import read_if_exists
 from spikewatch.streaming.runner import BatchSink
 
 
-def alert_stream(records: DataFrame, baseline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Alerts of closed live windows: watermark, windowed count, baseline join, threshold."""
-    requests = parse_messages(records, columns=("event_time", "cik"))
-    return detect_spikes(requests, baseline, settings.window, settings.factor, delay=settings.delay)
+def closed_slot_counts(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per-company counts of closed live windows with their slot of the day, ready for :func:`alert_sink`."""
+    requests = with_lateness(parse_messages(records, columns=("event_time", "cik")), settings.delay)
+    return live_counts(requests, settings.window)
+
+
+def alert_sink(baseline: DataFrame, store: BatchSink, factor: float = DEFAULTS.factor) -> BatchSink:
+    """A ``foreachBatch`` sink that compares closed windows with the baseline and stores the alerts.
+
+    Most micro-batches close no window; they never touch the baseline.  The
+    others read only the slots that they close (a day has few slots), which
+    are next to each other in the stored baseline.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            slots = [row.start_time for row in batch.select("start_time").distinct().collect()]
+            if slots:
+                usual = baseline.where(F.col("start_time").isin(slots))
+                store(spikes(with_threshold(match_baseline(batch, usual), factor)), batch_id)
+        finally:
+            batch.unpersist()
+
+    return sink
 
 
 def closed_window_counts(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

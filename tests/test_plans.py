@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
-from spikewatch.plans import alerting, clients, dashboard, traffic
+import pytest
+
+from spikewatch.plans import alerting, baselines, clients, dashboard, traffic
 
 
 def plan(df) -> str:
@@ -37,3 +39,32 @@ def test_sessions_order_bucket_summaries_not_requests(spark, sf0001):
     assert "Window [" in text
     window_part = text.split("Window [", 1)[1]
     assert "HashAggregate" in window_part
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        dashboard.latest_alerts,
+        dashboard.alert_leaderboard,
+        dashboard.alert_leaderboard_by_slot,
+        dashboard.leaderboard_chart_series,
+        clients.ip_sessions,
+        baselines.zero_filled_baseline,
+        baselines.ewma_baseline,
+        traffic.hourly_traffic_profile,
+        traffic.approx_top_ciks,
+        traffic.extension_mix,
+        traffic.co_read_companies,
+        alerting.late_rows_dropped,
+        alerting.alert_sources,
+        alerting.baseline_comparison,
+    ],
+)
+def test_no_log_is_scanned_twice(spark, sf0001, job):
+    df = job(spark, sf0001)
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line]
+    assert scans
+    for table in ("log_lines.parquet", "log_messages.parquet"):
+        assert sum(table in line for line in scans) <= 1

@@ -9,8 +9,8 @@ import tempfile
 import pytest
 
 from spikewatch.sources.logs import MESSAGE_SCHEMA, stream_messages
-from spikewatch.sources.store import read_if_exists
-from spikewatch.streaming.live import closed_window_counts
+from spikewatch.sources.store import BASELINE_SCHEMA, read_baseline, read_if_exists, write_baseline
+from spikewatch.streaming.live import alert_sink, closed_slot_counts, closed_window_counts
 from spikewatch.streaming.runner import merge_by_key, run_available
 
 # Event times fed one file per step, and the window counts each step emits.
@@ -120,3 +120,26 @@ def test_first_delivery_sink_keeps_the_smallest_offset_across_batches(spark):
     sink(live_records(spark.createDataFrame(first_batch, MESSAGE_SCHEMA)), 0)
     got = sorted(r.offset for r in spark.read.parquet(table).collect())
     assert got == [3, 4, 9]
+
+
+def test_alert_job_resumes_without_lost_or_repeated_alerts(spark):
+    root = tempfile.mkdtemp(prefix="alert-restart-")
+    inbox, table, checkpoint = (os.path.join(root, p) for p in ("in", "alerts", "checkpoint"))
+    usual = [("10:00:00", "10:05:00", 1000001, 1.0), ("10:05:00", "10:10:00", 1000001, 1.0)]
+    write_baseline(spark.createDataFrame(usual, BASELINE_SCHEMA), os.path.join(root, "baseline"))
+    sink = alert_sink(read_baseline(spark, os.path.join(root, "baseline")), merge_by_key(table, ["stream_start", "stream_cik"], "stream_start"))
+    # Five requests are more than four times the usual one, three are not.
+    steps = [["10:00:10"] * 3, ["10:00:20"] * 2 + ["10:06:00"] * 3, ["10:20:00"]]
+    for step, clocks in enumerate(steps):
+        rows = [record(10 * step + i, c) for i, c in enumerate(clocks)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(inbox, f"step={step}"))
+        stream = stream_messages(spark, "parquet", path=inbox, recursiveFileLookup="true")
+        run_available(closed_slot_counts(stream), sink, checkpoint)
+    found = [(r.start_time, r.stream_count, r.big_cnt) for r in spark.read.parquet(table).collect()]
+    assert found == [("10:00:00", 5, 4.0)]
+
+
+def test_batch_without_closed_windows_leaves_the_baseline_alone(spark):
+    counts = closed_slot_counts(spark.createDataFrame([], MESSAGE_SCHEMA))
+    alert_sink(None, lambda batch, number: pytest.fail("nothing to store"))(counts, 0)
+
