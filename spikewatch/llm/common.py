@@ -35,18 +35,6 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | N
     return df.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Later steps then read the table instead of computing it again, also
-    after an executor is lost.
-    """
-    spark = df.sparkSession
-    path = fresh_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def shared_file_folder(spark: SparkSession, name: str) -> str:
     """A new folder on shared storage for files that tasks write themselves."""
     path = fresh_path(spark, name)

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.llm.common import WORD, Memo, chunks, stored
+from spikewatch.llm.common import WORD, Memo, chunks
+from spikewatch.sources.store import stored
 
 BUCKETS = 1 << 14
 WINDOW = 8

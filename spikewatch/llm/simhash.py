@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.llm.common import map_batches, stored
+from spikewatch.llm.common import map_batches
+from spikewatch.sources.store import stored
 
 SHINGLE = 4
 RADIUS = 4
@@ -133,7 +134,7 @@ def _near_links(distinct: DataFrame, radius: int, part_rows: int) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, bits = np.empty(0, np.int64), np.empty(0, np.uint64)
-        for batch in [*batches_and_end(batches)]:
+        for batch in batches_and_end(batches):
             if batch is not None:
                 group = np.concatenate([group, batch.column(0).to_numpy()])
                 bits = np.concatenate([bits, batch.column(1).to_numpy().view(np.uint64)])

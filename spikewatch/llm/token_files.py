@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spikewatch.llm.common import PlainWords, chunks, open_store, shared_file_folder, stored
+from spikewatch.llm.common import PlainWords, chunks, open_store, shared_file_folder
+from spikewatch.sources.store import stored
 
 MAGIC = b"PFOR1\n"
 BLOCK = 4096

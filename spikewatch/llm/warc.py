@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.llm.common import open_store, shared_file_folder, stored
+from spikewatch.llm.common import open_store, shared_file_folder
+from spikewatch.sources.store import stored
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ROWS = 2000
