@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm.token_files import library_encoder
+from spikewatch.llm.token_files import TEXTS, library_encoder
 
 KEYS = ["source", "lang", "tokenizer_version"]
 LEDGER = "source string, lang string, tokenizer_version string, documents long, tokens long, batch_id string, commit string"
@@ -29,8 +29,8 @@ def token_count(tokenizer: str, text: str = "text") -> Column:
     def count(texts: pa.Array) -> pa.Array:
         encoder = library_encoder(tokenizer)
         sizes: list[int] = []
-        for at in range(0, len(texts), 256):
-            sizes += map(len, encoder.encode(texts[at : at + 256].to_pylist()))
+        for at in range(0, len(texts), TEXTS):
+            sizes += map(len, encoder.encode(texts[at : at + TEXTS]))
         return pa.array(sizes, pa.int64())
 
     return count(F.col(text))

@@ -22,22 +22,26 @@ import json
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spikewatch.llm.common import PlainWords, chunks, open_store, shared_file_folder
+from spikewatch.llm.common import Memo, PlainWords, open_store, shared_file_folder
 from spikewatch.sources.store import stored
 
 MAGIC = b"PFOR1\n"
 BLOCK = 4096
 FIT = 0.95
 CACHE_ENTRIES = 600_000
+# Texts encoded together: the more, the fewer look-ups of words that they share.
+TEXTS = 2048
 
 
 def pack_block(ids: np.ndarray, fit: float = FIT) -> bytes:
@@ -128,25 +132,20 @@ class LibraryEncoder:
 
     Where the tokenizer drops white space, its tokens never span a blank;
     each distinct chunk between blanks is then encoded once and kept in a
-    bounded cache.  If its tokens also tell where a word ends, new words are
-    encoded together as one text, which is faster than one by one.
+    bounded cache.  Plain words skip the library's text rules, which take
+    longer than its merges.
     """
 
     def __init__(self, path: str) -> None:
         self.rules = Tokenizer.from_file(path)
         self.rules.no_truncation()
         self.rules.no_padding()
-        splitter = self.rules.pre_tokenizer
+        splitter, self.model = self.rules.pre_tokenizer, self.rules.model
         special = [t.content for t in self.rules.get_added_tokens_decoder().values()]
         self.by_chunk = splitter is not None and not splitter.pre_tokenize_str(" ") and not any(" " in t for t in special)
+        self.plain = PlainWords(self._pieces if self.by_chunk else lambda text: [])
         self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-        suffix = json.loads(self.rules.to_str())["model"].get("end_of_word_suffix")
-        self.plain = PlainWords(self._pieces if self.by_chunk and suffix else lambda text: [])
-        vocab = self.rules.get_vocab()
-        self.word_end = np.zeros(max(vocab.values(), default=0) + 1, bool)
-        self.word_end[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
-        self.marks = dict(zip(self.plain.marks, self._encode(list(self.plain.marks)), strict=True))
+        self.pieces = Memo(lambda piece: array("I", [t.id for t in self.model.tokenize(piece)]).tobytes(), CACHE_ENTRIES)
 
     def _pieces(self, text: str) -> list[str]:
         normal = self.rules.normalizer
@@ -155,34 +154,37 @@ class LibraryEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         made = self.rules.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in made]
+        return [array("I", e.ids).tobytes() for e in made]
 
-    def _learn(self, chunks_: list[str]) -> None:
+    def _learn(self, chunks: list[str]) -> None:
         """Encode chunks that are not known yet."""
-        parts = {c: self.plain.split(c) for c in chunks_}
-        new = {word: c for c, (word, _) in parts.items() if word is not None and word not in self.words}
-        if new:
-            texts = [c[: len(c) - len(parts[c][1])] for c in new.values()]
-            (ids,) = self._encode([" ".join(texts)])
-            ends = 4 * (np.flatnonzero(self.word_end[np.frombuffer(ids, "<u4")]) + 1)
-            starts = [0, *ends[:-1].tolist()]
-            self.words.update(zip(new, (ids[a:b] for a, b in zip(starts, ends.tolist(), strict=True)), strict=True))
-        odd = [c for c, (word, _) in parts.items() if word is None]
+        odd = []
+        for chunk in chunks:
+            word, mark = self.plain.split(chunk)
+            if word is None:
+                odd.append(chunk)
+            else:
+                self.known[chunk] = b"".join(map(self.pieces.__getitem__, [word, *self.plain.marks[mark]]))
         self.known.update(zip(odd, self._encode(odd), strict=True))
-        self.known.update((c, self.words[word] + self.marks[mark]) for c, (word, mark) in parts.items() if word is not None)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        texts = [x or "" for x in texts]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of every text; a null text has none."""
+        if not len(texts):
+            return []
+        texts = texts.fill_null("")
         if not self.by_chunk:
-            return [np.frombuffer(x, "<u4") for x in self._encode(texts)]
-        cut = list(map(chunks, texts))
-        new = set().union(*cut).difference(self.known)
-        if max(len(self.known), len(self.words)) + len(new) > CACHE_ENTRIES:
+            return [np.frombuffer(x, "<u4") for x in self._encode(texts.to_pylist())]
+        cut = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        found = cut.flatten().dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        if len(self.known) > CACHE_ENTRIES:
             self.known.clear()
-            self.words.clear()
-            new = set().union(*cut)
-        self._learn(list(new))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, c)), "<u4") for c in cut]
+        self._learn([c for c in distinct if c not in self.known])
+        parts = [self.known[c] for c in distinct]
+        ends = np.cumsum([0, *map(len, parts)]) // 4
+        ids = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(parts), "<u4")).take(found.indices)
+        bounds = ids.offsets.to_numpy()[np.cumsum([0, *pc.list_value_length(cut).to_pylist()])]
+        return np.split(ids.values.to_numpy(), bounds[1:-1])
 
 
 @lru_cache(maxsize=2)
@@ -207,9 +209,9 @@ def write_token_files(df: DataFrame, tokenizer: str, end_id: int, key: str = "do
         writer, path, first = None, "", None
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(keys), 256):
-                encoded = library_encoder(tokenizer).encode(texts[at : at + 256].to_pylist())
-                for doc_id, ids in zip(keys[at : at + 256], encoded, strict=True):
+            for at in range(0, len(keys), TEXTS):
+                encoded = library_encoder(tokenizer).encode(texts[at : at + TEXTS])
+                for doc_id, ids in zip(keys[at : at + TEXTS], encoded, strict=True):
                     if writer is None:
                         path, first = f"{folder}/{uuid.uuid4().hex}.ids", doc_id
                         files, local = open_store(path)
