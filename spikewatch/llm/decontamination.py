@@ -96,9 +96,10 @@ class FmIndex:
 
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows [low, high) of the suffixes that begin with each pattern; all patterns have one length."""
-        low = np.zeros(len(patterns), np.int64)
-        high = np.full(len(patterns), self.before[-1], np.int64)
-        live = np.arange(len(patterns))
+        # A pattern with a symbol beyond those of the text does not occur.
+        live = np.flatnonzero(patterns.max(axis=1) < 1 << self.depth)
+        low, high = np.zeros((2, len(patterns)), np.int64)
+        high[live] = self.before[-1]
         for k in reversed(range(patterns.shape[1])):
             symbol = patterns[live, k]
             low[live] = self.before[symbol] + self.rank(symbol, low[live])

@@ -125,6 +125,12 @@ def test_benchmark_passages(spark, docs, none, block_bytes):
     assert decontamination.with_test_passages(docs, tests.where("false")).select(decontamination.n_hit()).distinct().collect() == [(0,)]
 
 
+def test_index_finds_no_words_that_its_text_lacks():
+    index = decontamination.FmIndex(np.array([1, 2, 3, 1, 2, 0]))
+    low, high = index.search(np.array([[1, 2], [1, 4], [4, 1], [900, 2], [2, 3]]))
+    assert (high - low).tolist() == [2, 0, 0, 0, 1]
+
+
 def test_quality_measures_and_verdicts(docs, none):
     got = rows(quality.assess(docs, docs.where("doc_id < 30")), "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "kept")
     for key, text in made_up_texts().items():
