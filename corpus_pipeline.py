@@ -19,7 +19,10 @@ from spikewatch.sources.store import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the toxicity model rejects."""
     model = jobs.toxicity_model(docs, table(spark, folder, "labels"))
-    return docs.where(toxicity.toxicity(spark, model) < 0.5)
+    # The score depends on the text alone, so rows are told apart by it; ids may be missing or repeated.
+    digest = F.md5(F.coalesce("text", F.lit(""))).alias("digest")
+    toxic = toxicity.toxicity(docs.select(digest, "text"), model, "digest").where("score >= 0.5")
+    return docs.select("*", digest).join(toxic.select("digest").distinct(), "digest", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

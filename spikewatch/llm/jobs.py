@@ -45,7 +45,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity."""
     documents = table(spark, folder, "documents")
     model = toxicity_model(documents, table(spark, folder, "labels"))
-    scored = documents.select("doc_id", (fold() == 0).alias("held_out"), toxicity.toxicity(spark, model).alias("score"))
+    scored = toxicity.toxicity(documents, model).select("doc_id", (fold() == 0).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

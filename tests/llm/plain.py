@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
+from collections import Counter
+from functools import lru_cache
 
 import xxhash
 
@@ -99,3 +102,43 @@ def archive_rows(pages: dict[int, str | None]) -> dict[int, tuple[int, str, str,
         digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
         out[key] = len(data), digest, "response" if origin == key else "revisit", None if origin == key else origin
     return out
+
+
+def kneser_ney(counts: dict[str, tuple[int, int]], discount: float, prior: float) -> tuple[dict[str, float], dict[str, float]]:
+    """Log-likelihood differences by sequence, and by context for letters not seen in it, of (toxic, ordinary) counts."""
+    tails = {s[i:] for s in counts for i in range(len(s))}
+    follows = Counter(s[1:] for s in tails if len(s) > 1)
+    total, kinds = Counter(), Counter()
+    for sequence, n in follows.items():
+        total[sequence[:-1]] += n
+        kinds[sequence[:-1]] += 1
+    letters = max(1, len({s[-1] for s in counts}))
+
+    @lru_cache(maxsize=None)
+    def shared(sequence: str) -> float:
+        """Probability of the last symbol after the others, by the number of contexts."""
+        lower = shared(sequence[1:]) if len(sequence) > 1 else 1 / letters
+        context = sequence[:-1]
+        if not total[context]:
+            return lower
+        return (max(follows[sequence] - discount, 0) + discount * kinds[context] * lower) / total[context]
+
+    size, types = (Counter(), Counter()), (Counter(), Counter())
+    for sequence, pair in counts.items():
+        for label, n in enumerate(pair):
+            size[label][sequence[:-1]] += n
+            types[label][sequence[:-1]] += n > 0
+
+    def backoff(label: int, context: str) -> float:
+        return (discount * types[label][context] + prior) / (size[label][context] + prior)
+
+    def chance(label: int, sequence: str) -> float:
+        context = sequence[:-1]
+        own = max(counts[sequence][label] - discount, 0) / (size[label][context] + prior)
+        return own + backoff(label, context) * shared(sequence[1:])
+
+    contexts = {s[:-1] for s in counts}
+    return (
+        {s: math.log(chance(0, s) / chance(1, s)) for s in counts},
+        {c: math.log(backoff(0, c) / backoff(1, c)) for c in contexts},
+    )

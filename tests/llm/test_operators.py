@@ -175,10 +175,39 @@ def test_toxic_words_are_learned(spark, none):
         data.append((i, " ".join(words), toxic, i % 7 == 0))
     df = spark.createDataFrame(data, "doc_id int, text string, toxic int, tune boolean")
     model = toxicity.fit(df.where("doc_id < 400"))
-    held = df.where("doc_id >= 400").withColumn("score", toxicity.toxicity(spark, model))
+    held = df.where("doc_id >= 400").join(toxicity.toxicity(df.where("doc_id >= 400"), model), "doc_id")
     right = held.select(F.avg(((F.col("score") >= 0.5) == (F.col("toxic") == 1)).cast("int"))).first()[0]
     assert right > 0.97
-    assert toxicity.fit(df.where("false")).seen == {}
+    assert toxicity.fit(df.where("false")).letters.count() == 0
+
+
+@pytest.mark.parametrize("common", [0, 100, 1 << 19])
+def test_every_letter_sequence_counts(docs, common):
+    labelled = docs.select("doc_id", "text", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"), F.lit(False).alias("tune"))
+    model = toxicity.fit(labelled.where("doc_id < 30"))
+    counts: dict[str, list[int]] = {}
+    for key, text in made_up_texts().items():
+        for word in toxicity.LETTERS.findall((text or "").lower()) if key < 30 else ():
+            for sequence in toxicity.sequences(word):
+                counts.setdefault(sequence, [0, 0])[key % 3 != 0] += 1
+    seen, unseen = plain.kneser_ney({s: tuple(n) for s, n in counts.items()}, toxicity.DISCOUNT, toxicity.PRIOR)
+    assert {r.sequence: r.seen for r in model.letters.collect()} == pytest.approx(seen)
+
+    def word_evidence(word):
+        parts = toxicity.sequences(word)
+        return sum(seen.get(p, unseen.get(p[:-1], 0.0)) for p in parts) / len(parts)
+
+    want = {k: max(map(word_evidence, toxicity.LETTERS.findall((t or "").lower())), default=0.0) for k, t in made_up_texts().items()}
+    assert {r.doc_id: r.evidence for r in toxicity.evidence(docs, model, common=common).collect()} == pytest.approx(want)
+
+
+def test_rare_sequences_are_kept_beside_many_others(spark):
+    # Made-up words with very many different letter sequences, all more frequent than those of the toxic word.
+    letters = [chr(0x4E00 + i) for i in range(20_000)]
+    rnd = random.Random(6)
+    data = [("".join(rnd.choices(letters, k=200)), 0, False) for _ in range(750)] * 2 + [("grumblux", 1, False)]
+    model = toxicity.fit(spark.createDataFrame(data, "text string, toxic int, tune boolean").repartition(8))
+    assert model.letters.where(F.col("sequence").isin(toxicity.sequences("grumblux"))).count() == 9
 
 
 def test_token_totals_follow_changes_and_ignore_repeated_commits(spark, tmp_path):
