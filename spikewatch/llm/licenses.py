@@ -1,11 +1,12 @@
-"""Find license notices in documents by conditional compression.
-
-Lines that speak of a license, with the few lines between them, are
-candidate blocks.  Each block is compressed alone and again with every
-license template as a raw zstandard dictionary: the more of a template the
-block repeats, the smaller it gets.  Templates are ranked by that
-reduction, and the best ones are confirmed by the exact differences in
-wording, since "version 2" and "version 3" compress alike.
+"""Find license notices in documents by word alignment and conditional compression.
+
+Words around every cue of a license are compared with all license templates,
+across line breaks and within long lines.  A stretch of words that changes
+few words of a template is a candidate.  It is compressed alone and again
+with the template as a raw zstandard dictionary: the more of the template it
+repeats, the smaller it gets.  Numbers must agree exactly, since "version 2"
+and "version 3" hardly differ otherwise.  All confirmed notices that share
+no words are returned, so a text under two licenses has both.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import difflib
 import re
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -45,72 +47,106 @@ TEMPLATES = {
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
-CUES = ("licen", "copyright", "permission is", "redistribution", "creative commons")
-CUE = re.compile("|".join(CUES), re.IGNORECASE)
+CUES = ("licen", "copyright", "permission", "redistribution", "creative")
+CUE = re.compile(r"licen|copyright|permission\s+is|redistribution|creative\s+commons", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
-GAP = 2
-RANKED = 4
 MIN_REDUCTION = 0.25
 MAX_CHANGED = 0.2
 
 
-def candidate_blocks(text: str) -> list[str]:
-    """Lines with a cue, joined with up to ``GAP`` lines between two of them."""
+# Every wording as (license, wording, its words), and a number for each of their words.
+WORDINGS = [(name, wording, WORD.findall(wording.lower())) for name, wordings in TEMPLATES.items() for wording in wordings]
+NUMBERS = {word: number for number, word in enumerate(sorted({w for *_, words in WORDINGS for w in words}))}
+# The longest notice that may still be confirmed, in words.
+REACH = int(max(len(words) for *_, words in WORDINGS) * (1 + MAX_CHANGED)) + 1
+
+
+def candidate_blocks(text: str) -> list[list[tuple[str, int, int]]]:
+    """Words around the cues of a text, each with its start and stop; blocks that touch are one."""
     low = text.lower()
     if not any(cue in low for cue in CUES):
         return []
-    lines = text.split("\n")
+    cues = [m.start() for m in CUE.finditer(text)]
+    if not cues:
+        return []
+    words = [(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text)]
+    at = np.searchsorted([w[1] for w in words], cues, side="right") - 1
     found: list[list[int]] = []
-    for number, line in enumerate(lines):
-        if CUE.search(line):
-            if found and number - found[-1][1] <= GAP:
-                found[-1][1] = number
-            else:
-                found.append([number, number])
-    return [" ".join(lines[a : b + 1]) for a, b in found]
+    for start, stop in zip((at - REACH).clip(0).tolist(), (at + REACH + 1).tolist(), strict=True):
+        if found and start <= found[-1][1]:
+            found[-1][1] = stop
+        else:
+            found.append([start, stop])
+    return [words[a:b] for a, b in found]
+
+
+def alignments(have: np.ndarray, want: list[str]) -> list[tuple[int, int, int]]:
+    """(changed words, start, stop) of the stretches of ``have`` that change few words of a wording.
+
+    ``have`` are numbers of words.  For every stop the start with the fewest changes is taken.
+    """
+    n = len(have)
+    unit = n + 1
+    steps = np.arange(unit) * unit
+    # Changes times ``unit``, plus the distance of the start from the end, so that the shortest of equals wins.
+    costs = n - np.arange(unit)
+    for word in want:
+        new = costs + unit
+        new[1:] = np.minimum(new[1:], costs[:-1] + unit * (have != NUMBERS[word]))
+        costs = np.minimum.accumulate(new - steps) + steps
+    stops = np.flatnonzero(costs // unit <= MAX_CHANGED * len(want))
+    return [(int(costs[i] // unit), int(n - costs[i] % unit), int(i)) for i in stops]
 
 
 @lru_cache(maxsize=1)
-def _compressors() -> tuple[zstandard.ZstdCompressor, list[tuple[str, str, zstandard.ZstdCompressor]]]:
+def _compressors() -> tuple[zstandard.ZstdCompressor, dict[str, zstandard.ZstdCompressor]]:
     plain = {"level": 19, "write_content_size": False, "write_checksum": False}
-    made = []
-    for name, wordings in TEMPLATES.items():
-        for wording in wordings:
-            raw = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            made.append((name, wording, zstandard.ZstdCompressor(dict_data=raw, write_dict_id=False, **plain)))
+    made = {}
+    for _, wording, _ in WORDINGS:
+        raw = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        made[wording] = zstandard.ZstdCompressor(dict_data=raw, write_dict_id=False, **plain)
     return zstandard.ZstdCompressor(**plain), made
 
 
-def differences(block: str, wording: str) -> tuple[float, str]:
-    """Share of the wording's words that the block changes, and these changes in words.
-
-    Text before and after the notice doesn't count.
-    """
-    have, want = WORD.findall(block.lower()), WORD.findall(wording.lower())
+def differences(notice: str, wording: str) -> str:
+    """What a notice changes in a wording, in words."""
+    have, want = WORD.findall(notice.lower()), WORD.findall(wording.lower())
     steps = [s for s in difflib.SequenceMatcher(None, want, have, autojunk=False).get_opcodes() if s[0] != "equal"]
-    steps = [s for s in steps if s[0] != "insert" or 0 < s[1] < len(want)]
-    changed = sum(max(b - a, d - c if 0 < a and b < len(want) else 0) for _, a, b, c, d in steps)
-    told = "; ".join(f"{' '.join(want[a:b]) or '-'} > {' '.join(have[c:d][: b - a + 3]) or '-'}" for _, a, b, c, d in steps)
-    return changed / max(1, len(want)), told
+    return "; ".join(f"{' '.join(want[a:b]) or '-'} > {' '.join(have[c:d][: b - a + 3]) or '-'}" for _, a, b, c, d in steps)
 
 
-def identify(block: str) -> tuple[str, float, str] | None:
-    """(license, size reduction, differences in wording) of the best confirmed template of a block."""
-    data = block.encode()
+def confirm(pair: tuple[str, str]) -> tuple[float, str] | None:
+    """(size reduction, differences in wording) of a notice and a wording; None if they don't agree."""
+    notice, wording = pair
+    # Another number is another license, whatever else agrees.
+    if not set(re.findall(r"\d+", wording)) <= set(re.findall(r"\d+", notice)):
+        return None
     alone, templates = _compressors()
-    size = len(alone.compress(data))
-    ranked = sorted(((1 - len(t.compress(data)) / size, name, wording) for name, wording, t in templates), reverse=True)
+    data = notice.encode()
+    reduction = 1 - len(templates[wording].compress(data)) / len(alone.compress(data))
+    return (reduction, differences(notice, wording)) if reduction >= MIN_REDUCTION else None
+
+
+def identify(text: str, block: list[tuple[str, int, int]], check=confirm) -> list[tuple[str, float, str]]:
+    """(license, size reduction, differences in wording) of all notices in a block of words, in order.
+
+    Where notices share words, the one with the smallest share of changes
+    counts, and of equal ones the longest.
+    """
+    have, present = np.array([NUMBERS.get(w[0], -1) for w in block]), {w[0] for w in block}
+    found = []
+    for name, wording, want in WORDINGS:
+        if sum(w not in present for w in want) <= MAX_CHANGED * len(want):
+            found += [(changed / len(want), start - stop, start, stop, name, wording) for changed, start, stop in alignments(have, want)]
+    taken = np.zeros(len(block), bool)
     confirmed = []
-    for reduction, name, wording in ranked[:RANKED]:
-        share, told = differences(block, wording)
-        # Another number is another license, whatever else agrees.
-        numbers = set(re.findall(r"\d+", wording)) <= set(re.findall(r"\d+", block))
-        if reduction >= MIN_REDUCTION and share <= MAX_CHANGED and numbers:
-            confirmed.append((share, -reduction, name, told))
-    if not confirmed:
-        return None
-    share, reduction, name, told = min(confirmed)
-    return name, -reduction, told
+    for _, _, start, stop, name, wording in sorted(found):
+        if not taken[start:stop].any():
+            notice = " ".join(text[block[start][1] : block[stop - 1][2]].split())
+            if told := check((notice, wording)):
+                taken[start:stop] = True
+                confirmed.append((start, name, *told))
+    return [x[1:] for x in sorted(confirmed)]
 
 
 def find_licenses(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -128,12 +164,14 @@ def find_licenses(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     @F.arrow_udf("struct<n_blocks: long, licenses: array<struct<name: string, reduction: double, differences: string>>>")
     def scan(texts: pa.Array) -> pa.Array:
         if not memo:
-            memo.append(Memo(identify, 20_000))
+            memo.append(Memo(confirm, 20_000))
         sizes, found = [], []
         for value in texts:
-            blocks = candidate_blocks(value.as_py() or "")
+            body = value.as_py() or ""
+            blocks = candidate_blocks(body)
             sizes.append(len(blocks))
-            found.append([dict(zip(("name", "reduction", "differences"), x, strict=True)) for x in map(memo[0].__getitem__, blocks) if x])
+            notices = [x for block in blocks for x in identify(body, block, memo[0].__getitem__)]
+            found.append([dict(zip(("name", "reduction", "differences"), x, strict=True)) for x in notices])
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(found, pa.list_(notice))], ["n_blocks", "licenses"])
 
     return df.select(key, scan(F.col(text)).alias("found")).select(key, "found.*")

@@ -164,6 +164,23 @@ def test_license_notices(spark):
     assert got == {1: (["MIT"],), 2: (["GPL-3.0"],), 3: ([],), 4: ([],), 5: ([],), 6: (["Apache-2.0", "CC-BY-NC-4.0"],)}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice."""
+
+
+def test_license_notices_across_and_within_lines(spark):
+    filler = "some more words of a long line " * 40
+    texts = {1: MIT, 2: BSD, 3: f"{filler}Released under the MIT License. {filler}", 4: MIT.replace("\n", "\n# "), 5: f"{filler}{' '.join(BSD.split())} {filler}"}
+    got = rows(licenses.find_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")), "doc_id", "licenses.name")
+    assert got == {1: (["MIT"],), 2: (["BSD-3-Clause"],), 3: (["MIT"],), 4: (["MIT"],), 5: (["BSD-3-Clause"],)}
+
+
 def test_toxic_words_are_learned(spark, none):
     rnd = random.Random(4)
     data = []
