@@ -181,6 +181,16 @@ def test_license_notices_across_and_within_lines(spark):
     assert got == {1: (["MIT"],), 2: (["BSD-3-Clause"],), 3: (["MIT"],), 4: (["MIT"],), 5: (["BSD-3-Clause"],)}
 
 
+def test_all_licenses_of_a_text_are_found(spark):
+    texts = {
+        1: "Released under the MIT License.\nLicensed under the Apache License, Version 2.0.",
+        2: "Licensed under CC BY 4.0. This work is licensed under the GNU General Public License, version 2.",
+        3: f"{BSD}\n{MIT}\nLicensed under CC BY-SA 4.0.",
+    }
+    got = rows(licenses.find_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")), "doc_id", "licenses.name")
+    assert got == {1: (["MIT", "Apache-2.0"],), 2: (["CC-BY-4.0", "GPL-2.0"],), 3: (["BSD-3-Clause", "MIT", "CC-BY-SA-4.0"],)}
+
+
 def test_toxic_words_are_learned(spark, none):
     rnd = random.Random(4)
     data = []
