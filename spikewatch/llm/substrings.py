@@ -11,7 +11,8 @@ that a repeated string covers is removed.
    block whose landmark occurs nowhere else has no repeats.  Equal blocks
    merge: the earliest stands for all, and the others are repeats from end
    to end.  Only where a landmark is left with several different blocks is
-   their text sent to the task of that landmark.
+   their text sent to the task of that landmark.  If that is too much text
+   for one task, hashes of its windows are shuffled instead.
 3. Suffix sorting.  Each task sorts the suffixes of its blocks one bucket at
    a time.  Suffixes that agree in their first bytes are told apart by the
    precomputed ranks of a difference-cover sample, so the memory for a
@@ -38,6 +39,8 @@ LANDMARK = 24
 MODULUS, COVER = 31, (0, 4, 10, 23, 24, 26)
 BUCKET = 1 << 18
 BLOCK_BYTES = 4 << 20
+# Windows that a task remembers while it looks for repeats among its own documents.
+WINDOWS = 200_000
 
 
 def _words(text: np.ndarray) -> np.ndarray:
@@ -209,12 +212,13 @@ def _block_rows(batch: pa.RecordBatch, length: int, size: int) -> Iterator[tuple
         yield keys[first + doc], span, marks[start].view(np.int64), np.array(blocks, np.uint64).view(np.int64)
 
 
-def _repeated_blocks(docs: DataFrame, length: int, size: int) -> DataFrame:
+def _repeated_blocks(docs: DataFrame, length: int, size: int, group_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``key``, ``same`` and ``other`` of documents with landmarks that occur more than once.
 
     ``same`` are the spans of blocks that occur earlier as a whole, ``other``
     the landmarks and spans of those to be compared with different ones or
-    with themselves.  A span is one integer: 31 bits each for start and stop,
+    with themselves; ``wide`` marks landmarks with more than ``group_bytes``
+    of such text.  A span is one integer: 31 bits each for start and stop,
     and the last bit for blocks with a repeated landmark.
     """
 
@@ -239,9 +243,12 @@ def _repeated_blocks(docs: DataFrame, length: int, size: int) -> DataFrame:
     group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumn("same", earlier | (F.col("span") < 0))
     differ = F.first("block").over(group) != F.last("block").over(group)
-    rows = rows.withColumn("other", ~F.col("same") & (differ | (F.col("span") % 2 == 1)))
+    n_bytes = F.shiftright("span", 1).bitwiseAND(0x7FFFFFFF) - F.shiftright("span", 32)
+    wide = F.coalesce(F.sum(F.when(~F.col("same"), n_bytes)).over(group) > group_bytes, F.lit(False))
+    rows = rows.withColumns({"differ": differ, "wide": wide})  # together, so that a group is held once
+    rows = rows.withColumn("other", ~F.col("same") & (F.col("differ") | (F.col("span") % 2 == 1)))
     span = F.when(F.col("span") < 0, -1 - F.col("span")).otherwise(F.col("span"))
-    same, other = F.when(F.col("same"), span), F.when(F.col("other"), F.struct("value", "span"))
+    same, other = F.when(F.col("same"), span), F.when(F.col("other"), F.struct("value", "span", "wide"))
     return rows.where("same OR other").groupBy("key").agg(F.collect_list(same).alias("same"), F.collect_list(other).alias("other"))
 
 
@@ -249,28 +256,51 @@ def _bounds(span: int) -> tuple[int, int]:
     return span >> 32, span >> 1 & 0x7FFFFFFF
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
+def _blocks(docs: DataFrame, length: int) -> DataFrame:
     """The blocks to compare, and spans that are known to be repeats already.
 
     A row has ``value`` (the landmark), ``key`` and ``start`` (the block's
     place in the corpus), ``stop`` and ``block``; where ``block`` is null,
-    the bytes from start to stop are a repeat.
+    the bytes from start to stop are a repeat.  Blocks of wide landmarks are
+    cut into their windows, each with a digest in place of its text and of
+    its landmark.  Of equal windows in a task only the first is passed on.
     """
+    names = ["value", "key", "start", "stop", "block"]
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
-        for key, text, same, other in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            known = merged([_bounds(x) for x in same])
-            rows += [(xxhash.xxh64_intdigest(b"%d" % key) - (1 << 63), key, start, stop, None) for start, stop in known]
-            for mark in other:
-                start, stop = _bounds(mark["span"])
-                rows.append((mark["value"], key, start, stop, text[start:stop]))
-        types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+    def made(rows: list[tuple]) -> pa.RecordBatch:
         columns = zip(*rows, strict=True) if rows else [[]] * 5
-        names = ["value", "key", "start", "stop", "block"]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
-    return map_batches(docs, cut, "value long, key long, start int, stop int, block binary")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+            seen: set[bytes] = set()
+            # In the order of the corpus, so that a window seen before is a repeat.
+            for at in np.argsort(batch.column(0).to_numpy(), kind="stable").tolist():
+                key, text, same, other = (c[at].as_py() for c in batch.columns)
+                known = [_bounds(x) for x in same]
+                for mark in sorted(other, key=lambda m: m["span"]):
+                    start, stop = _bounds(mark["span"])
+                    if not mark["wide"]:
+                        rows.append((mark["value"], key, start, stop, text[start:stop]))
+                        continue
+                    for i in range(start, stop - length + 1):
+                        digest = xxhash.xxh3_128_digest(text[i : i + length])
+                        if digest in seen:
+                            known.append((i, i + length))
+                            continue
+                        if len(seen) >= WINDOWS:
+                            seen.clear()
+                        seen.add(digest)
+                        rows.append((int.from_bytes(digest[:8], "little", signed=True), key, i, i + length, digest))
+                        if len(rows) >= WINDOWS:
+                            yield made(rows)
+                            rows = []
+                rows += [(xxhash.xxh64_intdigest(b"%d" % key) - (1 << 63), key, start, stop, None) for start, stop in merged(known)]
+            yield made(rows)
+
+    return docs.mapInArrow(cut, "value long, key long, start int, stop int, block binary")
 
 
 def _block_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -288,7 +318,8 @@ def _block_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
                 yield key, start, stop
             else:
                 first.add(block)
-                distinct.append((key, start, block, doc << 32 | start))
+                if len(block) == stop - start:  # text, not the digest of a window
+                    distinct.append((key, start, block, doc << 32 | start))
         if not distinct:
             return
         found = repeated_starts([r[2] for r in distinct], [r[3] for r in distinct], length)
@@ -330,7 +361,9 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_spans(df: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_spans(
+    df: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text", group_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """``key`` and ``spans`` of the documents that hold strings of ``length`` UTF-8 bytes which start earlier.
 
     ``spans`` are the byte ranges ``start`` to ``stop`` that such strings
@@ -339,6 +372,7 @@ def repeated_spans(df: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
     repeats, and texts shorter than ``length``, have no row.  Keys order the
     documents and must be unique; rows without a key have no place in that
     order and neither have nor make repeats.  Further columns are not read.
+    ``group_bytes`` bounds the text around one landmark that a task compares.
     """
     size = LANDMARK
     while size > 3 and 3 * size > length:
@@ -346,8 +380,8 @@ def repeated_spans(df: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
     # Both columns are passed on as they are, so that Spark can shuffle the texts once for this and a later join.
     docs = df.select(key, text).where(F.col(key).isNotNull())
     columns = [F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text")]
-    repeated = _repeated_blocks(docs.select(columns), length, size).withColumnRenamed("key", key)
-    blocks = _blocks(docs.join(repeated, key).select(*columns, "same", "other"))
+    repeated = _repeated_blocks(docs.select(columns), length, size, group_bytes).withColumnRenamed("key", key)
+    blocks = _blocks(docs.join(repeated, key).select(*columns, "same", "other"), length)
     blocks = blocks.repartition("value").sortWithinPartitions("value")
     found = blocks.mapInArrow(lambda b: _block_spans(b, length), "key long, start int, stop int")
     found = found.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))

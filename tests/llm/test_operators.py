@@ -73,8 +73,9 @@ def test_blocks_round_trip(ids):
     assert (token_files.unpack_block(b"xx" + token_files.pack_block(ids), 2) == ids).all()
 
 
-def test_repeated_strings(docs, none):
-    found = docs.drop("spans").join(substrings.repeated_spans(docs), "doc_id", "left")
+@pytest.mark.parametrize("group_bytes", [substrings.BLOCK_BYTES, 500, 0])
+def test_repeated_strings(docs, none, group_bytes):
+    found = docs.drop("spans").join(substrings.repeated_spans(docs, group_bytes=group_bytes), "doc_id", "left")
     got = rows(found.withColumn("kept", substrings.without_spans("text", "spans")), "doc_id", "spans", "kept")
     for key, (removed, runs, kept) in plain.repeated_strings(made_up_texts(), 100).items():
         spans, rest = got[key]
@@ -82,6 +83,15 @@ def test_repeated_strings(docs, none):
     assert substrings.repeated_spans(none).count() == 0
 
 
+def test_text_around_one_landmark_is_bounded(spark):
+    # Made-up boilerplate with another number in each document.
+    texts = [(i, f"This notice was sent to customer {i:06d} of the shop, who may answer it within thirty days. " * 2) for i in range(400)]
+    docs = spark.createDataFrame(texts, "key long, text string").select("key", F.col("text").cast("binary")).repartition(4)
+    found = substrings._repeated_blocks(docs, 100, substrings.LANDMARK, 5_000)
+    blocks = substrings._blocks(docs.join(found, "key").select("key", "text", "same", "other"), 100)
+    assert blocks.groupBy("value").agg(F.sum(F.length("block")).alias("n")).agg(F.max("n")).first()[0] <= 5_000
+
+
 def test_suffix_sorting_in_small_buckets():
     rnd = random.Random(5)
     for length in (8, 40, 100):
