@@ -25,7 +25,7 @@ from spikewatch.plans.sql_parts import ALERTS, BASELINE, HISTORY, LIVE, LIVE_COU
 from spikewatch.sources import tables
 from spikewatch.sources.logs import stream_messages
 from spikewatch.sources.store import read_baseline, read_if_exists, stored, write_baseline
-from spikewatch.streaming.lateness import late_rows
+from spikewatch.streaming.lateness import dropped_records
 from spikewatch.streaming.live import alert_sink, closed_slot_counts, closed_window_counts
 from spikewatch.streaming.runner import merge_by_key, run_available
 
@@ -235,9 +235,9 @@ def stream_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_rows_dropped(spark: SparkSession, folder: str) -> DataFrame:
-    """Live requests the streaming alert job would discard as late, and by how much."""
-    live = common.live(spark, folder, columns=("event_time", "cik"))
-    return late_rows(stored(live, "live-times"), DEFAULTS.trigger, DEFAULTS.delay, DEFAULTS.window)
+    """Live requests that the streaming alert job discards as late if it runs four times a day."""
+    use_utc(spark)
+    return dropped_records(spark, tables.log_messages(spark, folder), hours=6)
 
 
 def alert_sources(spark: SparkSession, folder: str) -> DataFrame:

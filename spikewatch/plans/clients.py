@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.config import use_utc
 from spikewatch.operators import clients as cl
+from spikewatch.operators import audiences, groups
 from spikewatch.operators.parse import parse_logs
 from spikewatch.plans import common
 from spikewatch.plans.sql_parts import HISTORY, LIVE, window_start, with_ctes
 from spikewatch.sources import tables
+from spikewatch.sources.store import stored
 
 _H = with_ctes(HISTORY)
 
@@ -77,3 +79,19 @@ marked AS (
 SELECT ip, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS requests,
        count(DISTINCT cik) AS companies
 FROM numbered GROUP BY ip, s"""
+
+
+def coordinated_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of clients that look up largely the same companies, as crawlers spread over many addresses do."""
+    return groups.coordinated_clients(common.history(spark, folder, columns=("ip", "cik")))
+
+
+def audience_overlap(spark: SparkSession, folder: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """How many clients the 50 most read companies share, over a period or the whole history.
+
+    The daily sketches are stored; any other period can be read from them
+    without the log.
+    """
+    requests = common.history(spark, folder, columns=("ip", "event_time", "cik"))
+    daily = stored(audiences.daily_audiences(requests), "daily-audiences")
+    return audiences.shared_audiences(audiences.audiences(daily, first_day, last_day))

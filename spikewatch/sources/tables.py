@@ -26,3 +26,8 @@ def log_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def cik_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "cik_tickers")).select("cik", "ticker", "name")
+
+
+def mirror_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines of the mirror host; they are no part of the history."""
+    return read_log_table(spark, table_path(folder, "mirror_log_lines"))

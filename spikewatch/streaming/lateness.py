@@ -1,58 +1,53 @@
-"""Which live rows a watermarked window count drops, computed as a batch job."""
+"""Which live requests a watermarked window count drops."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.types import LongType, StructField, StructType
 
-from spikewatch.operators.parse import attributed
+from spikewatch.config import DEFAULTS, Settings, fresh_path
+from spikewatch.operators.alerts import with_lateness
+from spikewatch.operators.parse import attributed, parse_messages
+from spikewatch.sources.logs import MESSAGE_SCHEMA, stream_messages
+from spikewatch.sources.store import read_if_exists
+from spikewatch.streaming.runner import run_available
 
 
-def _trigger_batches(requests: DataFrame, trigger: int) -> DataFrame:
-    """Attributed requests tagged with the micro-batch (trigger interval of arrival) that reads them."""
-    batch = F.floor(F.unix_micros("timestamp") / F.lit(trigger * 1_000_000))
-    return attributed(requests).withColumn("batch", batch)
+def counted_records(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The records that the closed windows of a stream hold.
 
+    The windows open, close and drop late rows exactly as those of the alert
+    job do; they are only counted per record, not per company.
+    """
+    requests = with_lateness(parse_messages(records, columns=("event_time", "cik")), settings.delay)
+    window = F.window("event_time", f"{settings.window} seconds").alias("w")
+    return requests.groupBy(window, "partition", "offset").agg(F.count(F.lit(1)).alias("n")).select("partition", "offset", "n")
 
-def late_rows(requests: DataFrame, trigger: int = 1, delay: int = 30, window: int = 300) -> DataFrame:
-    """Live requests that the streaming alert job discards as late.
-
-    The live job reads records in arrival order, one micro-batch per
-    ``trigger`` seconds of broker time.  Spark filters the late rows of a
-    batch with the watermark that the batch before it ran with: the greatest
-    event time up to two batches ago, minus ``delay``.  A row is dropped when its window has already
-    ended by that watermark (the window's state was emitted and evicted).
 
-    Rows are first reduced to one maximum per trigger interval; the running
-    maximum is taken over that table, whose size is bounded by the length of
-    the live period divided by the trigger, not by the number of records.
-    The result is joined back to the rows on the trigger interval.
+def dropped_records(spark: SparkSession, records: DataFrame, hours: int = 6, settings: Settings = DEFAULTS) -> DataFrame:
+    """Stored live requests that a stream drops as late if it runs every ``hours`` hours.
 
-    Columns: partition, offset, timestamp, event_time, cik, window_end,
-    watermark, lag_seconds (arrival minus event time) and
-    behind_seconds (how far the event time trails the watermark).
+    The records are delivered to a real stream in order of arrival, one
+    period at a time, and what its closed windows lack was dropped.  Requests of windows
+    still open at the end are not judged.  Columns: partition, offset,
+    timestamp, event_time, cik, window_end and ``lag_seconds``, from event to arrival.
     """
-    rows = _trigger_batches(requests, trigger)
-    per_batch = rows.groupBy("batch").agg(F.max("event_time").alias("batch_max"))
-    before = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -2)
-    marks = per_batch.select(
-        "batch", (F.max("batch_max").over(before) - F.expr(f"INTERVAL {delay} SECONDS")).alias("watermark")
-    ).where(F.col("watermark").isNotNull())
-    window_end = F.timestamp_seconds((F.floor(F.unix_seconds("event_time") / window) + 1) * window)
-    return (
-        rows.join(marks, "batch")
-        .withColumn("window_end", window_end)
-        .where(F.col("window_end") <= F.col("watermark"))
-        .select(
-            "partition",
-            "offset",
-            "timestamp",
-            "event_time",
-            "cik",
-            "window_end",
-            "watermark",
-            ((F.unix_micros("timestamp") - F.unix_micros("event_time")) / F.lit(1e6)).alias("lag_seconds"),
-            ((F.unix_micros("watermark") - F.unix_micros("event_time")) / F.lit(1e6)).alias("behind_seconds"),
-        )
-    )
+    root = fresh_path(spark, "late-records")
+    period = F.floor(F.unix_seconds("timestamp") / (hours * 3600))
+    records.withColumn("period", period).repartition("period").write.partitionBy("period").parquet(f"{root}/records")
+    arrived = spark.read.schema(StructType([*MESSAGE_SCHEMA, StructField("period", LongType())])).parquet(f"{root}/records")
+    periods = sorted(r.period for r in arrived.select("period").distinct().collect())
+    for number in periods:
+        batch = arrived.where(F.col("period") == number).drop("period")
+        batch.write.mode("append").parquet(f"{root}/inbox")
+        run_available(counted_records(stream_messages(spark, "parquet", path=f"{root}/inbox"), settings), f"{root}/counted", f"{root}/checkpoint")
+    requests = attributed(parse_messages(records, columns=("event_time", "cik")))
+    newest = requests.select(F.max("event_time")).scalar()
+    end = F.timestamp_seconds((F.floor(F.unix_seconds("event_time") / settings.window) + 1) * settings.window)
+    closed = requests.withColumn("window_end", end).where(F.col("window_end") <= newest - F.expr(f"INTERVAL {settings.delay} SECONDS"))
+    counted = read_if_exists(spark, f"{root}/counted", "partition int, offset long, n long")
+    if counted is not None:
+        closed = closed.join(counted.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    lag = (F.unix_micros("timestamp") - F.unix_micros("event_time")) / F.lit(1e6)
+    return closed.select("partition", "offset", "timestamp", "event_time", "cik", "window_end", lag.alias("lag_seconds"))

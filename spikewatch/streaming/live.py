@@ -18,13 +18,55 @@ from spikewatch.operators.parse import dated, parse_messages
 from spikewatch.operators.sketches import DISTINCT_RSD
 from spikewatch.operators.windows import window_counts
 from spikewatch.sources.store import read_if_exists
+from spikewatch.streaming.clocks import clock_fault
 from spikewatch.streaming.runner import BatchSink
 
 
-def closed_slot_counts(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per-company counts of closed live windows with their slot of the day, ready for :func:`alert_sink`."""
-    requests = with_lateness(parse_messages(records, columns=("event_time", "cik")), settings.delay)
-    return live_counts(requests, settings.window)
+def closed_slot_counts(records: DataFrame, settings: Settings = DEFAULTS, check_clocks: bool = False) -> DataFrame:
+    """Per-company counts of closed live windows with their slot of the day, ready for :func:`alert_sink`.
+
+    With ``check_clocks`` requests whose event time cannot be true are left
+    out before they can move the watermark; report them with
+    :func:`spikewatch.streaming.clocks.wrong_clocks`.
+    """
+    requests = parse_messages(records, columns=("event_time", "cik"))
+    if check_clocks:
+        requests = requests.where(clock_fault().isNull())
+    return live_counts(with_lateness(requests, settings.delay), settings.window)
+
+
+def followed_counts(records: DataFrame, follow: int = 1800, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each company's closed windows with what came in the ``follow`` seconds after them.
+
+    Sliding windows span a count window and its follow-up, so a client's
+    requests in both are counted in one streaming aggregation; a second one
+    adds up the clients.  A window is emitted once its follow-up has closed,
+    and no count is kept for longer.  Columns: stream_start, stream_end, cik,
+    stream_count, requests_after, clients_after, new_clients (clients of the
+    follow-up without a request in the window itself).
+    """
+    if follow % settings.window:
+        raise ValueError("the follow-up must be a multiple of the window")
+    step = f"{settings.window} seconds"
+    requests = with_lateness(parse_messages(records, columns=("ip", "event_time", "cik")), settings.delay)
+    span = F.window("event_time", f"{settings.window + follow} seconds", step).alias("w")
+    after = F.col("event_time") >= F.col("w.start") + F.expr(f"INTERVAL {step}")
+    spread = requests.select(span, "cik", "ip", "event_time").withColumn("after", after)
+    clients = spread.groupBy("w", "cik", "ip").agg(
+        F.count_if(~F.col("after")).alias("during"), F.count_if("after").alias("later")
+    )
+    # The spans start at every window, so the last window of a span stands for the span.
+    companies = clients.groupBy(F.window(F.window_time("w"), step).alias("last"), "cik").agg(
+        F.sum("during").alias("stream_count"),
+        F.sum("later").alias("requests_after"),
+        F.count_if(F.col("later") > 0).alias("clients_after"),
+        F.count_if((F.col("later") > 0) & (F.col("during") == 0)).alias("new_clients"),
+    )
+    end = F.col("last.end") - F.expr(f"INTERVAL {follow} SECONDS")
+    return companies.where("stream_count > 0").select(
+        (end - F.expr(f"INTERVAL {step}")).alias("stream_start"), end.alias("stream_end"), "cik", "stream_count",
+        "requests_after", "clients_after", "new_clients",
+    )
 
 
 def alert_sink(baseline: DataFrame, store: BatchSink, factor: float = DEFAULTS.factor) -> BatchSink:

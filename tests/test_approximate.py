@@ -129,7 +129,7 @@ def test_heavy_hitters_bounds(spark, sf001):
             assert cik not in got
 
 
-def test_late_rows_match_a_replay_of_the_micro_batches(spark, sf001):
+def test_late_rows_are_those_whose_window_had_closed_in_an_earlier_run(spark, sf001):
     from spikewatch.plans.sql_parts import LIVE, with_ctes
 
     _, rows = duckdb_rows(
@@ -137,18 +137,16 @@ def test_late_rows_match_a_replay_of_the_micro_batches(spark, sf001):
         with_ctes(LIVE) + 'SELECT "partition", "offset", epoch_us("timestamp"), epoch_us(event_time) FROM live '
         "WHERE event_time IS NOT NULL AND cik IS NOT NULL",
     )
-    batches = defaultdict(list)
+    runs = defaultdict(list)
     for part, off, ts, et in rows:
-        batches[ts // 1_000_000].append((part, off, et))
-    before, newest, late = None, None, set()
-    for b in sorted(batches):
-        # A batch is filtered with the watermark that the batch before it ran with.
-        mark = None if before is None else before - 30_000_000
-        for part, off, et in batches[b]:
-            end = (et // 300_000_000 + 1) * 300_000_000
-            if mark is not None and end <= mark:
-                late.add((part, off))
-        top = max(et for _, _, et in batches[b])
-        before, newest = newest, top if newest is None else max(newest, top)
+        runs[ts // (6 * 3600 * 1_000_000)].append((part, off, et))
+    newest, late = 0, set()
+    for run in sorted(runs):
+        late |= {(part, off) for part, off, et in runs[run] if (et // 300_000_000 + 1) * 300_000_000 <= newest - 30_000_000}
+        newest = max(newest, *(et for _, _, et in runs[run]))
     got = {(r.partition, r.offset) for r in alerting.late_rows_dropped(spark, sf001).collect()}
     assert got == late
+
+
+def test_stream_and_batch_alerts_reconcile(spark, sf001):
+    assert alerting.stream_batch_reconcile(spark, sf001).isEmpty()

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import pytest
 
-from spikewatch.plans import alerting, baselines, clients, dashboard, quality, replay, streams, traffic
+from spikewatch.plans import alerting, baselines, clients, dashboard, followup, quality, replay, streams, traffic, validity
 from tests.oracle import assert_same
 
-MODULES = (baselines, alerting, dashboard, traffic, clients, quality, streams, replay)
+MODULES = (baselines, alerting, dashboard, traffic, clients, quality, streams, replay, followup, validity)
 
 
 def jobs_with_sql():
