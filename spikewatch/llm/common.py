@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -54,16 +55,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Memo(dict):
-    """What ``fn`` makes of each key, computed on first use; emptied when it holds ``limit`` entries."""
+    """What ``fn`` makes of each key, computed on first use.
 
-    def __init__(self, fn: Callable, limit: int = 600_000) -> None:
+    Emptied when it holds ``limit`` entries or about ``size`` bytes.
+    """
+
+    def __init__(self, fn: Callable, limit: int = 600_000, size: int = 64_000_000) -> None:
         super().__init__()
-        self.fn, self.limit = fn, limit
+        self.fn, self.limit, self.size, self.held = fn, limit, size, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        value = self.fn(key)
+        # An entry takes about 100 bytes beside its key and value.
+        self.held += sys.getsizeof(key) + sys.getsizeof(value) + 100
+        if len(self) >= self.limit or self.held > self.size:
             self.clear()
-        value = self[key] = self.fn(key)
+            self.held = 0
+        self[key] = value
         return value
 
 

@@ -9,10 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm import bpe, decontamination, licenses, quality, simhash, substrings, token_files, toxicity, warc
+from spikewatch.llm import (
+    bpe,
+    decontamination,
+    filter_audit,
+    infilling,
+    licenses,
+    pieces,
+    quality,
+    simhash,
+    substrings,
+    token_files,
+    toxicity,
+    warc,
+)
 from spikewatch.llm.common import table, tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 FOLDS = 5
 
@@ -104,3 +118,25 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         text_digest(F.array_join("items", ",")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with checksums of it and of the text rebuilt from it."""
+    made = infilling.infill(table(spark, folder, "documents"))
+    digests = {"output_sha256": text_digest("output"), "restored_sha256": text_digest(infilling.restored())}
+    return made.withColumns(digests).drop("output")
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with a SentencePiece model, decode it again, and return checksums of ids and text."""
+    coded = pieces.encode(table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), text_digest(ids).alias("ids_sha256"),
+        text_digest("decoded").alias("decoded_sha256"), F.col("checked").alias("matches_library"),
+    )
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
