@@ -14,6 +14,7 @@ from __future__ import annotations
 import codecs
 import heapq
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -25,7 +26,11 @@ from sentencepiece import SentencePieceProcessor
 
 from spikewatch.llm.common import Memo, map_batches
 
-BLANK = "▁"
+# The mark that stands for a blank in a model's pieces.  Texts and pieces are held with blanks, which take less memory.
+MARK, BLANK = "▁", " "
+
+CACHE_BYTES = 100_000_000
+TEXTS_AT_ONCE = 200
 
 # Undecodable bytes are shown one by one.
 codecs.register_error("each-byte", lambda error: ("�" * (error.end - error.start), error.end))
@@ -41,52 +46,63 @@ class PieceTable:
         if len(bytes_) != 256:
             raise ValueError(f"{path} has no pieces for single bytes")
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        pieces = {model.id_to_piece(i): i for i in plain}
+        pieces = {model.id_to_piece(i).replace(MARK, BLANK): i for i in plain}
         self.ids = pieces
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in bytes_}
         # Places in the order of the scores; pieces of one score share a place.
         places = {score: n for n, score in enumerate(sorted({model.get_score(i) for i in plain}, reverse=True))}
         self.places = {piece: places[model.get_score(i)] for piece, i in pieces.items() if len(piece) > 1}
-        # Words are cut where no piece can span the cut: before blanks, and at line feeds that only stand alone.
-        spans_blank = any(BLANK in piece.lstrip(BLANK) for piece in pieces)
-        line = "" if any("\n" in piece and len(piece) > 1 for piece in pieces) else "\n"
-        self.words = re.compile(r"(?s:.+)" if spans_blank else f"\n|{BLANK}*[^{BLANK}{line}]+|{BLANK}+" if line else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-        self.known = Memo(lambda word: array("i", self.merge(word)).tobytes())
+        self.longest = max(map(len, pieces), default=1)
+        self.words = re.compile(self._safe_cuts(pieces), re.DOTALL)
+        self.known = Memo(lambda word: array("i", self.merge(word)).tobytes(), size=CACHE_BYTES)
         self.strings = [b""] * len(ids)
         for piece, i in pieces.items():
-            self.strings[i] = piece.replace(BLANK, " ").encode()
+            self.strings[i] = piece.encode()
         for value, i in self.byte_ids.items():
             self.strings[i] = bytes([value])
         for i in filter(model.is_unknown, ids):
             self.strings[i] = model.decode([i]).encode()
         self.opens_with_blank = {i for piece, i in pieces.items() if piece.startswith(BLANK)}
 
+    @staticmethod
+    def _safe_cuts(pieces: dict[str, int]) -> str:
+        """A pattern of the parts of a text that no piece can span.
+
+        Parts begin at blanks, and they end at line feeds and between a letter and a
+        mark, as far as the vocabulary has no piece across such a place.
+        """
+        if any(BLANK in piece.lstrip(BLANK) for piece in pieces):
+            return ".+"
+        marks = set(string.punctuation) - {b for piece in pieces for a, b in zip(piece, piece[1:]) if a.isalpha()}
+        line = "" if any("\n" in piece and len(piece) > 1 for piece in pieces) else "\n"
+        ends = "".join(map(re.escape, sorted({*marks, BLANK, *line})))
+        return f"{BLANK}*[^\\W\\d_]+(?=[{ends}]|\\Z)|{line or '(?!)'}|{BLANK}*[^{BLANK}{line}]+|{BLANK}+"
+
     def merge(self, word: str) -> list[int]:
         """Ids of one word."""
-        places, symbols, end = self.places, list(word), len(word)
+        place, symbols, end = self.places.get, list(word), len(word)
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        agenda: list[tuple[int, int, str]] = []
-
-        def propose(left: int, right: int) -> None:
-            pair = symbols[left] + symbols[right]
-            place = places.get(pair)
-            if place is not None:
-                heapq.heappush(agenda, (place, left, pair))
-
-        for i in range(end - 1):
-            propose(i, i + 1)
+        # An entry is one integer: the place of the score, the left symbol and the length of the pair.
+        by_left = self.longest + 1
+        by_place = by_left * (end + 1)
+        agenda = [p * by_place + i * by_left + 2 for i in range(end - 1) if (p := place(word[i : i + 2])) is not None]
+        heapq.heapify(agenda)
         while agenda:
-            _, left, pair = heapq.heappop(agenda)
-            right = after[left]
-            if not symbols[left] or right >= end or len(symbols[left]) + len(symbols[right]) != len(pair):
+            left, length = divmod(heapq.heappop(agenda) % by_place, by_left)
+            right, symbol = after[left], symbols[left]
+            if not symbol or right >= end or len(symbol) + len(symbols[right]) != length:
                 continue  # stale: one of the two has been joined with another symbol
-            symbols[left], symbols[right] = pair, ""
+            symbols[left], symbols[right] = pair, _ = symbol + symbols[right], ""
             after[left] = following = after[right]
             if following < end:
                 before[following] = left
-                propose(left, following)
-            if before[left] >= 0:
-                propose(before[left], left)
+                joined = pair + symbols[following]
+                if (p := place(joined)) is not None:
+                    heapq.heappush(agenda, p * by_place + left * by_left + len(joined))
+            if (previous := before[left]) >= 0:
+                joined = symbols[previous] + pair
+                if (p := place(joined)) is not None:
+                    heapq.heappush(agenda, p * by_place + previous * by_left + len(joined))
         out: list[int] = []
         for symbol in filter(None, symbols):
             known = self.ids.get(symbol)
@@ -95,7 +111,9 @@ class PieceTable:
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as 32-bit integers; a null text is empty."""
-        return b"".join(map(self.known.__getitem__, self.words.findall(self.library.normalize(text)))) if text else b""
+        if not text:
+            return b""
+        return b"".join(map(self.known.__getitem__, self.words.findall(self.library.normalize(text).replace(MARK, BLANK))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids, without the blank that every text gets in front."""
@@ -115,22 +133,26 @@ def encode(df: DataFrame, model: str, text: str = "text", keep: str = "doc_id")
 
     ``model`` is the path of a model file that every executor can read.
     Columns: ``keep``, ``ids``, ``decoded`` and ``checked``, whether the
-    sentencepiece library gives the same ids for the text; each Arrow batch
-    is compared as a whole.  Null and empty texts give no ids and an empty
+    sentencepiece library gives the same ids for the text, compared batch by
+    batch.  Null and empty texts give no ids and an empty
     text; repeated rows are encoded as often as they occur, an empty table
     gives an empty table, and further columns are dropped.
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         table = piece_table(model)
-        texts = [text or "" for text in batch.column(1).to_pylist()]
-        coded = [np.frombuffer(table.encode(text), np.int32) for text in texts]
-        offsets = np.zeros(len(coded) + 1, np.int32)
-        np.cumsum([len(ids) for ids in coded], out=offsets[1:])
-        ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *coded])))
-        decoded = [table.decode(own.tolist()) for own in coded]
-        checked = [own.tolist() == theirs for own, theirs in zip(coded, table.library.encode(texts, num_threads=1), strict=True)]
-        return pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(decoded, pa.string()), pa.array(checked)], names=["key", "ids", "decoded", "checked"])
+        coded, decoded, checked = [np.zeros(0, np.int32)], [], []
+        # Lists of ids take much memory, so the library's are held for some texts at a time.
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            texts = [text or "" for text in batch.column(1).slice(start, TEXTS_AT_ONCE).to_pylist()]
+            for text, expected in zip(texts, table.library.encode(texts, num_threads=1), strict=True):
+                coded.append(np.frombuffer(table.encode(text), np.int32))
+                ids = coded[-1].tolist()
+                decoded.append(table.decode(ids))
+                checked.append(ids == expected)
+        offsets = np.cumsum([len(ids) for ids in coded], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(coded)))
+        return pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(decoded, pa.string()), pa.array(checked, pa.bool_())], names=["key", "ids", "decoded", "checked"])
 
     key = df.select(keep).schema[0].dataType.simpleString()
     source = df.select(F.col(keep).alias("key"), F.col(text).alias("text"))
