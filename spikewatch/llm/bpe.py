@@ -26,6 +26,9 @@ from tokenizers import Tokenizer
 
 from spikewatch.llm.common import Memo, PlainWords, chunks, map_batches
 
+TEXTS_AT_ONCE = 200
+
+
 class MergeTable:
     """Vocabulary, merge ranks and text rules of one tokenizer file.
 
@@ -132,7 +135,11 @@ class MergeTable:
         lists = pa.ListArray.from_arrays(pc.subtract(offsets, offsets[0]), strings)
         if self.decoder is None:
             return pc.binary_join(lists, " ")
-        return pa.array([self.decoder.decode(tokens) if tokens else "" for tokens in lists.to_pylist()], pa.string())
+        texts: list[str] = []
+        # Lists of strings take much memory, so they are made for some texts at a time.
+        for start in range(0, len(lists), TEXTS_AT_ONCE):
+            texts += [self.decoder.decode(tokens) if tokens else "" for tokens in lists.slice(start, TEXTS_AT_ONCE).to_pylist()]
+        return pa.array(texts, pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -141,9 +148,11 @@ def merge_table(path: str) -> MergeTable:
     return MergeTable(path)
 
 
-def encode(df: DataFrame, tokenizer: str, text: str = "text", keep: str = "doc_id") -> DataFrame:
+def encode(df: DataFrame, tokenizer: str, text: str = "text", keep: str = "doc_id", decoded: bool = False) -> DataFrame:
     """Token ids of every text: ``keep`` and ``ids``, an array of integers.
 
+    With ``decoded`` a column of that name has the text that the ids decode
+    to; a task then reads the vocabulary once for both.
     ``tokenizer`` is the path of a tokenizer file that every executor can
     read.  Null and empty texts give an empty array; repeated rows are
     encoded as often as they occur; further columns are dropped.
@@ -155,11 +164,15 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", keep: str = "doc_i
         offsets = np.zeros(len(parts) + 1, np.int32)
         np.cumsum([len(p) // 4 for p in parts], out=offsets[1:])
         ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(parts))])
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, ids)], names=["key", "ids"])
+        columns = [batch.column(0), pa.ListArray.from_arrays(offsets, ids)]
+        if decoded:
+            columns.append(known.decode(columns[1]))
+        return pa.RecordBatch.from_arrays(columns, names=["key", "ids", "decoded"][: len(columns)])
 
     key = df.select(keep).schema[0].dataType.simpleString()
     source = df.select(F.col(keep).alias("key"), F.col(text).alias("text"))
-    return map_batches(source, run, f"key {key}, ids array<int>").withColumnRenamed("key", keep)
+    schema = f"key {key}, ids array<int>" + ", decoded string" * decoded
+    return map_batches(source, run, schema).withColumnRenamed("key", keep)
 
 
 def decode(df: DataFrame, tokenizer: str, ids: str = "ids", keep: str = "doc_id") -> DataFrame:

@@ -23,11 +23,13 @@ from spikewatch.llm import (
     toxicity,
     warc,
 )
-from spikewatch.llm.common import table, tokenizer_file
+from spikewatch.llm.common import bounded, table, tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
+# Labelled documents that the toxicity model learns from, at most.
+LABELLED_ROWS = 100_000
 FOLDS = 5
 
 
@@ -42,15 +44,14 @@ def text_digest(text: str | Column) -> Column:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and return checksums of ids and text."""
-    path = tokenizer_file(TOKENIZER)
-    coded = bpe.decode(bpe.encode(table(spark, folder, "documents"), path), path)
+    coded = bpe.encode(table(spark, folder, "documents"), tokenizer_file(TOKENIZER), decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), text_digest(ids).alias("ids_sha256"), text_digest("decoded").alias("decoded_sha256"))
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Learn from all labelled documents but those of fold 0; fold 4 sets the cut."""
-    marks = labels.select("doc_id", "toxic").where(fold() != 0)
+def toxicity_model(documents: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS) -> toxicity.ToxicityModel:
+    """Learn from at most ``limit`` labelled documents outside fold 0; fold 4 sets the cut."""
+    marks = bounded(labels.select("doc_id", "toxic").where(fold() != 0), limit)
     rows = documents.select("doc_id", "text").where(fold() != 0).join(marks, "doc_id")
     return toxicity.fit(rows.select("text", "toxic", (fold() == FOLDS - 1).alias("tune")))
 

@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.llm.common import WORD, Memo, chunks
+from spikewatch.llm.common import WORD, Memo, bounded, chunks
 from spikewatch.sources.store import stored
 
 BUCKETS = 1 << 14
 WINDOW = 8
+# Trusted documents that are used at most.
+TRUSTED_ROWS = 100_000
 TRUSTED_LOSS = 0.005
 SYMBOLS = "#*$%&|<>"
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -109,11 +111,12 @@ def log_ratios(counts: np.ndarray) -> np.ndarray:
 
 
 def assess(
-    df: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, loss: float = TRUSTED_LOSS, window: int = WINDOW
+    df: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, loss: float = TRUSTED_LOSS, window: int = WINDOW, limit: int = TRUSTED_ROWS
 ) -> DataFrame:
     """Measures, score and verdict for every document of ``df`` (``doc_id``, ``text``).
 
-    ``trusted`` lists the ``doc_id`` of trusted documents.  A document fails
+    ``trusted`` lists the ``doc_id`` of trusted documents, of which ``limit``
+    at most are used; the raw corpus is counted whole.  A document fails
     the base rules with fewer than 20 words or if over 30 % of its words are
     in repeated windows.  It is kept if it passes them and its score reaches
     the one that all but ``loss`` of the trusted documents that pass reach.
@@ -123,7 +126,7 @@ def assess(
     """
     spark = df.sparkSession
     docs = df.select("doc_id", "text")
-    marks = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.lit(True))
+    marks = bounded(trusted.select("doc_id").where("doc_id IS NOT NULL").distinct(), limit).withColumn("trusted", F.lit(True))
     counts = count_features(docs.join(marks, "doc_id", "left"), buckets)
     ratios = spark.sparkContext.broadcast(log_ratios(counts))  # one number for each bucket
     features: list[Features] = []
@@ -144,6 +147,6 @@ def assess(
     failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
     judged = stored(docs.select("doc_id", judge("text").alias("m")).select("doc_id", "m.*").withColumn("base_failed", failed), "quality")
     good = judged.where("NOT base_failed").join(marks, "doc_id", "left_semi")
-    (threshold,) = good.agg(F.percentile_approx("score", loss, 10_000)).first()
+    (threshold,) = good.agg(F.percentile("score", F.lit(loss))).first()  # exact, over at most ``limit`` values
     reached = F.lit(True) if threshold is None else F.col("score") >= threshold
     return judged.withColumn("kept", ~F.col("base_failed") & reached)

@@ -236,7 +236,8 @@ def _repeated_blocks(docs: DataFrame, length: int, size: int, group_bytes: int =
         columns = [pa.array(value), pa.array(block), pa.array(key), pa.array(np.where(known, -1 - span, span))]
         return pa.RecordBatch.from_arrays(columns, names=["value", "block", "key", "span"])
 
-    rows = map_batches(docs, find, "value long, block long, key long, span long")
+    # All steps below group by the landmark, so one shuffle serves them.
+    rows = map_batches(docs, find, "value long, block long, key long, span long").repartition("value")
     earlier = F.row_number().over(Window.partitionBy("value", "block").orderBy("key", "span")) > 1
     # The same order as above, so that one sort serves both.
     group = Window.partitionBy("value").orderBy("block", "key", "span")

@@ -53,9 +53,12 @@ def signed_deltas(changes: DataFrame) -> DataFrame:
 
 
 def commit(ledger: str, batch_id: str, changes: DataFrame) -> None:
-    """Append a batch of changes to the ledger; committing the same batch again changes no total."""
+    """Append a batch of changes to the ledger; committing the same batch again changes no total.
+
+    The few rows of a batch are one file, so a commit is there as a whole or not at all.
+    """
     rows = signed_deltas(changes).withColumns({"batch_id": F.lit(batch_id), "commit": F.lit(uuid.uuid4().hex)})
-    rows.write.mode("append").parquet(ledger)
+    rows.coalesce(1).write.mode("append").parquet(ledger)
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:

@@ -35,7 +35,7 @@ ORDER = 5
 DISCOUNT = 0.75
 PRIOR = 20
 # Sequences that every task holds.  This only saves shuffling; the others are joined.
-COMMON = 1 << 19
+COMMON = 1 << 18
 LETTERS = re.compile(r"[^\W\d_]+")
 # Evidence at which a document counts as toxic when no rows are left to learn it from, and the slope around it.
 CUT, SLOPE = 1.2, 4.0
@@ -220,7 +220,7 @@ def evidence(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
         return most, rest
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = Memo(look_up)
+        memo = Memo(look_up, size=32_000_000)
         for batch in batches:
             at, best, words = [], [], []
             for number, value in enumerate(batch.column(2)):
