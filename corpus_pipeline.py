@@ -8,7 +8,7 @@ lost executor costs at most one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.llm import bpe, decontamination, jobs, simhash, substrings, toxicity
@@ -16,47 +16,69 @@ from spikewatch.llm.common import table, tokenizer_file
 from spikewatch.sources.store import stored
 
 
+def packed(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """Whole documents in one column ``row`` and the named ones beside it, so that no further column can clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *columns)
+
+
+def unpacked(docs: DataFrame, text: Column | None = None) -> DataFrame:
+    """The documents of :func:`packed` rows; with a new ``text`` their characters are counted again."""
+    new = {} if text is None else {"text": text, "n_chars": F.length(text).cast("long")}
+    return docs.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.schema["row"].dataType.names])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the toxicity model rejects."""
+    """Drop documents that the toxicity model rejects.
+
+    Texts decide, so repeated rows share their fate and ids may be missing;
+    null and empty texts stay, and an empty table stays empty.
+    """
     model = jobs.toxicity_model(docs, table(spark, folder, "labels"))
-    # The score depends on the text alone, so rows are told apart by it; ids may be missing or repeated.
-    digest = F.md5(F.coalesce("text", F.lit(""))).alias("digest")
-    toxic = toxicity.toxicity(docs.select(digest, "text"), model, "digest").where("score >= 0.5")
-    return docs.select("*", digest).join(toxic.select("digest").distinct(), "digest", "left_anti").select(docs.columns)
+    texts = packed(docs, "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    toxic = toxicity.toxicity(texts.select("digest", "text"), model, "digest").where("score >= 0.5")
+    return unpacked(texts.join(toxic.select("digest").distinct(), "digest", "left_anti"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each near-duplicate group.
+
+    Of rows with one id and one text, one stays.  Documents without words form a group; rows
+    without an id stay.
+    """
+    groups = stored(simhash.near_duplicate_groups(docs).select("doc_id", "component_id"), "near-duplicates")
+    first = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Ids should not repeat, so only the few rows whose ids do are compared by text.
+    twice = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    again = first.join(twice, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return first.join(twice, "doc_id", "left_anti").select(docs.columns).unionByName(again)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut long strings that an earlier document has; texts without any stay as they are."""
-    found = docs.join(substrings.repeated_spans(docs), "doc_id", "left")
+    """Cut long strings that an earlier document has.
+
+    Texts without any stay as they are, as do rows without an id and those
+    whose id other rows have too: what is found for an id must be of one text.
+    """
+    once = docs.groupBy("doc_id").count().where("count = 1").select("doc_id")
+    spans = substrings.repeated_spans(docs).join(once, "doc_id", "left_semi")
+    found = packed(docs, "doc_id", "text").join(spans, "doc_id", "left")
     rest = substrings.whole_characters(substrings.without_spans("text", "spans"))
-    return with_text(found, F.when(F.col("spans").isNull(), F.col("text")).otherwise(rest)).select(docs.columns)
+    return unpacked(found, F.when(F.col("spans").isNull(), F.col("text")).otherwise(rest))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of benchmark items out of the documents."""
-    found = decontamination.with_test_passages(docs, table(spark, folder, "benchmark"))
+    """Cut passages of benchmark items out of the documents; texts without any stay as they are."""
+    found = decontamination.with_test_passages(packed(docs, "text"), table(spark, folder, "benchmark"))
     clean = F.size("passages.spans") == 0
-    rest = decontamination.without_passages()
-    return with_text(found, F.when(clean, F.col("text")).otherwise(rest)).select(docs.columns)
+    return unpacked(found, F.when(clean, F.col("text")).otherwise(decontamination.without_passages()))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; null and empty texts have none."""
     ids = bpe.encode(docs, tokenizer_file(jobs.TOKENIZER))
     return ids.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
-def with_text(docs: DataFrame, text) -> DataFrame:
-    """Replace the text and count its characters again."""
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("near-duplicates", drop_near_duplicates),
