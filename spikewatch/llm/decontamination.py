@@ -7,15 +7,19 @@ windows of the test items are searched backwards at once; their
 occurrences are located by stepping to the next sampled position, and
 overlapping ones merge into removal spans.
 
-The test items are the query set.  They go to every task, in blocks of a
-bounded number of words, so that neither the number of items nor that of
-documents is limited.  Documents are not shuffled.
+The test items are the query set.  Tasks write their windows to shared
+storage in blocks of a bounded size; every task then searches for one block
+at a time, so that neither the number of items nor that of documents is
+limited.  Documents are not shuffled.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
+import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from spikewatch.llm.common import open_store, shared_file_folder
+
 WINDOW = 10
 SHARD_WORDS = 1 << 20
-BLOCK_BYTES = 16 << 20
+# Text of the test items in one block.  Its windows take about 60 times as much memory while they are gathered.
+BLOCK_BYTES = 4 << 20
 SAMPLE = 8
 
 # Words are runs of digits, letters a-z after lower-casing A-Z, and all characters beyond ASCII.
@@ -188,34 +195,81 @@ def removal_spans(text: bytes, hit: np.ndarray) -> list[tuple[int, int]]:
     return [(a, b) for a, b in spans]
 
 
-SPANS = "array<struct<first: long, end: long, from: long, to: long>>"
+def store_windows(tests: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> list[str]:
+    """Write the windows of all test items to shared storage, in blocks of about ``block_bytes`` of text; returns their paths."""
+    folder = shared_file_folder(tests.sparkSession, "test-windows")
+    items = tests.where("item_id IS NOT NULL").select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+    def put(block: list[tuple[str, bytes | None]]) -> pa.RecordBatch:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        files, local = open_store(path)
+        with files.open_output_stream(local) as out:
+            out.write(pickle.dumps(TestWindows(block, window)))
+        return pa.RecordBatch.from_pydict({"path": [path]})
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = [], 0
+        for batch in batches:
+            for item, text in zip(batch["item"], batch["text"], strict=True):
+                if held >= block_bytes:
+                    yield put(block)
+                    block, held = [], 0
+                block.append((item.as_py(), text.as_py()))
+                held += len(block[-1][1] or b"")
+        if block:
+            yield put(block)
+
+    return sorted(row.path for row in items.repartition(size // block_bytes + 1).mapInArrow(write, "path string").collect())
+
+
+@lru_cache(maxsize=1)
+def _windows_at(path: str) -> TestWindows:
+    """One stored block; a task holds no more than one."""
+    files, local = open_store(path)
+    with files.open_input_stream(local) as block:
+        return pickle.loads(block.read())
+
+
+def _search_shard(docs: list[list[bytes]], blocks: list[str]) -> dict[int, tuple[np.ndarray, set[str]]]:
+    """Hit words and found items, by place, of the documents that hold a window of any block."""
+    found: dict[int, tuple[np.ndarray, set[str]]] = {}
+    for path in blocks:
+        tests = _windows_at(path)
+        number = tests.numbers.get
+        numbered = [np.fromiter((number(w, 0) for w in words), np.int64, len(words)) for words in docs]
+        for doc, hit, names in tests.search(numbered) if tests.by_size else ():
+            before, items = found.get(doc, (False, set()))
+            found[doc] = hit | before, items.union(names)
+    return found
+
 
+def _passages(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
+    """Runs of hit words as word numbers and byte ranges."""
+    edge = np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))
+    runs = zip(np.flatnonzero(edge == 1).tolist(), np.flatnonzero(edge == -1).tolist(), removal_spans(text, hit), strict=True)
+    return [{"first": a, "end": b, "from": c, "to": d} for a, b, (c, d) in runs]
 
-def _search_block(items: list[tuple[object, bytes | None]], window: int):
-    """A function of text columns that finds the passages of one block of test items."""
-    tests = TestWindows(items, window)
+
+def _search(blocks: list[str]):
+    """A function of a text column that finds the passages of all stored blocks."""
     span = pa.struct([(n, pa.int64()) for n in ("first", "end", "from", "to")])
 
-    @F.arrow_udf(f"struct<n_words: long, spans: {SPANS}, items: array<string>>")
+    @F.arrow_udf("struct<n_words: long, spans: array<struct<first: long, end: long, from: long, to: long>>, items: array<string>>")
     def search(texts: pa.Array) -> pa.Array:
-        number = tests.numbers.get
-        n_words, hits, found = [], [[] for _ in texts], [[] for _ in texts]
-        shard: list[np.ndarray] = []
+        n_words, spans, items = [], [[] for _ in texts], [[] for _ in texts]
+        shard: list[list[bytes]] = []
         start = size = 0
         for at in range(len(texts)):
-            words = words_of(texts[at].as_py())
-            n_words.append(len(words))
-            shard.append(np.fromiter((number(w, 0) for w in words), np.int64, len(words)))
-            size += len(words)
+            shard.append(words_of(texts[at].as_py()))
+            n_words.append(len(shard[-1]))
+            size += n_words[-1]
             if size >= SHARD_WORDS or at == len(texts) - 1:
-                for doc, hit, names in tests.search(shard) if tests.by_size else ():
-                    spans = removal_spans(texts[start + doc].as_py(), hit)
-                    edge = np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))
-                    places = zip(np.flatnonzero(edge == 1).tolist(), np.flatnonzero(edge == -1).tolist(), spans, strict=True)
-                    hits[start + doc] = [{"first": a, "end": b, "from": c, "to": d} for a, b, (c, d) in places]
-                    found[start + doc] = names
+                for doc, (hit, names) in _search_shard(shard, blocks).items():
+                    spans[start + doc] = _passages(texts[start + doc].as_py(), hit)
+                    items[start + doc] = sorted(names)
                 shard, start, size = [], at + 1, 0
-        columns = [pa.array(n_words, pa.int64()), pa.array(hits, pa.list_(span)), pa.array(found, pa.list_(pa.string()))]
+        columns = [pa.array(n_words, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(items, pa.list_(pa.string()))]
         return pa.StructArray.from_arrays(columns, ["n_words", "spans", "items"])
 
     return search
@@ -235,42 +289,7 @@ def with_test_passages(
     without words is never found; one without an id is skipped.  Without
     test items nothing is found.
     """
-    blocks: list[list[tuple[object, bytes | None]]] = [[]]
-    size = 0
-    # The query set comes in a stream and is held in blocks of a bounded size.
-    for item in tests.where("item_id IS NOT NULL").select("item_id", F.col("text").cast("binary")).toLocalIterator():
-        if size > block_bytes:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item[0], None if item[1] is None else bytes(item[1])))
-        size += len(item[1] or b"")
-    found = [_search_block(block, window)(F.col(text).cast("binary")) for block in blocks]
-    if len(found) == 1:
-        return df.withColumn(column, found[0])
-    names = [f"{column}_{n}" for n in range(len(found))]
-    wide = df.drop(column).withColumns(dict(zip(names, found, strict=True)))
-    both = wide.withColumns(
-        {
-            f"{column}_spans": F.array_sort(F.concat(*(F.col(n)["spans"] for n in names))),
-            f"{column}_items": F.array_sort(F.array_distinct(F.concat(*(F.col(n)["items"] for n in names)))),
-        }
-    )
-    merged = F.struct(
-        F.col(names[0])["n_words"].alias("n_words"), _merged_spans(f"{column}_spans").alias("spans"), F.col(f"{column}_items").alias("items")
-    )
-    return both.withColumn(column, merged).drop(*names, f"{column}_spans", f"{column}_items")
-
-
-def _merged_spans(spans: str) -> Column:
-    """Overlapping or touching spans of several blocks as one."""
-    return F.expr(
-        f"""aggregate({spans}, cast(array() AS {SPANS}), (a, x) ->
-            CASE WHEN size(a) > 0 AND element_at(a, -1).end >= x.first
-                 THEN concat(slice(a, 1, size(a) - 1), array(named_struct(
-                      'first', element_at(a, -1).first, 'end', greatest(element_at(a, -1).end, x.end),
-                      'from', element_at(a, -1).from, 'to', greatest(element_at(a, -1).to, x.to))))
-                 ELSE concat(a, array(x)) END)"""
-    )
+    return df.withColumn(column, _search(store_windows(tests, window, block_bytes))(F.col(text).cast("binary")))
 
 
 def n_hit(column: str = "passages") -> Column:

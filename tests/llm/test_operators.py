@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -258,3 +259,24 @@ def test_token_totals_follow_changes_and_ignore_repeated_commits(spark, tmp_path
     assert got == {("a", "en", "v1", 2, 12), (None, "en", "v1", 1, 0), ("a", "en", "v2", 1, 8)}
 
 
+def test_a_failed_commit_counts_once_when_repeated(spark, tmp_path, monkeypatch):
+    schema = "source string, lang string, tokenizer_version string, change string, n_tokens long, old_tokens long"
+    rollup = str(tmp_path / "rollup")
+    assert token_counts.totals(spark, rollup).count() == 0
+    write, calls = token_counts._write_whole, []
+
+    def failing(path, content):
+        calls.append(path)
+        if len(calls) in fail_at:
+            raise OSError("made-up failure")
+        write(path, content)
+
+    monkeypatch.setattr(token_counts, "_write_whole", failing)
+    # Batch 0 fails before its version file, batch 1 after it, before its mark.  Batch 2 comes before batch 1 is repeated.
+    fail_at = {1, 5}
+    for batch, fails in ((0, True), (0, False), (1, True), (2, False), (1, False), (0, False), (3, False), (4, False)):
+        changes = spark.createDataFrame([("a", "en", "v1", "insert", 10**batch, None)], schema)
+        with pytest.raises(OSError) if fails else nullcontext():
+            token_counts.commit(rollup, f"batch {batch}", changes)
+    assert token_counts.latest_version(rollup) == 5
+    assert token_counts.totals(spark, rollup).collect() == [("a", "en", "v1", 5, 11111)]
