@@ -15,7 +15,6 @@ import heapq
 import json
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spikewatch.llm.common import Memo, PlainWords, chunks, map_batches
+from spikewatch.llm.common import Held, Memo, PlainWords, chunks, map_batches
 
 TEXTS_AT_ONCE = 200
 
@@ -142,12 +141,6 @@ class MergeTable:
         return pa.array(texts, pa.string())
 
 
-@lru_cache(maxsize=2)
-def merge_table(path: str) -> MergeTable:
-    """One table for each file and Python process."""
-    return MergeTable(path)
-
-
 def encode(df: DataFrame, tokenizer: str, text: str = "text", keep: str = "doc_id", decoded: bool = False) -> DataFrame:
     """Token ids of every text: ``keep`` and ``ids``, an array of integers.
 
@@ -159,7 +152,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", keep: str = "doc_i
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        known = merge_table(tokenizer)
+        known = Held.get(MergeTable, tokenizer)
         parts = [known.encode(x) for x in batch.column(1).to_pylist()]
         offsets = np.zeros(len(parts) + 1, np.int32)
         np.cumsum([len(p) // 4 for p in parts], out=offsets[1:])
@@ -179,7 +172,7 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "ids", keep: str = "doc_id"
     """Texts of token ids: ``keep``, ``ids`` and ``decoded``.  Null or empty ids give an empty text."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = merge_table(tokenizer).decode(batch.column(1))
+        texts = Held.get(MergeTable, tokenizer).decode(batch.column(1))
         return pa.RecordBatch.from_arrays([*batch.columns, texts], names=["key", "ids", "decoded"])
 
     key = df.select(keep).schema[0].dataType.simpleString()

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spikewatch.config import fresh_path
 
@@ -33,6 +36,43 @@ def bounded(marks: DataFrame, limit: int, key: str = "doc_id") -> DataFrame:
     return F.broadcast(marks.orderBy(F.xxhash64(key), key).limit(limit))
 
 
+class Held:
+    """Tables that a Python worker keeps for the next tasks of one step.
+
+    Spark uses its Python workers again for later steps, and the tables of
+    all of them would add up.  So a worker that begins another step lets go
+    of what it holds.
+    """
+
+    step: str | None = None
+    tables: dict[tuple, object] = {}
+
+    @classmethod
+    def begin(cls, step: str) -> None:
+        if cls.step != step and cls.tables:
+            cls.tables.clear()
+            gc.collect()
+        cls.step = step
+
+    @classmethod
+    def get(cls, make: Callable, path: str):
+        """What ``make`` builds from the file at ``path``."""
+        if (make, path) not in cls.tables:
+            cls.tables[make, path] = make(path)
+        return cls.tables[make, path]
+
+
+def map_tasks(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` in workers that hold no tables of earlier steps."""
+    step = uuid.uuid4().hex
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Held.begin(step)
+        yield from fn(batches)
+
+    return df.mapInArrow(run, schema)
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
     """Apply ``fn`` to every Arrow batch of ``df``; a batch for which it returns None adds no rows."""
 
@@ -42,7 +82,7 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | N
             if out is not None and out.num_rows:
                 yield out
 
-    return df.mapInArrow(run, schema)
+    return map_tasks(df, run, schema)
 
 
 def shared_file_folder(spark: SparkSession, name: str) -> str:

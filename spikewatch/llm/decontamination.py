@@ -251,13 +251,21 @@ def _passages(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
     return [{"first": a, "end": b, "from": c, "to": d} for a, b, (c, d) in runs]
 
 
-def _search(blocks: list[str]):
-    """A function of a text column that finds the passages of all stored blocks."""
+def _outside(text: bytes, spans: list[dict[str, int]]) -> str:
+    edges = [0, *(e for s in spans for e in (s["from"], s["to"])), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()
+
+
+def _search(blocks: list[str], cut: bool):
+    """A function of a text column that finds the passages of all stored blocks and, with ``cut``, removes them."""
     span = pa.struct([(n, pa.int64()) for n in ("first", "end", "from", "to")])
 
-    @F.arrow_udf("struct<n_words: long, spans: array<struct<first: long, end: long, from: long, to: long>>, items: array<string>>")
+    fields = "n_words: long, spans: array<struct<first: long, end: long, from: long, to: long>>, items: array<string>"
+
+    @F.arrow_udf(f"struct<{fields}, rest: string>" if cut else f"struct<{fields}>")
     def search(texts: pa.Array) -> pa.Array:
         n_words, spans, items = [], [[] for _ in texts], [[] for _ in texts]
+        rest: list[str | None] = [None] * len(texts)
         shard: list[list[bytes]] = []
         start = size = 0
         for at in range(len(texts)):
@@ -268,15 +276,18 @@ def _search(blocks: list[str]):
                 for doc, (hit, names) in _search_shard(shard, blocks).items():
                     spans[start + doc] = _passages(texts[start + doc].as_py(), hit)
                     items[start + doc] = sorted(names)
+                    if cut:
+                        rest[start + doc] = _outside(texts[start + doc].as_py(), spans[start + doc])
                 shard, start, size = [], at + 1, 0
         columns = [pa.array(n_words, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(items, pa.list_(pa.string()))]
-        return pa.StructArray.from_arrays(columns, ["n_words", "spans", "items"])
+        names = ["n_words", "spans", "items"]
+        return pa.StructArray.from_arrays([*columns, pa.array(rest, pa.string())] if cut else columns, names + ["rest"] * cut)
 
     return search
 
 
 def with_test_passages(
-    df: DataFrame, tests: DataFrame, window: int = WINDOW, text: str = "text", column: str = "passages", block_bytes: int = BLOCK_BYTES
+    df: DataFrame, tests: DataFrame, window: int = WINDOW, text: str = "text", column: str = "passages", block_bytes: int = BLOCK_BYTES, cut: bool = False
 ) -> DataFrame:
     """Add a column that tells where documents hold passages of test items.
 
@@ -284,12 +295,13 @@ def with_test_passages(
     consecutive words of an item, or all of a shorter item.  The new column
     has ``n_words``, ``items`` (ids of the items found, as strings, sorted)
     and ``spans``: runs of hit words with their word numbers (``first``,
-    ``end``) and UTF-8 byte range (``from``, ``to``).  A column of that name
+    ``end``) and UTF-8 byte range (``from``, ``to``).  With ``cut`` it also has
+    ``rest``, the text without these runs, null where there are none.  A column of that name
     is replaced, all others stay.  Null texts have no words; a test item
     without words is never found; one without an id is skipped.  Without
     test items nothing is found.
     """
-    return df.withColumn(column, _search(store_windows(tests, window, block_bytes))(F.col(text).cast("binary")))
+    return df.withColumn(column, _search(store_windows(tests, window, block_bytes), cut)(F.col(text).cast("binary")))
 
 
 def n_hit(column: str = "passages") -> Column:
@@ -299,12 +311,7 @@ def n_hit(column: str = "passages") -> Column:
 
 @F.arrow_udf(StringType())
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = []
-    for text, found in zip(texts, spans, strict=True):
-        data = text.as_py() or b""
-        edges = [0, *(e for s in found.as_py() or () for e in (s["from"], s["to"])), len(data)]
-        kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode())
-    return pa.array(kept, pa.string())
+    return pa.array([_outside(x.as_py() or b"", s.as_py() or []) for x, s in zip(texts, spans, strict=True)], pa.string())
 
 
 def without_passages(text: str = "text", column: str = "passages") -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from spikewatch.llm.common import Memo, chunks, map_batches
+from spikewatch.llm.common import Memo, chunks, map_batches, map_tasks
 from spikewatch.sources.store import stored
 
 ORDER = 5
@@ -66,7 +66,7 @@ def count_sequences(df: DataFrame, order: int = ORDER) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), *counts], names=["sequence", "toxic", "ordinary"])
 
     rows = df.select("text", F.col("toxic").cast("int").alias("toxic"))
-    made = rows.mapInArrow(count, "sequence string, toxic long, ordinary long")
+    made = map_tasks(rows, count, "sequence string, toxic long, ordinary long")
     return made.groupBy("sequence").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
@@ -242,7 +242,7 @@ def evidence(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
 
     rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), text)
     schema = StructType([*rows.schema.fields[:2], StructField("best", DoubleType()), StructField("word", StringType())])
-    found = stored(rows.mapInArrow(score, schema), "word-evidence")
+    found = stored(map_tasks(rows, score, schema), "word-evidence")
     words = word_evidence(found.where("word IS NOT NULL").select("word").distinct(), model, settled)
     # Rows without open words get a key that is no word, each its own.
     found = found.withColumn("word", F.coalesce("word", F.concat(F.lit("row "), "row"))).join(words, "word", "left")

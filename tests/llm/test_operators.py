@@ -126,10 +126,13 @@ def test_benchmark_passages(spark, docs, none, block_bytes):
     texts = made_up_texts()
     items = {1: " ".join((texts[2] or "").split()[5:30]), 2: "same line", 3: None, 4: "...", 12: texts[50 - 1], 7: "nowhere to be found at all"}
     tests = spark.createDataFrame(list(items.items()), "item_id long, text string")
-    found = decontamination.with_test_passages(docs, tests, block_bytes=block_bytes)
+    found = decontamination.with_test_passages(docs, tests, block_bytes=block_bytes, cut=True)
     got = rows(found, "doc_id", "passages.n_words", decontamination.n_hit(), "passages.items")
     assert got == plain.benchmark_hits(texts, items)
     cut = found.withColumn("text", decontamination.without_passages())
+    hit = decontamination.n_hit() > 0
+    assert rows(cut.where(hit), "doc_id", "text") == rows(found.where(hit), "doc_id", "passages.rest")
+    assert found.where(~hit & F.col("passages.rest").isNotNull()).count() == 0
     again = decontamination.with_test_passages(cut.where("doc_id = 2"), tests)
     assert again.select(decontamination.n_hit()).first()[0] == 0
     assert decontamination.with_test_passages(none, tests).count() == 0
