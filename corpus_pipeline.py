@@ -68,9 +68,8 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of benchmark items out of the documents; texts without any stay as they are."""
-    found = decontamination.with_test_passages(packed(docs, "text"), table(spark, folder, "benchmark"))
-    clean = F.size("passages.spans") == 0
-    return unpacked(found, F.when(clean, F.col("text")).otherwise(decontamination.without_passages()))
+    found = decontamination.with_test_passages(packed(docs, "text"), table(spark, folder, "benchmark"), cut=True)
+    return unpacked(found, F.coalesce("passages.rest", "text"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
