@@ -51,8 +51,12 @@ def bulk_downloads(both: DataFrame, seconds: int = 300, threshold: int = 100) ->
     )
 
 
-def sessions(requests: DataFrame, gap: int = 1800) -> DataFrame:
-    """Client sessions: a session ends after more than ``gap`` seconds without a request.
+def session_companies(requests: DataFrame, gap: int = 1800) -> DataFrame:
+    """Requests per client session and company; a session ends after more than ``gap`` seconds without a request.
+
+    Columns: ip, session (its number among those of the client), cik, and
+    ``first``, ``last`` and ``n`` of the requests.  A company can have several
+    rows in a session.
 
     A busy client can hold a large share of all requests, so requests are
     never ordered one by one per client.  Instead:
@@ -65,8 +69,7 @@ def sessions(requests: DataFrame, gap: int = 1800) -> DataFrame:
        ``gap`` seconds after the previous bucket's last one.  A client has at
        most one bucket per ``gap`` seconds of history, so this ordering is
        bounded by the time span, not by the traffic.
-    3. The per-company rows are joined to the session of their bucket and
-       summed per session; distinct companies are counted there.
+    3. The per-company rows are joined to the session of their bucket.
     """
     per_company = (
         requests.where(F.col("event_time").isNotNull() & F.col("ip").isNotNull())
@@ -83,8 +86,13 @@ def sessions(requests: DataFrame, gap: int = 1800) -> DataFrame:
         "bucket",
         F.sum("opens").over(by_ip.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("session"),
     )
+    return per_company.join(numbered, ["ip", "bucket"]).drop("bucket")
+
+
+def sessions(requests: DataFrame, gap: int = 1800) -> DataFrame:
+    """Client sessions with their times, requests and distinct companies."""
     return (
-        per_company.join(numbered, ["ip", "bucket"])
+        session_companies(requests, gap)
         .groupBy("ip", "session")
         .agg(
             F.min("first").alias("session_start"),

@@ -52,16 +52,18 @@ def file_validation(lines: DataFrame) -> DataFrame:
     """Per log file: line counts, headers, damaged lines, bad times and ids, repeats.
 
     One pass over the lines: each line is parsed where it is read, reduced
-    to its flags, and grouped per file by its text.  Exact repeats collapse
-    in the map-side combine.  Per file, the number of groups is the number
-    of distinct lines.
+    to its flags and a 128-bit hash of its text, and grouped per file by that
+    hash, so the text itself is never shuffled.  Exact repeats collapse in the
+    map-side combine.  Per file, the number of groups is the number of
+    distinct lines.
     """
     p = F.col("_parts")
     path_day = F.to_date(F.regexp_extract("file_name", PATH_DATE_PATTERN, 1))
     when = event_time(field(p, 1), field(p, 2))
     marked = lines.select("file_name", "value", split_line("value").alias("_parts")).select(
         "file_name",
-        "value",
+        F.xxhash64("value").alias("hash"),
+        F.xxhash64(F.lit(1), "value").alias("hash2"),
         is_header(p).cast("int").alias("header"),
         (F.col("value") == "").cast("int").alias("empty"),
         (F.size(p) < 14).cast("int").alias("short"),
@@ -71,7 +73,7 @@ def file_validation(lines: DataFrame) -> DataFrame:
         F.coalesce(F.to_date(when) != path_day, F.lit(False)).cast("int").alias("other_day"),
     )
     flags = ("header", "empty", "short", "bad_time", "null_cik", "repaired", "other_day")
-    distinct_lines = marked.groupBy("file_name", "value").agg(
+    distinct_lines = marked.groupBy("file_name", "hash", "hash2").agg(
         F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in flags]
     )
     request = F.lit(1) - F.col("header")

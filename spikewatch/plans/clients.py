@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spikewatch.config import use_utc
 from spikewatch.operators import clients as cl
-from spikewatch.operators import audiences, groups
+from spikewatch.operators import audiences, groups, paths
 from spikewatch.operators.parse import parse_logs
 from spikewatch.plans import common
 from spikewatch.plans.sql_parts import HISTORY, LIVE, window_start, with_ctes
@@ -81,6 +82,46 @@ SELECT ip, min(event_time) AS session_start, max(event_time) AS session_end, cou
 FROM numbered GROUP BY ip, s"""
 
 
+def reading_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Two or three companies that at least five history sessions turned to in the same order."""
+    found = paths.reading_paths(common.history(spark, folder, columns=("ip", "event_time", "cik")))
+    ciks = [F.get("path", F.lit(n)).alias(name) for n, name in enumerate(("first_cik", "second_cik", "third_cik"))]
+    return found.select(*ciks, "sessions", "continued")
+
+
+READING_PATHS_SQL = _H + """
+, timed AS (SELECT ip, event_time, cik FROM history WHERE event_time IS NOT NULL AND ip IS NOT NULL),
+marked AS (
+    SELECT *, CASE WHEN epoch(event_time) - epoch(max(event_time) OVER (
+                       PARTITION BY ip ORDER BY event_time
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)) <= 1800
+                   THEN NULL ELSE event_time END AS opened
+    FROM timed
+), numbered AS (
+    SELECT ip, cik, event_time, max(opened) OVER (PARTITION BY ip ORDER BY event_time) AS session FROM marked
+), visits AS (
+    SELECT ip, session, cik, min(event_time) AS seen FROM numbered WHERE cik IS NOT NULL GROUP BY ALL
+), placed AS (
+    SELECT ip, session, cik, row_number() OVER (PARTITION BY ip, session ORDER BY seen, cik) AS n FROM visits
+), single AS (
+    SELECT cik AS first_cik, count(*) AS sessions FROM placed GROUP BY ALL
+), steps AS (
+    SELECT a.ip, a.session, a.cik AS first_cik, b.cik AS second_cik, b.n
+    FROM placed a JOIN placed b ON a.ip = b.ip AND a.session = b.session AND b.n BETWEEN a.n + 1 AND a.n + 3
+), double AS (
+    SELECT first_cik, second_cik, count(*) AS sessions FROM steps GROUP BY ALL
+), triple AS (
+    SELECT first_cik, second_cik, c.cik AS third_cik, count(*) AS sessions
+    FROM steps s JOIN placed c ON s.ip = c.ip AND s.session = c.session AND c.n BETWEEN s.n + 1 AND s.n + 3
+    GROUP BY ALL
+)
+SELECT first_cik, second_cik, NULL AS third_cik, d.sessions, d.sessions / s.sessions AS continued
+FROM double d JOIN single s USING (first_cik) WHERE d.sessions >= 5
+UNION ALL
+SELECT first_cik, second_cik, third_cik, t.sessions, t.sessions / d.sessions
+FROM triple t JOIN double d USING (first_cik, second_cik) WHERE t.sessions >= 5"""
+
+
 def coordinated_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of clients that look up largely the same companies, as crawlers spread over many addresses do."""
     return groups.coordinated_clients(common.history(spark, folder, columns=("ip", "cik")))

@@ -167,8 +167,14 @@ def first_delivery_sink(table: str) -> BatchSink:
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = batch.groupBy("key", "value").agg(
+        firsts = first_of_batch(batch).persist()
+        try:
+            store(firsts)
+        finally:
+            firsts.unpersist()
+
+    def first_of_batch(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("key", "value").agg(
             F.min_by(
                 F.struct("partition", "offset", "timestamp", "event_time", "_line"), F.struct("partition", "offset")
             ).alias("first")
@@ -181,7 +187,9 @@ def first_delivery_sink(table: str) -> BatchSink:
             F.col("first.event_time").alias("event_time"),
             F.col("first._line").alias("value"),
         ).withColumn("day", F.to_date("event_time"))
-        stored = read_if_exists(spark, table)
+
+    def store(firsts: DataFrame) -> None:
+        stored = read_if_exists(firsts.sparkSession, table)
         if stored is not None:
             # Only the batch's own days are looked up, which prunes the stored table.
             days = [row.day for row in firsts.select(F.col("day").cast("string").alias("day")).distinct().collect()]

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from spikewatch.plans import alerting, baselines, clients, dashboard, traffic
+from spikewatch.plans import alerting, baselines, clients, dashboard, quality, traffic
 
 
 def plan(df) -> str:
@@ -29,6 +29,12 @@ def test_per_day_top_k_is_limited_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_log_check_shuffles_no_text(spark, sf0001):
+    text = plan(quality.log_file_validation(spark, sf0001))
+    keys = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert keys and not any("value#" in line for line in keys)
+
+
 def test_board_is_a_bounded_top_k(spark, sf0001):
     text = plan(dashboard.alert_leaderboard(spark, sf0001))
     assert "TakeOrderedAndProject" in text
@@ -49,6 +55,7 @@ def test_sessions_order_bucket_summaries_not_requests(spark, sf0001):
         dashboard.alert_leaderboard_by_slot,
         dashboard.leaderboard_chart_series,
         clients.ip_sessions,
+        clients.reading_paths,
         baselines.zero_filled_baseline,
         baselines.ewma_baseline,
         traffic.hourly_traffic_profile,
