@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.llm import bpe, decontamination, jobs, simhash, substrings, toxicity
+from spikewatch.llm import bpe, decontamination, jobs, simhash, substrings
 from spikewatch.llm.common import table, tokenizer_file
 from spikewatch.sources.store import stored
 
@@ -33,9 +33,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Texts decide, so repeated rows share their fate and ids may be missing;
     null and empty texts stay, and an empty table stays empty.
     """
-    model = jobs.toxicity_model(docs, table(spark, folder, "labels"))
-    texts = packed(docs, "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
-    toxic = toxicity.toxicity(texts.select("digest", "text"), model, "digest").where("score >= 0.5")
+    digest = F.md5(F.coalesce("text", F.lit(""))).alias("digest")
+    scored = jobs.toxicity_scores(docs.select("doc_id", "text", digest), table(spark, folder, "labels"), "digest")
+    texts, toxic = packed(docs, digest), scored.where("score >= 0.5")
     return unpacked(texts.join(toxic.select("digest").distinct(), "digest", "left_anti"))
 
 

@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spikewatch.config import fresh_path
@@ -28,14 +27,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def bounded(marks: DataFrame, limit: int, key: str = "doc_id") -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of their key, that every task gets a copy of.
-
-    Joining texts with them shuffles no text.  The choice does not depend on how rows are stored.
-    """
-    return F.broadcast(marks.orderBy(F.xxhash64(key), key).limit(limit))
-
-
 class Held:
     """Tables that a Python worker keeps for the next tasks of one step.
 

@@ -23,13 +23,12 @@ from spikewatch.llm import (
     toxicity,
     warc,
 )
-from spikewatch.llm.common import bounded, table, tokenizer_file
+from spikewatch.llm.common import table, tokenizer_file
+from spikewatch.sources.store import stored
 
 TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
-# Labelled documents that the toxicity model learns from, at most.
-LABELLED_ROWS = 100_000
 FOLDS = 5
 
 
@@ -49,19 +48,26 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), text_digest(ids).alias("ids_sha256"), text_digest("decoded").alias("decoded_sha256"))
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS) -> toxicity.ToxicityModel:
-    """Learn from at most ``limit`` labelled documents outside fold 0; fold 4 sets the cut."""
-    marks = bounded(labels.select("doc_id", "toxic").where(fold() != 0), limit)
-    rows = documents.select("doc_id", "text").where(fold() != 0).join(marks, "doc_id")
-    return toxicity.fit(rows.select("text", "toxic", (fold() == FOLDS - 1).alias("tune")))
+def toxicity_scores(documents: DataFrame, labels: DataFrame, *keys: str) -> DataFrame:
+    """``doc_id``, further columns ``keys`` and the toxicity ``score`` of every document.
+
+    Learns from all labelled documents outside fold 0, of which fold 4 sets the cut.
+    """
+    tune = fold() == FOLDS - 1
+    marks = labels.select("doc_id", "toxic").where(fold() != 0)
+    rows = documents.select("doc_id", "text").where((fold() != 0) & ~tune)
+    model = toxicity.learn(rows.join(marks.where(~tune), "doc_id"))
+    # Every text is read once for its evidence, which both the cut and the scores come from.
+    keyed = documents.select(F.struct("doc_id", *keys).alias("key"), "text")
+    found = stored(toxicity.evidence(keyed, model, "key").select("key.*", "evidence"), "toxicity")
+    model = toxicity.with_cut(model, found.join(marks.where(tune), "doc_id"))
+    return found.select("doc_id", *keys, toxicity.score(model))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity."""
-    documents = table(spark, folder, "documents")
-    model = toxicity_model(documents, table(spark, folder, "labels"))
-    scored = toxicity.toxicity(documents, model).select("doc_id", (fold() == 0).alias("held_out"), "score")
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def assess_quality(spark: SparkSession, folder: str) -> DataFrame:

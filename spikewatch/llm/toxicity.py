@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -44,7 +44,8 @@ CUT, SLOPE = 1.2, 4.0
 def sequences(word: str, order: int = ORDER) -> list[str]:
     """Each letter of a word with up to ``order`` - 1 symbols before it; blanks mark both ends."""
     text = f" {word} "
-    return [text[max(0, i - order + 1) : i + 1] for i in range(1, len(text))]
+    short = [text[:n] for n in range(2, min(order, len(text) + 1))]
+    return short + [text[i : i + order] for i in range(len(text) - order + 1)]
 
 
 def count_sequences(df: DataFrame, order: int = ORDER) -> DataFrame:
@@ -130,6 +131,20 @@ def best_cut(bins: list[tuple[float, int, int]]) -> float:
     return min(found)[2] if found else CUT
 
 
+def learn(df: DataFrame, order: int = ORDER) -> ToxicityModel:
+    """Count the letters of all rows of ``df`` (``text``, and ``toxic``: 0, 1 or null) that have a label."""
+    counts = stored(count_sequences(df.where("toxic IS NOT NULL"), order), "letter-counts")
+    return ToxicityModel(stored(kneser_ney(counts), "letter-model"), order)
+
+
+def with_cut(model: ToxicityModel, found: DataFrame) -> ToxicityModel:
+    """The model with the cut that suits ``found`` (``evidence`` and ``toxic``) best."""
+    tune = found.where("toxic IS NOT NULL").select(F.round("evidence", 2).alias("evidence"), "toxic")
+    toxic = F.sum(F.col("toxic").cast("int"))
+    bins = tune.groupBy("evidence").agg(toxic, F.count("*") - toxic).collect()  # hundredths of a small range
+    return replace(model, cut=best_cut([tuple(b) for b in bins]))
+
+
 def fit(df: DataFrame, order: int = ORDER) -> ToxicityModel:
     """Learn from rows with ``text``, ``toxic`` (0 or 1) and ``tune``.
 
@@ -137,13 +152,8 @@ def fit(df: DataFrame, order: int = ORDER) -> ToxicityModel:
     label are left out; null texts are empty.  Without rows every document
     scores the same.
     """
-    df = df.where("toxic IS NOT NULL").select("text", "toxic", "tune")
-    counts = stored(count_sequences(df.where("NOT tune"), order), "letter-counts")
-    model = ToxicityModel(stored(kneser_ney(counts), "letter-model"), order)
-    tune = evidence(df.where("tune"), model, "toxic").select(F.round("evidence", 2).alias("evidence"), "toxic")
-    toxic = F.sum(F.col("toxic").cast("int"))
-    bins = tune.groupBy("evidence").agg(toxic, F.count("*") - toxic).collect()  # hundredths of a small range
-    return replace(model, cut=best_cut([tuple(b) for b in bins]))
+    model = learn(df.where("NOT tune"), order)
+    return with_cut(model, evidence(df.where("tune AND toxic IS NOT NULL"), model, "toxic"))
 
 
 def contexts(letters: DataFrame) -> DataFrame:
@@ -198,9 +208,12 @@ def evidence(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
 
     def settled(word: str) -> tuple[float, list[str]]:
         seen, unseen = shared.value
-        total, rest, parts = 0.0, [], sequences(word, order)
-        for part in parts:
-            known = seen.get(part)
+        parts = sequences(word, order)
+        values = [*map(seen.get, parts)]
+        if None not in values:
+            return sum(values) / len(parts), []
+        total, rest = 0.0, []
+        for part, known in zip(parts, values, strict=True):
             if known is not None:
                 total += known
             elif unseen is not None:
@@ -219,7 +232,7 @@ def evidence(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
                 most = max(most, known)
         return most, rest
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = Memo(look_up, size=32_000_000)
         for batch in batches:
             at, best, words = [], [], []
@@ -242,7 +255,7 @@ def evidence(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
 
     rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), text)
     schema = StructType([*rows.schema.fields[:2], StructField("best", DoubleType()), StructField("word", StringType())])
-    found = stored(map_tasks(rows, score, schema), "word-evidence")
+    found = stored(map_tasks(rows, judge, schema), "word-evidence")
     words = word_evidence(found.where("word IS NOT NULL").select("word").distinct(), model, settled)
     # Rows without open words get a key that is no word, each its own.
     found = found.withColumn("word", F.coalesce("word", F.concat(F.lit("row "), "row"))).join(words, "word", "left")
@@ -250,7 +263,11 @@ def evidence(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
     return found.groupBy("row", "key").agg(most).select(F.col("key").alias(key), "evidence")
 
 
+def score(model: ToxicityModel) -> Column:
+    """The score that ``evidence`` gives: from 0 to 1, toxic from 0.5 on."""
+    return (1 / (1 + F.exp(-SLOPE * (F.col("evidence") - model.cut)))).alias("score")
+
+
 def toxicity(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``score`` for every row: from 0 to 1, toxic from 0.5 on."""
-    score = 1 / (1 + F.exp(-SLOPE * (F.col("evidence") - model.cut)))
-    return evidence(df, model, key, text).select(key, score.alias("score"))
+    """``key`` and ``score`` for every row."""
+    return evidence(df, model, key, text).select(key, score(model))

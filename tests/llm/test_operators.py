@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spikewatch.llm import bpe, decontamination, licenses, quality, simhash, substrings, token_counts, token_files, toxicity, warc
+from spikewatch.llm import bpe, decontamination, jobs, licenses, quality, simhash, substrings, token_counts, token_files, toxicity, warc
 from spikewatch.llm.common import tokenizer_file
 from tests.llm import plain
 
@@ -153,6 +153,31 @@ def test_quality_measures_and_verdicts(docs, none):
     assert quality.assess(none, docs).count() == 0 and quality.assess(docs, none).count() == docs.count()
 
 
+def test_all_trusted_documents_set_the_threshold(spark):
+    # Made-up texts of 25 numbers, more of them than a sample would take.
+    words = "concat_ws(' ', transform(sequence(1, 25), i -> pmod(hash(id, i), 50 + id % 1000)))"
+    made = spark.range(130_000).select(F.col("id").alias("doc_id"), F.expr(words).alias("text"))
+    found = quality.assess(made, made.select("doc_id")).where("NOT base_failed")
+    threshold, n = found.agg(F.percentile("score", F.lit(quality.TRUSTED_LOSS)), F.count("*")).first()
+    assert n > 100_000 and found.where(F.col("kept") != (F.col("score") >= threshold)).isEmpty()
+
+
+def test_percentile_equals_that_of_sorted_scores(spark):
+    rnd = random.Random(8)
+    for scores in ([], [3.5], [1.0, 2.0], [0.0] * 50 + [1e-9, 7.0], [rnd.gauss(0, 1) for _ in range(3000)]):
+        df = spark.createDataFrame([(s,) for s in scores], "score double")
+        for share in (0.0, 0.005, 0.37, 1.0):
+            assert quality.percentile(df, share) == df.agg(F.percentile("score", F.lit(share))).first()[0]
+
+
+def test_toxicity_is_learned_from_all_labelled_documents(spark, monkeypatch):
+    made = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))
+    learn, rows = toxicity.learn, []
+    monkeypatch.setattr(toxicity, "learn", lambda df: rows.append(df.count()) or learn(df))
+    assert jobs.toxicity_scores(made, made).count() == 200_000
+    assert rows == [made.where(jobs.fold().isin(1, 2, 3)).count()] and rows[0] > 100_000
+
+
 def test_archives_store_each_payload_once(docs, none):
     pages = docs.select(F.col("doc_id").alias("page_id"), F.when(F.col("doc_id") % 2 == 0, F.lit("http://a b\r\n/")).alias("url"), F.col("text").alias("html"))
     found = warc.read_archives(warc.write_archives(pages))
