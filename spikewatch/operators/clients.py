@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spikewatch.config import GROUPING_TASKS
 from spikewatch.sources.store import stored
 
 
@@ -62,7 +63,7 @@ def session_companies(requests: DataFrame, gap: int = 1800) -> DataFrame:
     never ordered one by one per client.  Instead:
 
     1. Requests are aggregated per client, ``gap``-second bucket and company
-       (a map-side combinable aggregate) into a table on shared storage.  No two requests inside one bucket
+       into a table on shared storage.  No two requests inside one bucket
        are more than ``gap`` apart, so a bucket never splits a session.
     2. Bucket summaries (first time, last time) are ordered per client; a
        bucket opens a new session when its first request comes more than
@@ -73,7 +74,9 @@ def session_companies(requests: DataFrame, gap: int = 1800) -> DataFrame:
     """
     per_company = (
         requests.where(F.col("event_time").isNotNull() & F.col("ip").isNotNull())
-        .groupBy("ip", F.floor(F.unix_seconds("event_time") / gap).alias("bucket"), "cik")
+        .select("ip", F.floor(F.unix_seconds("event_time") / gap).alias("bucket"), "cik", "event_time")
+        .repartition(GROUPING_TASKS, "ip", "bucket", "cik")
+        .groupBy("ip", "bucket", "cik")
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n"))
     )
     per_company = stored(per_company, "client-buckets")

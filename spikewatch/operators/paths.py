@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spikewatch.config import GROUPING_TASKS
 from spikewatch.operators.clients import session_companies
 from spikewatch.sources.store import stored
 
@@ -29,6 +30,7 @@ def reading_paths(requests: DataFrame, longest: int = 3, between: int = 2, min_s
     visits = (
         session_companies(requests, gap)
         .where(F.col("cik").isNotNull())
+        .repartition(GROUPING_TASKS, "ip", "session")
         .groupBy("ip", "session", "cik")
         .agg(F.min("first").alias("first"))
     )
