@@ -45,7 +45,9 @@ def bulk_downloads(both: DataFrame, seconds: int = 300, threshold: int = 100) ->
     """Clients with more than ``threshold`` requests in one window, per phase."""
     return (
         both.where(F.col("event_time").isNotNull() & F.col("ip").isNotNull())
-        .groupBy("phase", "ip", F.window("event_time", f"{seconds} seconds").alias("w"))
+        .select("phase", "ip", F.window("event_time", f"{seconds} seconds").alias("w"), "cik")
+        .repartition(GROUPING_TASKS, "phase", "ip", "w")
+        .groupBy("phase", "ip", "w")
         .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("cik").alias("companies"))
         .where(F.col("requests") > threshold)
         .select("phase", "ip", F.col("w.start").alias("start"), "requests", "companies")

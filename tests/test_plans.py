@@ -7,6 +7,8 @@ import io
 
 import pytest
 
+from spikewatch.operators import clients as client_operators
+from spikewatch.operators import models
 from spikewatch.plans import alerting, baselines, clients, dashboard, quality, traffic
 
 
@@ -75,3 +77,18 @@ def test_no_log_is_scanned_twice(spark, sf0001, job):
     assert scans
     for table in ("log_lines.parquet", "log_messages.parquet"):
         assert sum(table in line for line in scans) <= 1
+
+
+def test_requests_are_dealt_to_tasks_before_they_are_grouped(spark, monkeypatch):
+    # The tasks that read a large file would otherwise hold nearly all its requests as groups of their own.
+    requests = spark.range(10).selectExpr(
+        "'history' AS phase", "string(id) AS ip", "timestamp_seconds(id) AS event_time", "int(id) AS cik",
+        "string(id) AS accession", "404 AS code", "1 AS idx", "1 AS norefer", "0 AS crawler",
+    )
+    made = []
+    monkeypatch.setattr(client_operators, "stored", lambda df, name: made.append(df) or df)
+    made += [client_operators.bulk_downloads(requests), models.client_features(requests), client_operators.session_companies(requests)]
+    assert len(made) == 4
+    for df in made:
+        read = plan(df).rsplit("Exchange", 1)
+        assert len(read) == 2 and "Aggregate" not in read[1]
