@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.llm import bpe, decontamination, jobs, simhash, substrings
-from spikewatch.llm.common import table, tokenizer_file
+from spikewatch.llm.common import split_by_keys, table, tokenizer_file
 from spikewatch.sources.store import stored
 
 
@@ -35,8 +35,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     digest = F.md5(F.coalesce("text", F.lit(""))).alias("digest")
     scored = jobs.toxicity_scores(docs.select("doc_id", "text", digest), table(spark, folder, "labels"), "digest")
-    texts, toxic = packed(docs, digest), scored.where("score >= 0.5")
-    return unpacked(texts.join(toxic.select("digest").distinct(), "digest", "left_anti"))
+    toxic = scored.where("score >= 0.5").select("digest").distinct()
+    listed, others = split_by_keys(packed(docs, digest), toxic, "digest")
+    return unpacked(listed.join(toxic, "digest", "left_anti").select("row").union(others.select("row")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,11 +47,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     without an id stay.
     """
     groups = stored(simhash.near_duplicate_groups(docs).select("doc_id", "component_id"), "near-duplicates")
-    first = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    later = groups.where("doc_id != component_id").select("doc_id")
     # Ids should not repeat, so only the few rows whose ids do are compared by text.
     twice = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    listed, others = split_by_keys(docs, later.union(twice))
+    first = listed.join(later, "doc_id", "left_anti").select(docs.columns)
     again = first.join(twice, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    return first.join(twice, "doc_id", "left_anti").select(docs.columns).unionByName(again)
+    return others.union(first.join(twice, "doc_id", "left_anti").select(docs.columns)).union(again)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spikewatch.config import fresh_path
@@ -19,6 +20,9 @@ from spikewatch.config import fresh_path
 # Characters that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Places of the bitmap that tells rows with a listed key from most others; every executor holds its 8 MB.
+KEY_PLACES = 1 << 26
+
 # A-Z to a-z only; other letters keep their case, and no character changes its length.
 ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
@@ -76,6 +80,26 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | N
     return map_tasks(df, run, schema)
 
 
+def split_by_keys(df: DataFrame, keys: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` to join with ``keys``, and those that have none of them.
+
+    A join of two large tables shuffles every text, also where few texts have
+    a partner.  Here a bitmap of hashed keys finds most texts without one, and
+    they stay where they are.  The first part holds all rows with a listed key
+    and a few others, so it still has to be joined.  Both inputs are read
+    more than once.
+    """
+    place = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(KEY_PLACES))
+    block, bit = F.shiftright(place, 15).alias("key block"), place.bitwiseAND(0x7FFF)
+    # Keys are dealt to the tasks of their blocks first; else every task would make all blocks.
+    blocks = keys.select(block, bit.alias("bit")).repartition("key block").groupBy("key block").agg(F.bitmap_construct_agg("bit").alias("key bits"))
+    marked = df.withColumns({"key block": block, "key bit": bit.cast("int")}).join(F.broadcast(blocks), "key block", "left")
+    byte = F.conv(F.hex(F.substring("key bits", F.shiftright("key bit", 3) + 1, F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce(F.getbit(byte, F.col("key bit") % 8) == 1, F.lit(False))
+    added = ("key block", "key bit", "key bits")
+    return marked.where(listed).drop(*added), marked.where(~listed).drop(*added)
+
+
 def shared_file_folder(spark: SparkSession, name: str) -> str:
     """A new folder on shared storage for files that tasks write themselves."""
     path = fresh_path(spark, name)
