@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.llm.common import WORD, Memo, chunks
+from spikewatch.llm.common import WORD, Memo, chunks, split_by_keys
 from spikewatch.sources.store import stored
 
 BUCKETS = 1 << 14
@@ -152,7 +152,9 @@ def assess(df: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, loss: floa
     spark = df.sparkSession
     docs = df.select("doc_id", "text")
     marks = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.lit(True))
-    counts = count_features(docs.join(marks, "doc_id", "left"), buckets)
+    listed, others = split_by_keys(docs, marks)
+    labelled = listed.join(marks, "doc_id", "left").select("text", "trusted").union(others.select("text", F.lit(None).cast("boolean")))
+    counts = count_features(labelled, buckets)
     ratios = spark.sparkContext.broadcast(log_ratios(counts))  # one number for each bucket
     features: list[Features] = []
 

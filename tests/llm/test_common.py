@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from spikewatch.llm import common
+from spikewatch.llm import common, quality
 
 UNITS = {"B": 1, "KiB": 1 << 10, "MiB": 1 << 20, "GiB": 1 << 30}
 
@@ -62,3 +62,11 @@ def test_texts_that_stay_are_not_shuffled(spark, docs, large_joins, tmp_path):
     toxic.select("doc_id", (F.col("doc_id") % 20 == 1).cast("int").alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
     left = corpus_pipeline.drop_toxic(spark, toxic, str(tmp_path))
     assert 0 < shuffled_bytes(left) < size / 2 and left.count() == 2_850
+
+
+def test_texts_without_trust_are_not_shuffled(docs, large_joins, monkeypatch):
+    size, read, count = docs.agg(F.sum(F.length("text"))).first()[0], [], quality.count_features
+    monkeypatch.setattr(quality, "count_features", lambda df, n: read.append(df) or count(df, n))
+    quality.assess(docs, docs.where("doc_id % 50 = 1"))
+    assert 0 < shuffled_bytes(read[0]) < size / 10
+    assert read[0].count() == 3_000 and read[0].where("trusted").count() == 60
