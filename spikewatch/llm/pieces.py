@@ -31,6 +31,8 @@ MARK, BLANK = "▁", " "
 
 CACHE_BYTES = 100_000_000
 TEXTS_AT_ONCE = 200
+# Letters up to which a word's pairs are searched one by one, which is faster than a heap for so few.
+FEW = 40
 
 # Undecodable bytes are shown one by one.
 codecs.register_error("each-byte", lambda error: ("�" * (error.end - error.start), error.end))
@@ -80,6 +82,29 @@ class PieceTable:
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word."""
+        out: list[int] = []
+        for symbol in self.join_few(word) if len(word) <= FEW else self.join_many(word):
+            known = self.ids.get(symbol)
+            out += [known] if known is not None else [self.byte_ids[b] for b in symbol.encode()]
+        return out
+
+    def join_few(self, word: str) -> list[str]:
+        """The symbols of a short word.  Its agenda is a plain list, searched for the best pair each time."""
+        place, none = self.places.get, len(self.strings)
+        symbols = list(word)
+        agenda = [place(a + b, none) for a, b in zip(word, word[1:])]
+        while agenda and (best := min(agenda)) < none:
+            left = agenda.index(best)
+            symbols[left] = pair = symbols[left] + symbols.pop(left + 1)
+            del agenda[left]
+            if left < len(agenda):
+                agenda[left] = place(pair + symbols[left + 1], none)
+            if left:
+                agenda[left - 1] = place(symbols[left - 1] + pair, none)
+        return symbols
+
+    def join_many(self, word: str) -> list[str]:
+        """The symbols of a word of any length, in time that grows little faster than the word."""
         place, symbols, end = self.places.get, list(word), len(word)
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
         # An entry is one integer: the place of the score, the left symbol and the length of the pair.
@@ -103,11 +128,7 @@ class PieceTable:
                 joined = symbols[previous] + pair
                 if (p := place(joined)) is not None:
                     heapq.heappush(agenda, p * by_place + previous * by_left + len(joined))
-        out: list[int] = []
-        for symbol in filter(None, symbols):
-            known = self.ids.get(symbol)
-            out += [known] if known is not None else [self.byte_ids[b] for b in symbol.encode()]
-        return out
+        return [*filter(None, symbols)]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as 32-bit integers; a null text is empty."""

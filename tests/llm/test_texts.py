@@ -46,6 +46,13 @@ def test_pieces_match_the_library(docs):
     assert pieces.encode(docs.where("false"), path).count() == 0
 
 
+def test_short_and_long_words_are_joined_alike():
+    table, rnd = pieces.PieceTable(tokenizer_file(MODEL)), random.Random(2)
+    for _ in range(3000):
+        word = " " + "".join(rnd.choices("  theandinrso.é", k=rnd.randint(0, 60)))
+        assert table.join_few(word) == table.join_many(word), word
+
+
 def test_any_ids_decode_like_the_library():
     table, rnd = pieces.PieceTable(tokenizer_file(MODEL)), random.Random(1)
     for _ in range(3000):
