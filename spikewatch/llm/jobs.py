@@ -23,7 +23,7 @@ from spikewatch.llm import (
     toxicity,
     warc,
 )
-from spikewatch.llm.common import table, tokenizer_file
+from spikewatch.llm.common import split_by_keys, table, tokenizer_file
 from spikewatch.sources.store import stored
 
 TOKENIZER = "word_bpe_49k.json"
@@ -56,7 +56,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, *keys: str) -> Data
     tune = fold() == FOLDS - 1
     marks = labels.select("doc_id", "toxic").where(fold() != 0)
     rows = documents.select("doc_id", "text").where((fold() != 0) & ~tune)
-    model = toxicity.learn(rows.join(marks.where(~tune), "doc_id"))
+    labelled = marks.where(~tune & F.col("toxic").isNotNull())
+    model = toxicity.learn(split_by_keys(rows, labelled)[0].join(labelled, "doc_id"))
     # Every text is read once for its evidence, which both the cut and the scores come from.
     keyed = documents.select(F.struct("doc_id", *keys).alias("key"), "text")
     found = stored(toxicity.evidence(keyed, model, "key").select("key.*", "evidence"), "toxicity")

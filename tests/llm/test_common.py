@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from spikewatch.llm import common, quality
+from spikewatch.llm import common, jobs, quality, toxicity
 
 UNITS = {"B": 1, "KiB": 1 << 10, "MiB": 1 << 20, "GiB": 1 << 30}
 
@@ -70,3 +70,10 @@ def test_texts_without_trust_are_not_shuffled(docs, large_joins, monkeypatch):
     quality.assess(docs, docs.where("doc_id % 50 = 1"))
     assert 0 < shuffled_bytes(read[0]) < size / 10
     assert read[0].count() == 3_000 and read[0].where("trusted").count() == 60
+
+
+def test_texts_without_a_label_are_not_shuffled(docs, large_joins, monkeypatch):
+    size, read, learn = docs.agg(F.sum(F.length("text"))).first()[0], [], toxicity.learn
+    monkeypatch.setattr(toxicity, "learn", lambda df: read.append(df) or learn(df))
+    jobs.toxicity_scores(docs, docs.where("doc_id % 50 = 1").select("doc_id", F.lit(1).alias("toxic")))
+    assert 0 < shuffled_bytes(read[0]) < size / 10 and read[0].count() > 0
