@@ -63,10 +63,12 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
     whose id other rows have too: what is found for an id must be of one text.
     """
     once = docs.groupBy("doc_id").count().where("count = 1").select("doc_id")
-    spans = substrings.repeated_spans(docs).join(once, "doc_id", "left_semi")
-    found = packed(docs, "doc_id", "text").join(spans, "doc_id", "left")
+    spans = stored(substrings.repeated_spans(docs).join(once, "doc_id", "left_semi"), "repeated-spans")
+    listed, others = split_by_keys(packed(docs, "doc_id", "text"), spans)
+    found = listed.join(spans, "doc_id", "left")
     rest = substrings.whole_characters(substrings.without_spans("text", "spans"))
-    return unpacked(found, F.when(F.col("spans").isNull(), F.col("text")).otherwise(rest))
+    cut = unpacked(found, F.when(F.col("spans").isNull(), F.col("text")).otherwise(rest))
+    return cut.union(unpacked(others, F.col("text")))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

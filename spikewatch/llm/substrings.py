@@ -22,7 +22,7 @@ that a repeated string covers is removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ LANDMARK = 24
 MODULUS, COVER = 31, (0, 4, 10, 23, 24, 26)
 BUCKET = 1 << 18
 BLOCK_BYTES = 4 << 20
+# Groups of blocks are sorted together until they have this much text.  Sorting takes about 40 times the text in memory.
+SORT_BYTES = 1 << 20
 # Windows that a task remembers while it looks for repeats among its own documents.
 WINDOWS = 200_000
 
@@ -47,7 +49,9 @@ def _words(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on as one integer that sorts like them."""
     wide = np.concatenate([text, np.zeros(7, np.uint8)]).astype(np.uint64)
     for step in (1, 2, 4):
-        wide = wide[:-step] << np.uint64(8 * step) | wide[step:]
+        longer = wide[:-step] << np.uint64(8 * step)
+        longer |= wide[step:]
+        wide = longer
     return wide
 
 
@@ -63,10 +67,14 @@ def _cover_steps() -> np.ndarray:
 STEPS = _cover_steps()
 
 
-def _changes(columns: list[np.ndarray]) -> np.ndarray:
-    """True where a row differs from the one before it."""
-    new = np.ones(len(columns[0]), bool)
-    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+def _changes(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """True where a row differs from the one before it; one column is held at a time."""
+    new = None
+    for c in columns:
+        if new is None:
+            new = np.zeros(len(c), bool)
+            new[:1] = True
+        new[1:] |= c[1:] != c[:-1]
     return new
 
 
@@ -76,8 +84,8 @@ def _sample_ranks(words: np.ndarray, n: int, length: int) -> np.ndarray:
     places = places[np.isin(places % MODULUS, COVER)]
     columns = [words[places + k] for k in range(0, length, 8)]
     order = np.lexsort(columns[::-1])
-    ranks = np.zeros(n + MODULUS, np.int64)
-    ranks[places[order]] = np.cumsum(_changes([c[order] for c in columns]))
+    ranks = np.zeros(n + MODULUS, np.int32)
+    ranks[places[order]] = np.cumsum(_changes(c[order] for c in columns))
     return ranks
 
 
@@ -119,16 +127,15 @@ def repeated_starts(
     text = np.frombuffer(b"".join(blocks), np.uint8)
     words = _words(np.concatenate([text, np.zeros(length + MODULUS + 8, np.uint8)]))
     ranks = _sample_ranks(words, len(text) + MODULUS, length)
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
-    starts = np.flatnonzero(left >= length)
-    place = np.arange(len(text))
-    if places is not None:
-        place = place + np.repeat(np.array(places) - np.cumsum(sizes) + sizes, sizes)
+    ends = np.cumsum(sizes)
+    starts = np.flatnonzero(np.repeat(ends, sizes) - np.arange(len(text)) >= length)
+    moved = np.zeros(len(sizes), np.int64) if places is None else np.array(places) - ends + sizes
     repeated = np.zeros(len(text), bool)
     # Buckets are ranges of the first eight bytes with about ``bucket`` suffixes each.
     head = words[starts]
     edges = np.unique(np.sort(head)[::bucket][1:])
-    which = np.searchsorted(edges, head, side="right")
+    which = np.searchsorted(edges, head, side="right").astype(np.int32)
+    del head
     tail = np.uint64(8 * (8 - length % 8) % 64)
     for number in range(len(edges) + 1):
         suffix = starts[which == number]
@@ -139,12 +146,12 @@ def repeated_starts(
         order = np.lexsort(columns[::-1])
         tie = np.flatnonzero(new := _changes([c[order] for c in columns]))[np.cumsum(new) - 1]
         suffix = _sort_ties(suffix[order], tie, ranks)
-        equal = [words[suffix + k] for k in range(0, length, 8)]
-        equal[-1] = equal[-1] >> tail
+        equal = (words[suffix + k] >> (tail if k + 8 >= length else np.uint64(0)) for k in range(0, length, 8))
         run = np.cumsum(_changes(equal)) - 1
-        earliest = np.minimum.reduceat(place[suffix], np.flatnonzero(np.diff(run, prepend=-1)))
-        repeated[suffix] = place[suffix] > earliest[run]
-    return np.split(repeated, np.cumsum(sizes)[:-1])
+        place = suffix + moved[np.searchsorted(ends, suffix, side="right")]
+        earliest = np.minimum.reduceat(place, np.flatnonzero(np.diff(run, prepend=-1)))
+        repeated[suffix] = place > earliest[run]
+    return np.split(repeated, ends[:-1])
 
 
 def _slide(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -342,7 +349,7 @@ def _block_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
             if row[4] is None:
                 known.append(row[1:4])
                 continue
-            if size > BLOCK_BYTES and row[0] != waiting[-1][0]:
+            if size > SORT_BYTES and row[0] != waiting[-1][0]:
                 yield made(list(spans(waiting)))
                 waiting, size = [], 0
             waiting.append(row)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from contextlib import nullcontext
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -93,6 +95,24 @@ def test_text_around_one_landmark_is_bounded(spark):
     assert blocks.groupBy("value").agg(F.sum(F.length("block")).alias("n")).agg(F.max("n")).first()[0] <= 5_000
 
 
+def test_sorting_many_blocks_takes_little_memory():
+    # Made-up bytes: pairs of blocks under one landmark, the second with a repeat of the first.
+    data = random.Random(6).randbytes(5 << 20)
+    parts = [data[i : i + 2_000] for i in range(0, len(data), 2_000)]
+    rows = [row for i, part in enumerate(parts) for row in ((i, i, 0, len(part), part), (i, i + len(parts), 0, 150, part[:150]))]
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+    batch = pa.RecordBatch.from_arrays(columns, names=["value", "key", "start", "stop", "block"])
+    tracemalloc.start()
+    try:
+        found = [row for made in substrings._block_spans(iter([batch]), 100) for row in made.to_pylist()]
+        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()
+    assert sorted(row["key"] for row in found) == [i + len(parts) for i in range(len(parts))]
+    assert {(row["start"], row["stop"]) for row in found} == {(0, 150)}
+
+
 def test_suffix_sorting_in_small_buckets():
     rnd = random.Random(5)
     for length in (8, 40, 100):
